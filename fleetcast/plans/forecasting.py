@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.functions.channels import SPEED_COLUMN, TRAINING_COLUMNS
+from fleetcast.functions.channels import CHANNEL_OF, HISTORY_COLUMNS, SPEED_COLUMN, TRAINING_COLUMNS
 from fleetcast.functions.columns import outside_band
 from fleetcast.operators import alerts as A
 from fleetcast.operators import forecaster as M
@@ -214,8 +214,6 @@ def train_forecaster(
     series = training_series(history)
     ensure_checkpoint_dir(spark)
     seqs = sequence_batches(series, ["device_id"], length, 1).select("x", "y").checkpoint(eager=True)
-    from fleetcast.functions.channels import CHANNEL_OF
-
     start = initial_forecaster(
         hidden, length, seed=seed, channels=tuple(CHANNEL_OF[c] for c in TRAINING_COLUMNS),
         gate=CHANNEL_OF[SPEED_COLUMN], model_name=name, model_id=None,
@@ -235,3 +233,98 @@ def train_forecaster(
     return spark.read.parquet(path + "/holdout_forecast")
 
 
+
+
+# Reference SQL for DuckDB. The series SQL numbers each robot's kept rows by time then
+# total; the scoring SQL folds a two-unit network over each 100-value window with a
+# recursive query (it states the result for the default two-unit monitor model).
+def _series_sql(total_sql: str, gate_sql: str | None) -> str:
+    gate = f" WHERE {gate_sql}" if gate_sql else ""
+    return f"""
+SELECT device_id, ts, total, row_number() OVER (PARTITION BY device_id ORDER BY ts, total) AS seq
+FROM (SELECT device_id, try_cast(TimeStamp AS TIMESTAMP) AS ts, {total_sql} AS total FROM history_snapshots{gate})
+WHERE ts IS NOT NULL"""
+
+
+def _window_fold_sql(model_id: int, series_sql: str, length: int = 100) -> str:
+    return f"""
+WITH RECURSIVE m AS (SELECT * FROM model_checkpoints WHERE model_id = {model_id}),
+series AS ({series_sql}),
+win AS (SELECT a.device_id, a.seq, b.seq - a.seq + {length} AS k, b.total AS x
+        FROM series a JOIN series b ON a.device_id = b.device_id AND b.seq BETWEEN a.seq - {length - 1} AND a.seq
+        WHERE a.seq >= {length}),
+rec(device_id, seq, k, s0, s1) AS (
+  SELECT w.device_id, w.seq, 1, greatest(0, w.x * m.w_in[1] + m.b[1]), greatest(0, w.x * m.w_in[2] + m.b[2])
+  FROM win w, m WHERE w.k = 1
+  UNION ALL
+  SELECT r.device_id, r.seq, r.k + 1,
+         greatest(0, w.x * m.w_in[1] + r.s0 * m.w_rec[1][1] + r.s1 * m.w_rec[2][1] + m.b[1]),
+         greatest(0, w.x * m.w_in[2] + r.s0 * m.w_rec[1][2] + r.s1 * m.w_rec[2][2] + m.b[2])
+  FROM rec r JOIN win w ON w.device_id = r.device_id AND w.seq = r.seq AND w.k = r.k + 1, m),
+fc AS (SELECT r.device_id, r.seq, r.s0 * m.w_out[1] + r.s1 * m.w_out[2] + m.b_out AS forecast
+       FROM rec r, m WHERE r.k = {length})
+SELECT s.device_id, s.ts, s.seq, s.total, s.seq < {length} AS warming_up, fc.forecast,
+       coalesce(fc.forecast < -200 OR fc.forecast > 450 OR isnan(fc.forecast), false) AS alert
+FROM series s LEFT JOIN fc USING (device_id, seq)"""
+
+
+def _total_sql(columns) -> str:
+    return " + ".join(f"coalesce(CASE WHEN isnan({c}) THEN 0 ELSE {c} END, 0)" for c in columns)
+
+
+_ALL = _total_sql(HISTORY_COLUMNS)
+_TRAINING = _total_sql(TRAINING_COLUMNS)
+_ACTIVE = "coalesce(speed <> 0 OR isnan(speed), true)"
+
+MONITOR_HISTORY_SQL = _window_fold_sql(MONITOR_MODEL, _series_sql(_ALL, None))
+
+DEVICE_ALERT_SUMMARY_SQL = f"""
+SELECT device_id, count(*) AS n_rows, count(*) FILTER (WHERE NOT warming_up) AS n_scored,
+       count(*) FILTER (WHERE alert) AS n_alerts,
+       CASE WHEN n_scored > 0 THEN n_alerts / n_scored END AS alert_share,
+       min(ts) FILTER (WHERE alert) AS first_alert_ts, max(forecast) FILTER (WHERE NOT isnan(forecast)) AS max_forecast
+FROM ({MONITOR_HISTORY_SQL}) GROUP BY device_id"""
+
+ALERT_RATE_HOURLY_SQL = f"""
+SELECT date_trunc('hour', ts) AS hour, count(DISTINCT device_id) AS n_devices, count(*) AS n_scored,
+       count(*) FILTER (WHERE alert) AS n_alerts
+FROM ({MONITOR_HISTORY_SQL}) WHERE NOT warming_up GROUP BY 1"""
+
+FORECAST_BACKTEST_SQL = f"""
+SELECT device_id, seq, forecast, actual, forecast - actual AS error FROM (
+  SELECT device_id, seq, forecast, lead(total) OVER (PARTITION BY device_id ORDER BY seq) AS actual
+  FROM ({MONITOR_HISTORY_SQL})) WHERE forecast IS NOT NULL AND actual IS NOT NULL"""
+
+FORECAST_ERROR_BY_DEVICE_SQL = f"""
+SELECT device_id, count(*) AS n, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse, avg(error) AS bias
+FROM ({FORECAST_BACKTEST_SQL}) WHERE NOT isnan(error) GROUP BY device_id"""
+
+ALERT_EPISODES_SQL = f"""
+SELECT device_id, min(seq) AS start_seq, max(seq) AS end_seq, max(seq) - min(seq) + 1 AS n,
+       arg_min(ts, seq) AS start_ts, arg_max(ts, seq) AS end_ts,
+       CASE WHEN bool_or(isnan(forecast)) THEN 'NaN'::DOUBLE ELSE arg_max(forecast, (abs(forecast), forecast)) END AS peak
+FROM (SELECT *, seq - row_number() OVER (PARTITION BY device_id ORDER BY seq) AS grp
+      FROM ({MONITOR_HISTORY_SQL}) WHERE alert)
+GROUP BY device_id, grp"""
+
+_MODEL_SERIES_SQL = _series_sql(_TRAINING, _ACTIVE)
+
+TRAINING_SEQUENCES_SQL = f"""
+WITH s AS ({_MODEL_SERIES_SQL}), n AS (SELECT device_id, max(seq) AS n FROM s GROUP BY device_id)
+SELECT device_id, batch_id,
+       list(total ORDER BY seq) FILTER (WHERE seq BETWEEN batch_id * 100 + 1 AND batch_id * 100 + 100) AS x,
+       list(total ORDER BY seq) FILTER (WHERE seq BETWEEN batch_id * 100 + 2 AND batch_id * 100 + 101) AS y
+FROM s JOIN n USING (device_id), range(0, 1000) r(batch_id)
+WHERE batch_id < floor((n - 1) / 100) AND seq BETWEEN batch_id * 100 + 1 AND batch_id * 100 + 101
+GROUP BY device_id, batch_id"""
+
+HOLDOUT_SEQUENCE_SQL = f"""
+WITH s AS ({_MODEL_SERIES_SQL}), n AS (SELECT device_id, max(seq) AS n FROM s GROUP BY device_id)
+SELECT device_id, list(total ORDER BY seq) FILTER (WHERE seq < n) AS x, list(total ORDER BY seq) FILTER (WHERE seq > n - 100) AS y
+FROM s JOIN n USING (device_id) WHERE n >= 101 AND seq >= n - 100 GROUP BY device_id"""
+
+TRAILING_WINDOWS_SQL = f"""
+WITH s AS ({_MODEL_SERIES_SQL})
+SELECT a.device_id, a.seq, list(b.total ORDER BY b.seq) AS window
+FROM s a JOIN s b ON a.device_id = b.device_id AND b.seq BETWEEN a.seq - 99 AND a.seq
+WHERE a.seq >= 100 GROUP BY a.device_id, a.seq"""

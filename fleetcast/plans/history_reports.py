@@ -17,7 +17,7 @@ SQL_TOTAL_ALL = " + ".join(_Z.format(c=c) for c in HISTORY_COLUMNS)
 SQL_TOTAL_TRAINING = " + ".join(
     _Z.format(c=c) for c in HISTORY_COLUMNS if c not in {H.history_column(d) for d in DROPPED_FOR_TRAINING}
 )
-SQL_TS = "try_cast(TimeStamp || 'Z' AS TIMESTAMPTZ)"
+SQL_TS = "try_cast(TimeStamp AS TIMESTAMP)"
 SQL_ACTIVE = "coalesce(speed <> 0 OR isnan(speed), true)"
 
 
@@ -69,7 +69,7 @@ def device_health_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 DEVICE_HEALTH_DAILY_SQL = f"""
-SELECT device_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n_rows,
+SELECT device_id, CAST(ts AS DATE) AS day, count(*) AS n_rows,
        count(*) FILTER (WHERE {SQL_ACTIVE}) AS n_active,
        avg(t) AS mean_total, min(t) AS min_total, max(t) AS max_total,
        count(*) FILTER (WHERE t < -200 OR t > 450) AS n_out_of_band

@@ -89,7 +89,7 @@ def file_summary(spark: SparkSession, base: str) -> DataFrame:
 
 FILE_SUMMARY_SQL = """
 SELECT filename, max(device_id) AS device_id, count(*) AS n_rows, count(DISTINCT TimeStamp) AS n_snapshots,
-       min(try_cast(TimeStamp || 'Z' AS TIMESTAMPTZ)) AS first_ts, max(try_cast(TimeStamp || 'Z' AS TIMESTAMPTZ)) AS last_ts,
+       min(try_cast(TimeStamp AS TIMESTAMP)) AS first_ts, max(try_cast(TimeStamp AS TIMESTAMP)) AS last_ts,
        count(DISTINCT TagName) AS n_tags
 FROM tag_readings GROUP BY filename"""
 
@@ -100,7 +100,7 @@ def parse_timestamps(spark: SparkSession, base: str) -> DataFrame:
 
 
 PARSE_TIMESTAMPS_SQL = """
-SELECT DISTINCT TimeStamp, try_cast(TimeStamp || 'Z' AS TIMESTAMPTZ) AS ts FROM tag_readings WHERE TimeStamp IS NOT NULL"""
+SELECT DISTINCT TimeStamp, try_cast(TimeStamp AS TIMESTAMP) AS ts FROM tag_readings WHERE TimeStamp IS NOT NULL"""
 
 
 def approx_distinct_snapshots(spark: SparkSession, base: str) -> DataFrame:
@@ -181,6 +181,6 @@ def history_csv_scan(spark: SparkSession, base: str, target: str | None = None)
     return read_history_csv(spark, path)
 
 
-HISTORY_CSV_SCAN_SQL = "SELECT device_id, try_cast(TimeStamp || 'Z' AS TIMESTAMPTZ) AS TimeStamp, " + ", ".join(
+HISTORY_CSV_SCAN_SQL = "SELECT device_id, try_cast(TimeStamp AS TIMESTAMP) AS TimeStamp, " + ", ".join(
     HISTORY_COLUMNS
 ) + " FROM history_snapshots"

@@ -27,8 +27,8 @@ def duplicate_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 DUPLICATE_MESSAGES_SQL = """
-SELECT key, count(*) AS n_copies, min((partition, "offset"))['partition'] AS first_partition,
-       min((partition, "offset"))['offset'] AS first_offset
+SELECT key, count(*) AS n_copies, arg_min(partition, (partition, "offset")) AS first_partition,
+       arg_min("offset", (partition, "offset")) AS first_offset
 FROM sensor_messages GROUP BY key, value HAVING count(*) > 1"""
 
 
