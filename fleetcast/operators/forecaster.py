@@ -50,12 +50,12 @@ def forecaster_from_row(row) -> Forecaster:
         w_out=np.asarray(d["w_out"], dtype=np.float64),
         b_out=float(d["b_out"]),
         length=int(d["length"]),
-        horizon=int(d.get("horizon") or 1),
-        channels=tuple(d.get("channels") or ()),
+        horizon=int(d["horizon"]) if d.get("horizon") is not None else 1,
+        channels=tuple(d["channels"]) if d.get("channels") is not None else (),
         gate=d.get("gate"),
         model_id=d.get("model_id"),
         model_name=d.get("model_name"),
-        step=int(d.get("step") or 0),
+        step=int(d["step"]) if d.get("step") is not None else 0,
     )
 
 
