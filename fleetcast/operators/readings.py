@@ -87,49 +87,48 @@ def approx_distinct_snapshots(readings: DataFrame, rsd: float = 0.01) -> DataFra
     )
 
 
+def by_snapshot(readings: DataFrame) -> DataFrame:
+    """Hash-partition readings by (filename, TimeStamp). Every later grouping here (a
+    record, a cell, a snapshot) contains both columns, so this one shuffle serves them
+    all; a snapshot holds a few dozen readings, so no partition can be skewed by it."""
+    return readings.repartition("filename", "TimeStamp")
+
+
+def _cells(readings: DataFrame) -> DataFrame:
+    """One row per cell (file, timestamp, tag) from distinct records: rows, distinct texts
+    (null counting as one), missing and unreadable record counts and the cell's value."""
+    text = F.trim(F.col("TagValue"))
+    missing = F.col("TagValue").isNull() | (text == "")
+    records = by_snapshot(readings).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    return records.groupBy("device_id", "filename", "TimeStamp", "TagName").agg(
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("texts"),
+        F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("missing"),
+        F.sum(F.when(~missing & ~is_decimal_text(F.col("TagValue")), F.col("n")).otherwise(0)).alias("unreadable"),
+        F.max(decimal_value(F.col("TagValue"))).alias("value"),
+    )
+
+
 def quality_report(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Per file: rows, exact repeats, null keys, extra tags, missing values, unreadable
     values and conflicting cells, and whether the file is rejected (any unreadable
     value or conflict).
 
-    Works from distinct records with their multiplicity, so the cell-level conflict
-    count and the file-level counts share one deduplication."""
-    distinct = dedupe_readings(readings)
+    Distinct records and cells are computed within the (filename, TimeStamp)
+    partitioning; the per-file sums are then combined map-side."""
     keyed = F.col("TimeStamp").isNotNull() & F.col("TagName").isNotNull()
-    text = F.trim(F.col("TagValue"))
-    missing = F.col("TagValue").isNull() | (text == "")
-    records = distinct.select(
-        "filename",
-        "device_id",
-        "TimeStamp",
-        "TagName",
-        "n",
-        keyed.alias("keyed"),
-        (keyed & ~F.col("TagName").isin(list(channels))).alias("extra"),
-        (keyed & missing).alias("missing"),
-        (keyed & ~missing & ~is_decimal_text(F.col("TagValue"))).alias("unreadable"),
-    )
-    cells = (
-        records.where("keyed")
-        .groupBy("filename", "TimeStamp", "TagName")
-        .agg(F.count(F.lit(1)).alias("texts"))
-        .groupBy("filename")
-        .agg(F.count(F.when(F.col("texts") > 1, 1)).alias("n_conflicts"))
-    )
     n = F.col("n")
-    per_file = records.groupBy("filename").agg(
+    per_file = _cells(readings).groupBy("filename").agg(
         F.max("device_id").alias("device_id"),
         F.sum(n).alias("n_rows"),
-        F.sum(n - 1).alias("n_repeats"),
-        F.sum(F.when(~F.col("keyed"), n).otherwise(0)).alias("n_null_keys"),
-        F.sum(F.when(F.col("extra"), n).otherwise(0)).alias("n_extra_tags"),
-        F.sum(F.when(F.col("missing"), n).otherwise(0)).alias("n_missing"),
-        F.sum(F.when(F.col("unreadable"), n).otherwise(0)).alias("n_unreadable"),
-    )
-    out = per_file.join(cells, on="filename", how="left").withColumn(
-        "n_conflicts", F.coalesce(F.col("n_conflicts"), F.lit(0)).cast("long")
+        F.sum(n - F.col("texts")).alias("n_repeats"),
+        F.sum(F.when(~keyed, n).otherwise(0)).alias("n_null_keys"),
+        F.sum(F.when(keyed & ~F.col("TagName").isin(list(channels)), n).otherwise(0)).alias("n_extra_tags"),
+        F.sum(F.when(keyed, F.col("missing")).otherwise(0)).alias("n_missing"),
+        F.sum(F.when(keyed, F.col("unreadable")).otherwise(0)).alias("n_unreadable"),
+        F.count(F.when(keyed & (F.col("texts") > 1), 1)).alias("n_conflicts"),
     )
-    return out.select(
+    return per_file.select(
         "filename",
         "device_id",
         "n_rows",
@@ -145,32 +144,26 @@ def quality_report(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> D
 
 def build_snapshots(readings: DataFrame, channels: Sequence[str] = CHANNELS, with_rejected: bool = False) -> DataFrame:
     """Pivot readings to one row per (robot, file, timestamp) with one double column per
-    channel, missing cells as 0.0, leaving out files that must be rejected.
-
-    One aggregation does both jobs: each snapshot collects its distinct (tag, text)
-    pairs and tags, so a cell with two texts shows as more pairs than tags, and an
-    unreadable value is flagged as it is read. A file-wide window (a file is one robot
-    over a few minutes) then drops every snapshot of a file with any flagged snapshot.
-    Records with a null TimeStamp or TagName are ignored; extra tags are not pivoted.
-    ``with_rejected`` keeps rejected files' snapshots with a ``reason`` instead.
+    channel, missing cells as 0.0, leaving out files that must be rejected (a value
+    that is not a number, or a cell with two different texts, extra tags included).
+
+    Records, cells and snapshots are aggregated within one (filename, TimeStamp)
+    partitioning; a window over each file's snapshots (a file is one robot over a few
+    minutes) then spreads the file's verdict. Records with a null TimeStamp or TagName
+    are ignored. ``with_rejected`` keeps rejected files' snapshots with a ``reason``.
     """
-    keyed = _keyed(readings)
-    text = F.trim(F.col("TagValue"))
-    unreadable = F.col("TagValue").isNotNull() & (text != "") & ~is_decimal_text(F.col("TagValue"))
-    value = decimal_value(F.col("TagValue"))
+    cells = _cells(_keyed(readings))
     aggs = [
-        F.size(F.collect_set(F.struct("TagName", "TagValue"))).alias("_pairs"),
-        F.size(F.collect_set("TagName")).alias("_tags"),
-        F.max(unreadable).alias("_unreadable"),
+        F.max(F.col("texts") > 1).alias("_conflict"),
+        F.max(F.col("unreadable") > 0).alias("_unreadable"),
     ]
-    aggs += [F.max(F.when(F.col("TagName") == F.lit(c), value)).alias(c) for c in channels]
-    snaps = keyed.groupBy("device_id", "filename", "TimeStamp").agg(*aggs)
+    aggs += [F.max(F.when(F.col("TagName") == F.lit(c), F.col("value"))).alias(c) for c in channels]
+    snaps = cells.groupBy("device_id", "filename", "TimeStamp").agg(*aggs)
     per_file = Window.partitionBy("filename")
-    flagged = snaps.withColumn("_file_unreadable", F.max("_unreadable").over(per_file)).withColumn(
-        "_file_conflict", F.max(F.col("_pairs") > F.col("_tags")).over(per_file)
+    reason = F.when(F.max("_unreadable").over(per_file), F.lit("unreadable")).when(
+        F.max("_conflict").over(per_file), F.lit("conflict")
     )
-    reason = F.when(F.col("_file_unreadable"), F.lit("unreadable")).when(F.col("_file_conflict"), F.lit("conflict"))
-    flagged = flagged.withColumn("reason", reason)
+    flagged = snaps.withColumn("reason", reason)
     filled = [F.col("device_id"), F.col("filename"), F.col("TimeStamp")] + [
         zero_if_missing(F.col(f"`{c}`")).alias(c) for c in channels
     ]

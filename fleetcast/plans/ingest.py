@@ -26,7 +26,7 @@ def xml_scan(spark: SparkSession, base: str, target: str | None = None) -> DataF
     well-formed are written to a quarantine list with their path."""
     docs = read_table(spark, base, XML_DOCUMENTS)
     path = target or run_dir(spark, "xml_quarantine")
-    X.quarantine_report(docs).where(F.col("reason") == "malformed").select("path", "device_id", "reason").write.parquet(
+    X.parse_documents(docs).where("malformed").select("path", "device_id", F.lit("malformed").alias("reason")).write.parquet(
         path
     )
     return X.xml_records(docs)
@@ -142,18 +142,24 @@ def score_readings_batch(spark: SparkSession, base: str, model_id: int = 102, ta
     a quarantine table with the reason), totalled over the model's channels, numbered
     per robot by time then file, scored over trailing windows and written as a table."""
     model = load_forecaster(read_table(spark, base, MODEL_CHECKPOINTS), model_id)
-    raw = readings(spark, base)
     path = target or run_dir(spark, "score_readings_batch")
-    R.rejected_files(raw).write.parquet(path + "/quarantine")
-    snaps = R.build_snapshots(raw, CHANNELS)
-    rows = snaps.withColumn("ts", utc_time(F.col("TimeStamp"))).where(F.col("ts").isNotNull())
-    if model.gate:
-        rows = rows.where(active(quoted(model.gate)))
-    totals = rows.select("device_id", "filename", "ts", row_total(model.channels).alias("total"))
-    numbered = sequence_index(totals, ["device_id"], "ts", ["filename"])
-    scored = score_trailing(spark, numbered, model, ["device_id"])
-    cols = ["device_id", "filename", "ts", "seq", "total", "warming_up", "forecast", "alert"]
-    scored.select(*cols).write.parquet(path + "/scored")
+    built = R.build_snapshots(readings(spark, base), CHANNELS, with_rejected=True).persist()
+    try:
+        rejected = built.where(F.col("reason").isNotNull())
+        rejected.groupBy("filename").agg(F.max("device_id").alias("device_id"), F.max("reason").alias("reason")).write.parquet(
+            path + "/quarantine"
+        )
+        snaps = built.where(F.col("reason").isNull())
+        rows = snaps.withColumn("ts", utc_time(F.col("TimeStamp"))).where(F.col("ts").isNotNull())
+        if model.gate:
+            rows = rows.where(active(quoted(model.gate)))
+        totals = rows.select("device_id", "filename", "ts", row_total(model.channels).alias("total"))
+        numbered = sequence_index(totals, ["device_id"], "ts", ["filename"])
+        scored = score_trailing(spark, numbered, model, ["device_id"])
+        cols = ["device_id", "filename", "ts", "seq", "total", "warming_up", "forecast", "alert"]
+        scored.select(*cols).write.parquet(path + "/scored")
+    finally:
+        built.unpersist()
     return spark.read.parquet(path + "/scored").select(*cols)
 
 

@@ -18,22 +18,32 @@ READING_FIELDS = ["TimeStamp", "TagName", "TagValue"]
 CORRUPT = "_corrupt_record"
 
 
-def document_schema(row_tag: str = "Reading") -> T.StructType:
+def document_schema(row_tag: str = "Reading", corrupt: bool = False) -> T.StructType:
     record = T.StructType([T.StructField(f, T.StringType()) for f in READING_FIELDS])
-    return T.StructType([T.StructField(row_tag, T.ArrayType(record)), T.StructField(CORRUPT, T.StringType())])
+    fields = [T.StructField(row_tag, T.ArrayType(record))]
+    if corrupt:
+        fields.append(T.StructField(CORRUPT, T.StringType()))
+    return T.StructType(fields)
 
 
 def parse_documents(docs: DataFrame, content: str = "content", row_tag: str = "Reading") -> DataFrame:
-    """Add ``records`` (array of reading structs, null when malformed) and ``malformed``."""
-    parsed = F.from_xml(
-        F.col(content),
-        document_schema(row_tag),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "true"},
+    """Add ``records`` (array of reading structs, null when malformed) and ``malformed``.
+
+    A document that fails to parse yields no records at all, so only documents whose
+    records come back null (malformed, or simply without records) are parsed a second
+    time with the corrupt-record column, which is several times slower."""
+    options = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "true"}
+    parsed = F.from_xml(F.col(content), document_schema(row_tag), options)
+    checked = F.from_xml(
+        F.col(content), document_schema(row_tag, corrupt=True), {**options, "columnNameOfCorruptRecord": CORRUPT}
+    )
+    records = F.col("_doc")[row_tag]
+    malformed = F.col(content).isNull() | (
+        records.isNull() & (checked.isNull() | checked[CORRUPT].isNotNull())
     )
-    malformed = F.col(content).isNull() | parsed.isNull() | parsed[CORRUPT].isNotNull()
     return docs.withColumn("_doc", parsed).select(
         "*",
-        F.when(~malformed, F.coalesce(F.col("_doc")[row_tag], F.array())).alias("records"),
+        F.when(~malformed, F.coalesce(records, F.array())).alias("records"),
         malformed.alias("malformed"),
     ).drop("_doc")
 
@@ -51,9 +61,10 @@ def read_xml_files(spark: SparkSession, path: str, glob: str = "*.xml") -> DataF
 
 def xml_records(docs: DataFrame, path: str = "path", content: str = "content", row_tag: str = "Reading") -> DataFrame:
     """Long-form reading records of the well-formed documents, ``filename`` = path.
-    Repeated records appear as often as they occur."""
-    parsed = parse_documents(docs, content, row_tag).where(~F.col("malformed"))
-    return parsed.select(F.col(path).alias("filename"), F.explode("records").alias("r")).select(
+    Repeated records appear as often as they occur; malformed documents give none."""
+    parsed = F.from_xml(F.col(content), document_schema(row_tag), {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "true"})
+    # A document that fails to parse yields a null record list, so it explodes to no rows.
+    return spread(docs).select(F.col(path).alias("filename"), F.explode(parsed[row_tag]).alias("r")).select(
         "filename", *[F.col("r")[f].alias(f) for f in READING_FIELDS]
     )
 
@@ -62,29 +73,53 @@ def _keyed_records(records: Column) -> Column:
     return F.filter(records, lambda r: r["TimeStamp"].isNotNull() & r["TagName"].isNotNull())
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Parsing is CPU-heavy per document: when the input arrives in fewer partitions than
+    the cluster has cores (a few large files), spread the documents over the cores. A
+    large input already has many partitions and is left as it is."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def quarantine_report(docs: DataFrame, path: str = "path", row_tag: str = "Reading") -> DataFrame:
     """Per document: records, and whether and why it is rejected. 'malformed' when not
     well-formed; else 'unreadable' when a trimmed, non-empty TagValue is not a decimal
     number; else 'conflict' when one TimeStamp and TagName carries two distinct records.
     Records without TimeStamp or TagName are ignored for the last two tests.
 
-    All checks run inside the document's own row with array functions; no shuffle."""
-    parsed = parse_documents(docs, "content", row_tag)
-    keyed = _keyed_records(F.col("records"))
+    All checks run inside the document's own row with array functions, no shuffle: the
+    keyed records are sorted, so two distinct records of one cell sit side by side."""
+    parsed = parse_documents(spread(docs), "content", row_tag)
+    keyed = F.array_sort(_keyed_records(F.col("records")))
     unreadable = F.exists(
         keyed,
         lambda r: (F.trim(r["TagValue"]) != F.lit("")) & ~F.trim(r["TagValue"]).rlike(DECIMAL_PATTERN),
     )
-    cells = F.size(F.array_distinct(F.transform(keyed, lambda r: F.struct(r["TimeStamp"], r["TagName"]))))
-    records = F.size(F.array_distinct(keyed))
+    k = F.col("_keyed")
+
+    def clash(i):
+        a, b = F.element_at(k, i), F.element_at(k, i + 1)
+        return (a["TimeStamp"] == b["TimeStamp"]) & (a["TagName"] == b["TagName"]) & ~a["TagValue"].eqNullSafe(
+            b["TagValue"]
+        )
+
+    conflict = F.exists(F.sequence(F.lit(1), F.greatest(F.size(k) - 1, F.lit(1))), lambda i: F.coalesce(clash(i), F.lit(False)))
     reason = (
         F.when(F.col("malformed"), F.lit("malformed"))
-        .when(unreadable, F.lit("unreadable"))
-        .when(records > cells, F.lit("conflict"))
+        .when(F.col("_unreadable"), F.lit("unreadable"))
+        .when(F.size(k) > 1, F.when(conflict, F.lit("conflict")))
+    )
+    return (
+        parsed.select(
+            F.col(path).alias("path"),
+            "device_id",
+            F.coalesce(F.size("records"), F.lit(0)).cast("long").alias("n_records"),
+            "malformed",
+            keyed.alias("_keyed"),
+            unreadable.alias("_unreadable"),
+        )
+        .select("path", "device_id", "n_records", reason.alias("reason"))
+        .select("path", "device_id", "n_records", F.col("reason").isNotNull().alias("rejected"), "reason")
     )
-    return parsed.select(
-        F.col(path).alias("path"),
-        "device_id",
-        F.coalesce(F.size("records"), F.lit(0)).cast("long").alias("n_records"),
-        reason.alias("reason"),
-    ).select("path", "device_id", "n_records", F.col("reason").isNotNull().alias("rejected"), "reason")
