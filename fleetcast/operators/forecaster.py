@@ -282,3 +282,92 @@ def weights_frame(spark: SparkSession, model: Forecaster, value_col: str = "valu
     """One row per weight: param, i, j and the value (small: bounded by the hidden size)."""
     rows = [(p, i, j, float(v)) for (p, i, j), v in zip(model.param_index(), model.flat())]
     return spark.createDataFrame(rows, f"param string, i int, j int, {value_col} double")
+
+
+def _sum_arrays(column: str, size: int):
+    """Element-wise sum of the collected arrays of a group."""
+    zero = F.array_repeat(F.lit(0.0), size)
+    return F.aggregate(F.collect_list(column), zero, lambda acc, g: F.zip_with(acc, g, lambda a, b: a + b))
+
+
+def fit_per_key(
+    spark: SparkSession,
+    sequences: DataFrame,
+    key: str,
+    template: Forecaster,
+    epochs: int,
+    seed: int = 0,
+    rate: float = 0.001,
+    beta1: float = 0.9,
+    beta2: float = 0.999,
+    eps: float = 1e-8,
+) -> DataFrame:
+    """Fit one forecaster per key (shape and settings of ``template``) on that key's
+    sequences, with full-batch Adam, all keys at once.
+
+    Each epoch is one Spark job: sequences join their key's current weights, every
+    task sums the gradients of the sequences it holds per key, the partial vectors of
+    a key (at most one per task) are added, and the Adam update runs as array
+    expressions. A key with many sequences is spread over many tasks; only the small
+    weight table is rewritten (and checkpointed) each epoch. Returns per key: ``theta``
+    (flat weights), ``n_sequences``, ``sse_start`` and ``sse_end``.
+    """
+    ship_package(spark)
+    from fleetcast.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    size = len(template.flat())
+    hidden, length = template.hidden, template.length
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def _initial(keys: pd.Series) -> pd.Series:
+        from fleetcast.operators.rnn import initial_forecaster
+
+        return pd.Series(
+            [initial_forecaster(hidden, length, seed=int(seed) * 1_000_003 + int(k) % 1_000_003).flat() for k in keys]
+        )
+
+    def _partials(batches):
+        for pdf in batches:
+            rows = []
+            for k, g in pdf.groupby(key, sort=False):
+                m = template.with_flat(np.asarray(g["theta"].iloc[0], dtype=np.float64))
+                loss, grad = loss_and_gradient(m, _stack(g["x"]), _stack(g["y"]))
+                rows.append((k, loss, len(g), grad))
+            yield pd.DataFrame(rows, columns=[key, "loss", "n", "grad"])
+
+    part_schema = T.StructType(
+        [sequences.schema[key], T.StructField("loss", T.DoubleType()), T.StructField("n", T.LongType()),
+         T.StructField("grad", T.ArrayType(T.DoubleType()))]
+    )
+    seqs = sequences.select(key, "x", "y")
+    weights = (
+        seqs.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n_sequences"))
+        .withColumn("theta", _initial(F.col(key)))
+        .withColumn("m", F.array_repeat(F.lit(0.0), size))
+        .withColumn("v", F.array_repeat(F.lit(0.0), size))
+        .withColumn("sse_start", F.lit(None).cast("double"))
+        .checkpoint(eager=True)
+    )
+
+    def gradients(w: DataFrame) -> DataFrame:
+        joined = seqs.join(w.select(key, "theta"), on=key)
+        part = joined.mapInPandas(_partials, part_schema)
+        return part.groupBy(key).agg(F.sum("loss").alias("loss"), _sum_arrays("grad", size).alias("grad"))
+
+    for epoch in range(1, epochs + 1):
+        g = gradients(weights)
+        c1, c2 = 1.0 - beta1**epoch, 1.0 - beta2**epoch
+        w = weights.join(g, on=key)
+        m = F.zip_with("m", "grad", lambda a, b: a * beta1 + b * (1.0 - beta1))
+        v = F.zip_with("v", "grad", lambda a, b: a * beta2 + b * b * (1.0 - beta2))
+        w = w.withColumn("m", m).withColumn("v", v)
+        step = F.zip_with(
+            "m", "v", lambda a, b: F.lit(rate) * (a / F.lit(c1)) / (F.sqrt(b / F.lit(c2)) + F.lit(eps))
+        )
+        w = w.withColumn("_step", step).withColumn("theta", F.zip_with("theta", "_step", lambda t, s: t - s))
+        w = w.withColumn("sse_start", F.coalesce(F.col("sse_start"), F.col("loss")))
+        weights = w.select(key, "n_sequences", "theta", "m", "v", "sse_start").checkpoint(eager=True)
+    final = gradients(weights).select(key, F.col("loss").alias("sse_end"))
+    return weights.join(final, on=key).select(key, "n_sequences", "theta", "sse_start", "sse_end")

@@ -328,3 +328,53 @@ WITH s AS ({_MODEL_SERIES_SQL})
 SELECT a.device_id, a.seq, list(b.total ORDER BY b.seq) AS window
 FROM s a JOIN s b ON a.device_id = b.device_id AND b.seq BETWEEN a.seq - 99 AND a.seq
 WHERE a.seq >= 100 GROUP BY a.device_id, a.seq"""
+
+
+def per_device_forecasters(
+    spark: SparkSession,
+    base: str,
+    hidden: int = 8,
+    length: int = 100,
+    epochs: int = 20,
+    seed: int = 0,
+    target: str | None = None,
+) -> DataFrame:
+    """Train one next-step forecaster per robot on its own training series (active rows,
+    19 training channels), all robots in parallel, and save each as a checkpoint named
+    ``device-<id>``. Returns per robot: model name, step, sequences, and the summed
+    squared error before and after training."""
+    history = read_table(spark, base, HISTORY_SNAPSHOTS)
+    ensure_checkpoint_dir(spark)
+    seqs = sequence_batches(training_series(history), ["device_id"], length, 1).checkpoint(eager=True)
+    channels = tuple(CHANNEL_OF[c] for c in TRAINING_COLUMNS)
+    template = initial_forecaster(hidden, length, seed=seed, channels=channels, gate=CHANNEL_OF[SPEED_COLUMN])
+    fitted = M.fit_per_key(spark, seqs, "device_id", template, epochs, seed=seed)
+    h = hidden
+    theta = F.col("theta")
+    models = fitted.select(
+        "device_id",
+        F.lit(None).cast("long").alias("model_id"),
+        F.concat(F.lit("device-"), F.col("device_id").cast("string")).alias("model_name"),
+        F.lit(epochs).cast("int").alias("step"),
+        F.lit(h).cast("int").alias("hidden"),
+        F.lit(length).cast("int").alias("length"),
+        F.lit(1).cast("int").alias("horizon"),
+        F.array(*[F.lit(c) for c in channels]).alias("channels"),
+        F.lit(CHANNEL_OF[SPEED_COLUMN]).alias("gate"),
+        F.slice(theta, 1, h).alias("w_in"),
+        F.transform(F.sequence(F.lit(0), F.lit(h - 1)), lambda i: F.slice(theta, 3 * h + 1 + i * h, h)).alias("w_rec"),
+        F.slice(theta, h + 1, h).alias("b"),
+        F.slice(theta, 2 * h + 1, h).alias("w_out"),
+        F.element_at(theta, 3 * h + h * h + 1).alias("b_out"),
+        F.current_timestamp().alias("saved_at"),
+        "n_sequences",
+        "sse_start",
+        "sse_end",
+    )
+    path = target or run_dir(spark, "per_device_forecasters")
+    M.save_checkpoints(models, path)
+    summary = models.select("device_id", "model_name", "step", "n_sequences", "sse_start", "sse_end")
+    summary.write.parquet(path + "/_summary")
+    return spark.read.parquet(path + "/_summary").withColumn(
+        "mse_end", F.col("sse_end") / (F.col("n_sequences") * F.lit(length))
+    )

@@ -136,3 +136,28 @@ def test_model_round_trip(spark, data_root, scratch):
     assert [r.step for r in latest] == [100]
     older = M.load_checkpoints(spark, scratch + "/ck", model_name="band-watch", step=50).collect()
     assert [r.model_id for r in older] == [101]
+
+
+def test_per_key_fit_matches_numpy(spark):
+    from fleetcast.operators.rnn import initial_forecaster
+
+    rng = np.random.default_rng(11)
+    # Made-up sequences for the test: key 1 has many sequences, key 2 one.
+    rows = [(1, rng.normal(size=4).tolist(), rng.normal(size=4).tolist()) for _ in range(9)]
+    rows += [(2, rng.normal(size=4).tolist(), rng.normal(size=4).tolist())]
+    seqs = spark.createDataFrame(rows, "device_id long, x array<double>, y array<double>").repartition(4)
+    template = initial_forecaster(3, 4, seed=0)
+    got = {r.device_id: r for r in M.fit_per_key(spark, seqs, "device_id", template, epochs=3, seed=5).collect()}
+    for key in (1, 2):
+        x = ref.stack([r[1] for r in rows if r[0] == key])
+        y = ref.stack([r[2] for r in rows if r[0] == key])
+        start = initial_forecaster(3, 4, seed=5 * 1_000_003 + key % 1_000_003)
+        theta = start.flat()
+        state = AdamState(np.zeros_like(theta), np.zeros_like(theta))
+        first = loss_and_gradient(start, x, y)[0]
+        for _ in range(3):
+            theta = adam_step(theta, loss_and_gradient(start.with_flat(theta), x, y)[1], state)
+        assert got[key].n_sequences == len(x)
+        assert got[key].sse_start == pytest.approx(first, rel=1e-9)
+        assert list(got[key].theta) == pytest.approx(theta.tolist(), rel=1e-7, abs=1e-12)
+        assert got[key].sse_end == pytest.approx(loss_and_gradient(start.with_flat(theta), x, y)[0], rel=1e-9)
