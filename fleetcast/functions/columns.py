@@ -83,3 +83,13 @@ def active(speed: Column) -> Column:
 def truncated_long(value: Column) -> Column:
     """Double truncated toward zero as bigint; null when NaN, infinite or out of range."""
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(9.223372036854775807e18)), value.cast("long"))
+
+
+def utc_day(ts: Column) -> Column:
+    """Calendar day of a time in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Time truncated to the hour in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.functions.columns import utc_hour
 from fleetcast.operators.series import prior_running_max, shift_target
 
 
@@ -60,7 +61,7 @@ def alert_episodes(scored: DataFrame, block: int = 100_000) -> DataFrame:
 
 def alert_rate_hourly(scored: DataFrame) -> DataFrame:
     """Per UTC hour with scored rows: robots, scored rows and alerts."""
-    rows = scored.where(~F.col("warming_up")).withColumn("hour", F.date_trunc("hour", F.col("ts")))
+    rows = scored.where(~F.col("warming_up")).withColumn("hour", utc_hour(F.col("ts")))
     return rows.groupBy("hour").agg(
         F.countDistinct("device_id").alias("n_devices"),
         F.count(F.lit(1)).alias("n_scored"),

@@ -22,6 +22,7 @@ from fleetcast.functions.columns import (
     outside_band,
     quoted,
     row_total,
+    utc_day,
     utc_time,
 )
 from fleetcast.operators.series import sequence_index
@@ -99,7 +100,7 @@ def device_health_daily(history: DataFrame, low: float = SAFE_LOW, high: float =
     total = row_total(HISTORY_COLUMNS)
     rows = parsed(history).select(
         "device_id",
-        F.to_date(F.col("ts")).alias("day"),
+        utc_day(F.col("ts")).alias("day"),
         total.alias("t"),
         active(F.col(SPEED_COLUMN)).alias("a"),
     )

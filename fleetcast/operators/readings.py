@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS
@@ -33,12 +33,13 @@ def _keyed(readings: DataFrame) -> DataFrame:
 
 def pivot_conflicts(readings: DataFrame) -> DataFrame:
     """Cells (file, timestamp, tag) holding two or more distinct texts, null counting as
-    a text, with the sorted non-null texts."""
-    distinct = _keyed(readings).select("filename", "device_id", "TimeStamp", "TagName", "TagValue").distinct()
-    cells = distinct.groupBy("filename", "TimeStamp", "TagName").agg(
+    a text, with the sorted non-null texts. Distinct records and cells are aggregated
+    inside one (filename, TimeStamp) partitioning."""
+    records = by_snapshot(_keyed(readings)).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    cells = records.groupBy("filename", "TimeStamp", "TagName").agg(
         F.max("device_id").alias("device_id"),
         F.count(F.lit(1)).alias("n_texts"),
-        F.array_sort(F.collect_set("TagValue")).alias("texts"),
+        F.array_sort(F.collect_list("TagValue")).alias("texts"),
     )
     return cells.where(F.col("n_texts") > 1).select(
         "filename", "device_id", "TimeStamp", "TagName", "n_texts", "texts"
@@ -148,8 +149,8 @@ def build_snapshots(readings: DataFrame, channels: Sequence[str] = CHANNELS, wit
     that is not a number, or a cell with two different texts, extra tags included).
 
     Records, cells and snapshots are aggregated within one (filename, TimeStamp)
-    partitioning; a window over each file's snapshots (a file is one robot over a few
-    minutes) then spreads the file's verdict. Records with a null TimeStamp or TagName
+    partitioning; each file's snapshots then get the file's verdict from a per-file aggregate joined back (a small
+    table, broadcast when it fits). Records with a null TimeStamp or TagName
     are ignored. ``with_rejected`` keeps rejected files' snapshots with a ``reason``.
     """
     cells = _cells(_keyed(readings))
@@ -159,11 +160,10 @@ def build_snapshots(readings: DataFrame, channels: Sequence[str] = CHANNELS, wit
     ]
     aggs += [F.max(F.when(F.col("TagName") == F.lit(c), F.col("value"))).alias(c) for c in channels]
     snaps = cells.groupBy("device_id", "filename", "TimeStamp").agg(*aggs)
-    per_file = Window.partitionBy("filename")
-    reason = F.when(F.max("_unreadable").over(per_file), F.lit("unreadable")).when(
-        F.max("_conflict").over(per_file), F.lit("conflict")
+    verdicts = snaps.groupBy("filename").agg(
+        F.when(F.max("_unreadable"), F.lit("unreadable")).when(F.max("_conflict"), F.lit("conflict")).alias("reason")
     )
-    flagged = snaps.withColumn("reason", reason)
+    flagged = snaps.join(verdicts, on="filename")
     filled = [F.col("device_id"), F.col("filename"), F.col("TimeStamp")] + [
         zero_if_missing(F.col(f"`{c}`")).alias(c) for c in channels
     ]

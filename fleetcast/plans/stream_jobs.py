@@ -40,6 +40,8 @@ def start_monitor(
     gate: str | None = None,
     emit_windows: bool = False,
     trigger: dict | None = None,
+    board: bool = True,
+    state: bool = True,
 ) -> StreamingQuery:
     """Start the monitor over a streaming topic frame. Scored rows, alerts, the status
     board and the per-robot state go under ``out_dir``; progress and robot state are
@@ -48,7 +50,7 @@ def start_monitor(
         channels, gate = model.channels, model.gate
     out = monitor(spark, totals_stream(source, channels, gate), model, length, emit_windows=emit_windows)
     return (
-        out.writeStream.foreachBatch(monitor_sink(spark, out_dir, windows=emit_windows))
+        out.writeStream.foreachBatch(monitor_sink(spark, out_dir, board=board, state=state, windows=emit_windows))
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -89,11 +91,15 @@ def run_stored_monitor(
     emit_windows: bool = False,
     with_log: bool = False,
     out_dir: str | None = None,
+    board: bool = False,
+    state: bool = False,
 ) -> tuple[str, int]:
     """Run the monitor over the stored topic until caught up; returns (folder, L)."""
     model = load_forecaster(read_table(spark, base, MODEL_CHECKPOINTS), model_id) if model_id is not None else None
     out_dir = out_dir or run_dir(spark, "monitor")
-    q = start_monitor(spark, stored_topic_stream(spark, base), out_dir, model, length, emit_windows=emit_windows)
+    q = start_monitor(
+        spark, stored_topic_stream(spark, base), out_dir, model, length, emit_windows=emit_windows, board=board, state=state
+    )
     q.awaitTermination()
     if with_log:
         start_snapshot_log(spark, stored_topic_stream(spark, base), out_dir).awaitTermination()
@@ -120,7 +126,7 @@ def alert_feed(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) ->
 
 def device_status_board(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
     """Latest monitored row per robot, upserted every micro-batch."""
-    out_dir, _ = run_stored_monitor(spark, base, model_id)
+    out_dir, _ = run_stored_monitor(spark, base, model_id, board=True)
     return read_latest_version(spark, f"{out_dir}/board").select(
         "device_id", "seq", "offset", "ts", "total", "warming_up", "forecast", "alert"
     )
@@ -128,7 +134,7 @@ def device_status_board(spark: SparkSession, base: str, model_id: int = MONITOR_
 
 def stream_alert_counts(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
     """Running per-robot message, scored and alert counts kept by the monitor state."""
-    out_dir, length = run_stored_monitor(spark, base, model_id)
+    out_dir, length = run_stored_monitor(spark, base, model_id, state=True)
     state = read_latest_version(spark, f"{out_dir}/state")
     return state.select(
         "device_id",
@@ -141,7 +147,7 @@ def stream_alert_counts(spark: SparkSession, base: str, model_id: int = MONITOR_
 
 def stream_device_state(spark: SparkSession, base: str, length: int = 100) -> DataFrame:
     """Per-robot monitor state after the whole stream: count, last offset, last totals."""
-    out_dir, _ = run_stored_monitor(spark, base, None, length=length)
+    out_dir, _ = run_stored_monitor(spark, base, None, length=length, state=True)
     return read_latest_version(spark, f"{out_dir}/state").select("device_id", "seq", "last_offset", "buffer")
 
 

@@ -64,8 +64,9 @@ def upsert_latest(spark: SparkSession, rows: DataFrame, path: str, batch_id: int
     latest_per_key(merged, key, order).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
 
 
-def monitor_sink(spark: SparkSession, out_dir: str, board: bool = True, windows: bool = False):
-    """foreachBatch function writing the scored messages, alerts, board and state."""
+def monitor_sink(spark: SparkSession, out_dir: str, board: bool = True, state: bool = True, windows: bool = False):
+    """foreachBatch function writing the scored messages and alerts, and upserting the
+    status board and the per-robot state when asked."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -81,7 +82,8 @@ def monitor_sink(spark: SparkSession, out_dir: str, board: bool = True, windows:
             if board:
                 latest = msgs.select(*BOARD_COLUMNS)
                 upsert_latest(spark, latest, f"{out_dir}/board", batch_id, "device_id", "seq")
-            upsert_latest(spark, state_rows(batch), f"{out_dir}/state", batch_id, "device_id", "seq")
+            if state:
+                upsert_latest(spark, state_rows(batch), f"{out_dir}/state", batch_id, "device_id", "seq")
         finally:
             batch.unpersist()
 

@@ -46,3 +46,23 @@ CASES = [
 def test_matches_sql(spark, data_root, tables, job, sql):
     base = f"{data_root}/{tables}"
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (history_reports.device_health_daily, history_reports.DEVICE_HEALTH_DAILY_SQL),
+        (forecasting.alert_rate_hourly, forecasting.ALERT_RATE_HOURLY_SQL),
+        (history_reports.training_series, history_reports.TRAINING_SERIES_SQL),
+        (ingest.parse_timestamps, ingest.PARSE_TIMESTAMPS_SQL),
+    ],
+    ids=lambda v: getattr(v, "__name__", "sql"),
+)
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, job, sql):
+    base = f"{data_root}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(job(spark, base), base, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
