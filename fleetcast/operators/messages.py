@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions.channels import CHANNELS, COLUMN_OF
 from fleetcast.functions.columns import quoted, zero_if_missing
 from fleetcast.operators.series import prior_running_max, sequence_index
+from fleetcast.session import ensure_checkpoint_dir
 from fleetcast.sources.topic import good_messages
 
 
@@ -45,10 +46,17 @@ def delivery_latency(messages: DataFrame, late_seconds: float = 60.0) -> DataFra
     )
 
 
-def series_index(messages: DataFrame) -> DataFrame:
+def series_index(messages: DataFrame, materialize: bool = False) -> DataFrame:
     """Usable messages numbered per robot by event time (ties by partition, offset), and
-    flagged late when an earlier-offset message of the robot has a later time."""
+    flagged late when an earlier-offset message of the robot has a later time.
+
+    The numbering and the running maximum each read the decoded messages twice; with
+    ``materialize`` the narrow decoded table is checkpointed once instead of decoding
+    the JSON payloads in every branch."""
     good = good_messages(messages).select("partition", "offset", "device_id", "ts")
+    if materialize:
+        ensure_checkpoint_dir(messages.sparkSession)
+        good = good.checkpoint(eager=True)
     numbered = sequence_index(good, ["device_id"], "ts", ["partition", "offset"])
     flagged = prior_running_max(numbered, ["device_id"], "offset", "ts", "_prior")
     late = F.coalesce(F.col("ts") < F.col("_prior"), F.lit(False))

@@ -35,7 +35,8 @@ def sequence_index(
     Rows must have a non-null time. The rank is taken inside (key, time bucket) groups;
     a per-key running sum of the bucket sizes, computed on the small table of bucket
     counts, gives each bucket's starting offset. Rows equal in time and every tie column
-    may take either position.
+    may take either position. The input is read twice (ranks and counts); materialize
+    it first when it is expensive to compute.
     """
     keys = list(keys)
     bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")

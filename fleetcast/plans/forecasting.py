@@ -39,6 +39,14 @@ def score_history(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL)
     return scored.select("device_id", "ts", "seq", "total", "warming_up", "forecast", "alert")
 
 
+def materialized_scores(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+    """Scored history written once to the shared checkpoint folder, for reports that read
+    it in several branches (self-joins, running maxima): Spark would otherwise run the
+    Python scoring once per branch."""
+    ensure_checkpoint_dir(spark)
+    return score_history(spark, base, model_id).checkpoint(eager=True)
+
+
 def monitor_history(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
     """Batch form of the stream monitor over the stored history: per robot total,
     trailing-window forecast and safe-band alert for every row."""
@@ -52,7 +60,7 @@ def device_alert_summary(spark: SparkSession, base: str, model_id: int = MONITOR
 
 def alert_episodes(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
     """Runs of consecutive alerting forecasts per robot."""
-    return A.alert_episodes(score_history(spark, base, model_id))
+    return A.alert_episodes(materialized_scores(spark, base, model_id))
 
 
 def alert_rate_hourly(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
@@ -62,12 +70,12 @@ def alert_rate_hourly(spark: SparkSession, base: str, model_id: int = MONITOR_MO
 
 def forecast_backtest(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
     """Each one-step forecast with the value that followed."""
-    return A.forecast_backtest(score_history(spark, base, model_id))
+    return A.forecast_backtest(materialized_scores(spark, base, model_id))
 
 
 def forecast_error_by_device(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
     """Per robot accuracy of the one-step forecasts."""
-    return A.forecast_error_by_device(A.forecast_backtest(score_history(spark, base, model_id)))
+    return A.forecast_error_by_device(A.forecast_backtest(materialized_scores(spark, base, model_id)))
 
 
 def training_sequences(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:

@@ -44,7 +44,7 @@ def delivery_latency(spark: SparkSession, base: str) -> DataFrame:
 
 def series_index(spark: SparkSession, base: str) -> DataFrame:
     """Usable messages numbered per robot by event time, with late flags."""
-    return MS.series_index(messages(spark, base))
+    return MS.series_index(messages(spark, base), materialize=True)
 
 
 def append_log_to_history(spark: SparkSession, base: str, history_path: str | None = None) -> DataFrame:
