@@ -93,3 +93,11 @@ def utc_day(ts: Column) -> Column:
 def utc_hour(ts: Column) -> Column:
     """Time truncated to the hour in UTC, whatever the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
+
+
+def float_columns(schema) -> list[str]:
+    """Names of the float and double columns of a schema, in order: the channels of a
+    frame whose channel list is not given."""
+    from pyspark.sql import types as T
+
+    return [f.name for f in schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))]

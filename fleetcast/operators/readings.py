@@ -143,7 +143,12 @@ def quality_report(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> D
     )
 
 
-def build_snapshots(readings: DataFrame, channels: Sequence[str] = CHANNELS, with_rejected: bool = False) -> DataFrame:
+def build_snapshots(
+    readings: DataFrame,
+    channels: Sequence[str] = CHANNELS,
+    with_rejected: bool = False,
+    on_conflict: str = "reject",
+) -> DataFrame:
     """Pivot readings to one row per (robot, file, timestamp) with one double column per
     channel, missing cells as 0.0, leaving out files that must be rejected (a value
     that is not a number, or a cell with two different texts, extra tags included).
@@ -152,16 +157,31 @@ def build_snapshots(readings: DataFrame, channels: Sequence[str] = CHANNELS, wit
     partitioning; each file's snapshots then get the file's verdict from a per-file aggregate joined back (a small
     table, broadcast when it fits). Records with a null TimeStamp or TagName
     are ignored. ``with_rejected`` keeps rejected files' snapshots with a ``reason``.
+
+    ``on_conflict`` chooses what a cell with two texts does: ``"reject"`` the file (the
+    default), ``"error"`` fail the job, or ``"max"`` keep the largest value (an
+    unreadable value still rejects its file).
     """
+    if on_conflict not in ("reject", "error", "max"):
+        raise ValueError(f"on_conflict must be 'reject', 'error' or 'max', not {on_conflict!r}")
     cells = _cells(_keyed(readings))
+    if on_conflict == "error":
+        cells = cells.withColumn(
+            "texts",
+            F.when(
+                F.col("texts") > 1,
+                F.raise_error(F.concat(F.lit("two readings for one cell in "), F.col("filename"))),
+            ).otherwise(F.col("texts")).cast("long"),
+        )
     aggs = [
         F.max(F.col("texts") > 1).alias("_conflict"),
         F.max(F.col("unreadable") > 0).alias("_unreadable"),
     ]
     aggs += [F.max(F.when(F.col("TagName") == F.lit(c), F.col("value"))).alias(c) for c in channels]
     snaps = cells.groupBy("device_id", "filename", "TimeStamp").agg(*aggs)
+    conflict = F.max("_conflict") if on_conflict in ("reject", "error") else F.lit(False)
     verdicts = snaps.groupBy("filename").agg(
-        F.when(F.max("_unreadable"), F.lit("unreadable")).when(F.max("_conflict"), F.lit("conflict")).alias("reason")
+        F.when(F.max("_unreadable"), F.lit("unreadable")).when(conflict, F.lit("conflict")).alias("reason")
     )
     flagged = snaps.join(verdicts, on="filename")
     filled = [F.col("device_id"), F.col("filename"), F.col("TimeStamp")] + [

@@ -86,14 +86,20 @@ def sequence_batches(
     horizon: int = 1,
     value: str = "total",
     seq_col: str = "seq",
+    exclude_last: int = 0,
 ) -> DataFrame:
     """Cut each key's series into non-overlapping sequences of ``length`` inputs ``x`` and
-    the targets ``y`` ``horizon`` steps later; the remainder is dropped.
+    the targets ``y`` ``horizon`` steps later; the remainder is dropped. With
+    ``exclude_last`` the key's last values (a holdout test target) are left out first,
+    so training and test targets do not overlap.
 
     Sequence b holds x = values at seq bL+1..bL+L and y = values at bL+1+h..bL+L+h.
     Each row is routed to the one sequence it feeds as input and the one it feeds as
     target, so groups hold at most 2L values whatever a key's size.
     """
+    if exclude_last:
+        lengths = series_lengths(series, keys, seq_col)
+        series = series.join(lengths, on=list(keys)).where(F.col(seq_col) <= F.col("n") - F.lit(exclude_last)).drop("n")
     seq = F.col(seq_col)
     x_batch = F.floor((seq - 1) / F.lit(length)).cast("long")
     y_batch = F.floor((seq - 1 - F.lit(horizon)) / F.lit(length)).cast("long")

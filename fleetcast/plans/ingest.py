@@ -15,6 +15,7 @@ from fleetcast.operators.series import sequence_index
 from fleetcast.session import run_dir
 from fleetcast.sources import xml as X
 from fleetcast.sources.tables import HISTORY_SNAPSHOTS, MODEL_CHECKPOINTS, TAG_READINGS, XML_DOCUMENTS, read_table
+from fleetcast.sources.topic import encode_snapshots, publish, read_topic
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
@@ -190,3 +191,62 @@ def history_csv_scan(spark: SparkSession, base: str, target: str | None = None)
 HISTORY_CSV_SCAN_SQL = "SELECT device_id, try_cast(TimeStamp AS TIMESTAMP) AS TimeStamp, " + ", ".join(
     HISTORY_COLUMNS
 ) + " FROM history_snapshots"
+
+
+def xml_readings(docs: DataFrame) -> DataFrame:
+    """Long-form readings of landed XML documents, with the robot taken from the
+    document row (its landing folder)."""
+    records = X.xml_records(docs.select("path", "content"))
+    robots = docs.select(F.col("path").alias("filename"), "device_id")
+    return records.join(robots, on="filename").select(*R.READING_COLUMNS)
+
+
+def ingest_to_topic(spark: SparkSession, base: str, target: str | None = None, fmt: str = "parquet",
+                    options: dict | None = None) -> DataFrame:
+    """Producer side of the topic: landed XML files to published snapshot messages.
+
+    Documents are parsed, malformed ones and files that must be rejected are left out,
+    readings are pivoted to one snapshot per robot, file and timestamp (missing
+    channels 0.0), and each snapshot is published keyed by robot as a flat JSON object
+    of file name, timestamp text and the 28 channels. Returns the published messages."""
+    path = target or run_dir(spark, "topic")
+    snaps = R.build_snapshots(xml_readings(read_table(spark, base, XML_DOCUMENTS)), CHANNELS)
+    # Range partitioning keeps each output file a sorted, contiguous run of one robot's
+    # snapshots without sending a busy robot through a single task.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = snaps.repartitionByRange(n, "device_id", "TimeStamp", "filename").sortWithinPartitions(
+        "device_id", "TimeStamp", "filename"
+    )
+    publish(encode_snapshots(ordered), path, fmt=fmt, options=options)
+    if fmt == "kafka":
+        return read_topic(spark, path, fmt="kafka", options=options).select("key", "value")
+    return spark.read.parquet(path).select("key", "value")
+
+
+def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str, fmt: str = "parquet",
+                 options: dict | None = None, max_files: int | None = None, trigger: dict | None = None):
+    """Ingest XML files as they land: each micro-batch reads whole new files, builds their
+    snapshots and publishes them. A file never spans micro-batches, so the pivot of a
+    batch is complete; the robot is read from a ``device_id=<id>`` folder in the path."""
+    reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", "*.xml")
+    reader = reader.option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    files = reader.text(landing).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+    robot = F.regexp_extract(F.col("path"), r"device_id=([0-9]+)", 1).cast("long")
+    docs = files.withColumn("device_id", robot)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        snaps = R.build_snapshots(xml_readings(batch), CHANNELS)
+        out = encode_snapshots(snaps)
+        if fmt == "kafka":
+            publish(out, target, fmt="kafka", options=options)
+        else:
+            out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    return (
+        docs.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )

@@ -97,12 +97,16 @@ def run_stored_monitor(
     """Run the monitor over the stored topic until caught up; returns (folder, L)."""
     model = load_forecaster(read_table(spark, base, MODEL_CHECKPOINTS), model_id) if model_id is not None else None
     out_dir = out_dir or run_dir(spark, "monitor")
-    q = start_monitor(
-        spark, stored_topic_stream(spark, base), out_dir, model, length, emit_windows=emit_windows, board=board, state=state
-    )
-    q.awaitTermination()
+    queries = [
+        start_monitor(
+            spark, stored_topic_stream(spark, base), out_dir, model, length, emit_windows=emit_windows, board=board,
+            state=state,
+        )
+    ]
     if with_log:
-        start_snapshot_log(spark, stored_topic_stream(spark, base), out_dir).awaitTermination()
+        queries.append(start_snapshot_log(spark, stored_topic_stream(spark, base), out_dir))
+    for q in queries:
+        q.awaitTermination()
     return out_dir, int(model.length if model is not None else length)
 
 

@@ -137,3 +137,28 @@ def message_total(channels) -> Column:
     """Sum of the listed channel columns of a flattened message, missing/null/NaN as 0."""
     return row_total(list(channels))
 
+
+
+def encode_snapshots(snapshots: DataFrame, channels=tuple(CHANNELS), key: str = "device_id") -> DataFrame:
+    """Snapshots (file name, TimeStamp text, one column per channel) as topic messages:
+    the robot id as the message key, so a robot's messages share a partition and keep
+    their order, and a flat JSON object as the value. Missing channels are written as
+    0.0 so that no field is left out."""
+    from fleetcast.functions.columns import quoted, zero_if_missing
+
+    payload = F.struct(
+        F.col("filename").alias("filename"),
+        F.col("TimeStamp").alias("TimeStamp"),
+        *[zero_if_missing(quoted(c)).alias(c) for c in channels],
+    )
+    return snapshots.select(F.col(key).cast("string").alias("key"), F.to_json(payload).alias("value"))
+
+
+def publish(messages: DataFrame, target: str, fmt: str = "kafka", options: dict | None = None) -> None:
+    """Write (key, value) messages to the topic: ``fmt='kafka'`` takes the topic name as
+    ``target`` and bootstrap servers in ``options``; ``fmt='parquet'`` appends message
+    files to the ``target`` folder (the file transport the stream reader consumes)."""
+    if fmt == "kafka":
+        messages.select("key", "value").write.format("kafka").option("topic", target).options(**(options or {})).save()
+        return
+    messages.select("key", "value").write.mode("append").parquet(target)
