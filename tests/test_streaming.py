@@ -87,6 +87,7 @@ def test_board_counts_feed_and_points(spark, data_root):
     for device, g in expected.groupby("device_id"):
         c = counts[device]
         assert (c.n_messages, c.n_scored, c.n_alerts) == (len(g), int((g.seq >= 100).sum()), int(g.alert.sum()))
+        assert c.last_alert_ts == (g[g.alert].ts.max() if g.alert.any() else None)
     feed = stream_jobs.alert_feed(spark, base).collect()
     assert sorted((r.device_id, r.seq) for r in feed) == sorted(
         (e.device_id, e.seq) for e in expected[expected.alert].itertuples(index=False))
@@ -143,5 +144,13 @@ def test_stream_restart_keeps_numbering_and_windows(spark, scratch):
     assert [r.forecast for r in scored] == [None, None, -0.5, pytest.approx(2.0)]
     state = read_latest_version(spark, out + "/state").collect()[0]
     assert state.seq == 4 and list(state.buffer) == [8.0, -4.0, 2.0]
-    alerts = read_appended(spark, out + "/alerts").collect()
-    assert alerts == []
+    assert read_appended(spark, out + "/alerts").count() == 0
+    # Large totals drive the forecast out of the band; a restart with nothing new must
+    # not write those alerts again.
+    _land(spark, landing, "p4", _messages(7, 4, [1000.0, 1000.0]))
+    run()
+    run()
+    alerts = sorted((r.seq, r.forecast) for r in read_appended(spark, out + "/alerts").collect())
+    assert [a[0] for a in alerts] == [5, 6] and all(a[1] > 450 for a in alerts)
+    counts = read_latest_version(spark, out + "/state").collect()[0]
+    assert (counts.seq, counts.n_alerts) == (6, 2)
