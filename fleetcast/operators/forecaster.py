@@ -41,6 +41,24 @@ CHECKPOINT_SCHEMA = T.StructType(
 )
 
 
+# Largest model shipped to executors as a broadcast, in weights (8 bytes each): 32 MB.
+MAX_BROADCAST_WEIGHTS = 4_000_000
+
+
+def check_shippable(model: Forecaster) -> Forecaster:
+    """Fail unless the model is small enough to ship to every executor
+    (:data:`MAX_BROADCAST_WEIGHTS`); a larger network must be sharded, not broadcast."""
+    n = len(model.flat())
+    if n > MAX_BROADCAST_WEIGHTS:
+        raise ValueError(f"model has {n} weights, more than {MAX_BROADCAST_WEIGHTS} may be broadcast")
+    return model
+
+
+def broadcast_model(spark: SparkSession, model: Forecaster):
+    """Broadcast a model's weights after checking their size."""
+    return spark.sparkContext.broadcast(check_shippable(model))
+
+
 def forecaster_from_row(row) -> Forecaster:
     d = row.asDict() if hasattr(row, "asDict") else dict(row)
     return Forecaster(
@@ -121,7 +139,7 @@ def _by_length(arrays: pd.Series):
 def predict_column(spark: SparkSession, model: Forecaster, column):
     """Array column -> array of the outputs after each step (zero start state)."""
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(model)
+    bc = broadcast_model(spark, model)
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def _predict(arrays: pd.Series) -> pd.Series:
@@ -141,7 +159,7 @@ def predict_column(spark: SparkSession, model: Forecaster, column):
 def forecast_column(spark: SparkSession, model: Forecaster, column):
     """Array column -> the output after its last value (zero start state)."""
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(model)
+    bc = broadcast_model(spark, model)
 
     @F.pandas_udf(T.DoubleType())
     def _forecast(arrays: pd.Series) -> pd.Series:
@@ -180,7 +198,7 @@ def score_trailing(
     ship_package(spark)
     length = int(model.length)
     keys = list(keys)
-    bc = spark.sparkContext.broadcast(model)
+    bc = broadcast_model(spark, model)
     base_fields = list(series.schema.fields)
     out_schema = T.StructType(base_fields + [T.StructField("forecast", T.DoubleType())])
     names = [f.name for f in base_fields]
@@ -221,7 +239,7 @@ def gradient_pass(spark: SparkSession, sequences: DataFrame, model: Forecaster,
     the partial vectors are then added per weight position with a map-side-combined
     aggregation, so the driver receives one value per weight."""
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(model)
+    bc = broadcast_model(spark, model)
     size = len(model.flat())
 
     def _partials(batches):

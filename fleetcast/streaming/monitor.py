@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetcast.functions.channels import CHANNELS
 from fleetcast.functions.columns import SAFE_HIGH, SAFE_LOW, active, quoted, row_total
+from fleetcast.operators.forecaster import check_shippable
 from fleetcast.operators.rnn import Forecaster, forecast
 from fleetcast.session import ship_package
 from fleetcast.sources.topic import decode_messages
@@ -184,6 +185,8 @@ def monitor(
     """Apply the per-robot stateful step to a (streaming) frame of totals. Without a
     model the step only numbers messages and keeps windows (forecast stays null)."""
     ship_package(spark)
+    if model is not None:
+        check_shippable(model)
     if length is None:
         if model is None:
             raise ValueError("give a model or a window length")

@@ -102,3 +102,14 @@ def test_first_rows_and_running_max(spark):
     assert [(r.rank, r.total) for r in top] == [(1, 5.0), (2, 3.0)]
     rm = prior_running_max(df, ["device_id"], "seq", "total", "pm", block=2).orderBy("seq").collect()
     assert [r.pm for r in rm] == [None, 5.0, 5.0, 9.0, 9.0, 9.0]
+
+
+def test_numbering_never_partitions_by_robot_alone(spark):
+    df = series(spark, range(10)).drop("seq")
+    plan = sequence_index(df, ["device_id"], "ts", ["total"])._jdf.queryExecution().executedPlan().toString()
+    import re
+
+    big = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    # The row-level exchange carries the time bucket; only the small bucket-count
+    # table is partitioned by robot alone.
+    assert any("device_id" in p and "_bucket" in p for p in big)
