@@ -15,8 +15,8 @@ SAFE_HIGH = 450.0
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# A time zone suffix already present on a timestamp text.
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# A time zone suffix already present on a timestamp text (after the seconds).
+_ZONE_SUFFIX = r":[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def quoted(name: str) -> Column:
@@ -49,8 +49,11 @@ def strict_decimal_value(text: Column) -> Column:
 def utc_time(text: Column) -> Column:
     """Timestamp text read as a UTC time, whatever the session time zone; null when it is
     not a valid date-time. Microseconds are kept."""
-    zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.try_to_timestamp(zoned)
+    # Texts without a zone (the usual case) parse once with "Z" appended; only texts
+    # that fail are checked for a zone of their own, so the pattern runs on few rows.
+    t = F.trim(text)
+    plain = F.try_to_timestamp(F.concat(t, F.lit("Z")))
+    return F.coalesce(plain, F.when(t.rlike(_ZONE_SUFFIX), F.try_to_timestamp(t)))
 
 
 def zero_if_missing(c: Column) -> Column:
