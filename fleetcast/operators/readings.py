@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS
-from fleetcast.functions.columns import decimal_value, is_decimal_text, strict_decimal_value, utc_time, zero_if_missing
+from fleetcast.functions.columns import decimal_value, strict_decimal_value, utc_time, zero_if_missing
 
 READING_COLUMNS = ["filename", "device_id", "TimeStamp", "TagName", "TagValue"]
 
@@ -100,13 +100,21 @@ def _cells(readings: DataFrame) -> DataFrame:
     (null counting as one), missing and unreadable record counts and the cell's value."""
     text = F.trim(F.col("TagValue"))
     missing = F.col("TagValue").isNull() | (text == "")
-    records = by_snapshot(readings).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    records = (
+        by_snapshot(readings)
+        .groupBy(*READING_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("_value", decimal_value(F.col("TagValue")))
+        .withColumn("_missing", missing)
+    )
+    # The text is parsed once per distinct record: unreadable means present but no value.
+    unreadable = ~F.col("_missing") & F.col("_value").isNull()
     return records.groupBy("device_id", "filename", "TimeStamp", "TagName").agg(
         F.sum("n").alias("n"),
         F.count(F.lit(1)).alias("texts"),
-        F.sum(F.when(missing, F.col("n")).otherwise(0)).alias("missing"),
-        F.sum(F.when(~missing & ~is_decimal_text(F.col("TagValue")), F.col("n")).otherwise(0)).alias("unreadable"),
-        F.max(decimal_value(F.col("TagValue"))).alias("value"),
+        F.sum(F.when(F.col("_missing"), F.col("n")).otherwise(0)).alias("missing"),
+        F.sum(F.when(unreadable, F.col("n")).otherwise(0)).alias("unreadable"),
+        F.max("_value").alias("value"),
     )
 
 
