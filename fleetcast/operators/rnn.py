@@ -95,11 +95,30 @@ def forecast(model: Forecaster, x) -> np.ndarray:
         return s @ model.w_out + model.b_out
 
 
-def loss_and_gradient(model: Forecaster, x, y) -> tuple[float, np.ndarray]:
+# Upper bound on the hidden states kept for backpropagation at once (batch x steps x H
+# doubles, twice): 4 M cells is about 64 MB per task.
+MAX_BACKPROP_CELLS = 4_000_000
+
+
+def loss_and_gradient(model: Forecaster, x, y, max_cells: int = MAX_BACKPROP_CELLS) -> tuple[float, np.ndarray]:
     """Summed squared error over all sequences and steps, and its gradient with respect to
     :meth:`Forecaster.flat`, by backpropagation through time. The slope of max(0, z) at
-    z = 0 is taken as 0."""
+    z = 0 is taken as 0. Sequences are processed in chunks so that the stored states
+    stay under ``max_cells`` values whatever the batch size."""
     x, y = _as_matrix(x), _as_matrix(y)
+    batch, steps = x.shape
+    rows = max(1, max_cells // max(1, steps * model.hidden))
+    if batch > rows:
+        loss, grad = 0.0, np.zeros(len(model.flat()))
+        for start in range(0, batch, rows):
+            l, g = _loss_and_gradient(model, x[start : start + rows], y[start : start + rows])
+            loss += l
+            grad += g
+        return loss, grad
+    return _loss_and_gradient(model, x, y)
+
+
+def _loss_and_gradient(model: Forecaster, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     batch, steps = x.shape
     h = model.hidden
     states = np.zeros((steps + 1, batch, h))

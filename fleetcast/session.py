@@ -27,6 +27,25 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+def cluster_settings(total_cores: int, shuffle_bytes_per_task: str = "256m") -> dict[str, str]:
+    """Session settings for large inputs: adaptive execution coalesces small shuffle
+    partitions and splits skewed ones, so the shuffle partition count is set high (a few
+    per core) and the advisory size keeps each task's share of a shuffle spill-free.
+    Joins against small tables are broadcast only under the threshold, measured at run
+    time."""
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffle_bytes_per_task,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": shuffle_bytes_per_task,
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir`` or the
     context's checkpoint directory. On a local master with neither set, a fresh

@@ -161,3 +161,13 @@ def test_per_key_fit_matches_numpy(spark):
         assert got[key].sse_start == pytest.approx(first, rel=1e-9)
         assert list(got[key].theta) == pytest.approx(theta.tolist(), rel=1e-7, abs=1e-12)
         assert got[key].sse_end == pytest.approx(loss_and_gradient(start.with_flat(theta), x, y)[0], rel=1e-9)
+
+
+def test_chunked_gradient_equals_whole_batch():
+    rng = np.random.default_rng(8)
+    m = two_unit()
+    x, y = rng.normal(size=(37, 5)), rng.normal(size=(37, 5))
+    whole = loss_and_gradient(m, x, y)
+    chunked = loss_and_gradient(m, x, y, max_cells=25)
+    assert chunked[0] == pytest.approx(whole[0], rel=1e-12)
+    assert np.allclose(chunked[1], whole[1], rtol=1e-12, atol=1e-12)
