@@ -302,10 +302,17 @@ def weights_frame(spark: SparkSession, model: Forecaster, value_col: str = "valu
     return spark.createDataFrame(rows, f"param string, i int, j int, {value_col} double")
 
 
-def _sum_arrays(column: str, size: int):
-    """Element-wise sum of the collected arrays of a group."""
-    zero = F.array_repeat(F.lit(0.0), size)
-    return F.aggregate(F.collect_list(column), zero, lambda acc, g: F.zip_with(acc, g, lambda a, b: a + b))
+def _sum_by_key(partials: DataFrame, key: str, size: int) -> DataFrame:
+    """Per key, the element-wise sum of its partial gradient arrays and of its losses.
+    Cells are summed per (key, position) with map-side combining, then regrouped into
+    one array per key, whose size is the model's, not the number of partials."""
+    cells = partials.select(
+        key, F.posexplode(F.concat(F.array(F.col("loss")), F.col("grad"))).alias("pos", "v")
+    )
+    summed = cells.groupBy(key, "pos").agg(F.sum("v").alias("v"))
+    grouped = summed.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("_cells"))
+    values = F.transform(F.col("_cells"), lambda c: c["v"])
+    return grouped.select(key, F.element_at(values, 1).alias("loss"), F.slice(values, 2, size).alias("grad"))
 
 
 def fit_per_key(
@@ -325,8 +332,8 @@ def fit_per_key(
 
     Each epoch is one Spark job: sequences join their key's current weights, every
     task sums the gradients of the sequences it holds per key, the partial vectors of
-    a key (at most one per task) are added, and the Adam update runs as array
-    expressions. A key with many sequences is spread over many tasks; only the small
+    a key are added per weight with map-side combining, and the Adam update runs as
+    array expressions. A key with many sequences is spread over many tasks; only the small
     weight table is rewritten (and checkpointed) each epoch. Returns per key: ``theta``
     (flat weights), ``n_sequences``, ``sse_start`` and ``sse_end``.
     """
@@ -371,8 +378,7 @@ def fit_per_key(
 
     def gradients(w: DataFrame) -> DataFrame:
         joined = seqs.join(w.select(key, "theta"), on=key)
-        part = joined.mapInPandas(_partials, part_schema)
-        return part.groupBy(key).agg(F.sum("loss").alias("loss"), _sum_arrays("grad", size).alias("grad"))
+        return _sum_by_key(joined.mapInPandas(_partials, part_schema), key, size)
 
     for epoch in range(1, epochs + 1):
         g = gradients(weights)

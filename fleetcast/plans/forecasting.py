@@ -318,12 +318,15 @@ GROUP BY device_id, grp"""
 _MODEL_SERIES_SQL = _series_sql(_TRAINING, _ACTIVE)
 
 TRAINING_SEQUENCES_SQL = f"""
-WITH s AS ({_MODEL_SERIES_SQL}), n AS (SELECT device_id, max(seq) AS n FROM s GROUP BY device_id)
+WITH s AS ({_MODEL_SERIES_SQL}), n AS (SELECT device_id, max(seq) AS n FROM s GROUP BY device_id),
+r AS (SELECT device_id, (seq - 1) // 100 AS batch_id, 'x' AS role, seq, total FROM s
+      UNION ALL
+      SELECT device_id, (seq - 2) // 100 AS batch_id, 'y' AS role, seq, total FROM s WHERE seq >= 2)
 SELECT device_id, batch_id,
-       list(total ORDER BY seq) FILTER (WHERE seq BETWEEN batch_id * 100 + 1 AND batch_id * 100 + 100) AS x,
-       list(total ORDER BY seq) FILTER (WHERE seq BETWEEN batch_id * 100 + 2 AND batch_id * 100 + 101) AS y
-FROM s JOIN n USING (device_id), range(0, 1000) r(batch_id)
-WHERE batch_id < floor((n - 1) / 100) AND seq BETWEEN batch_id * 100 + 1 AND batch_id * 100 + 101
+       list(total ORDER BY seq) FILTER (WHERE role = 'x') AS x,
+       list(total ORDER BY seq) FILTER (WHERE role = 'y') AS y
+FROM r JOIN n USING (device_id)
+WHERE batch_id < (n - 1) // 100
 GROUP BY device_id, batch_id"""
 
 HOLDOUT_SEQUENCE_SQL = f"""
