@@ -250,3 +250,26 @@ def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
+
+
+def build_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Readings pivoted to one row per robot, file and timestamp with the 28 channels in
+    channel order (missing cells 0.0), files with an unreadable value or a two-text cell
+    left out."""
+    return R.build_snapshots(readings(spark, base), CHANNELS)
+
+
+_DECIMAL_SQL = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+BUILD_SNAPSHOTS_SQL = (
+    f"""
+WITH d AS (SELECT DISTINCT filename, device_id, TimeStamp, TagName, TagValue FROM tag_readings
+           WHERE TimeStamp IS NOT NULL AND TagName IS NOT NULL),
+bad AS (SELECT filename FROM d WHERE TagValue IS NOT NULL AND trim(TagValue) <> ''
+          AND NOT regexp_full_match(trim(TagValue), {_DECIMAL_SQL})
+        UNION SELECT filename FROM d GROUP BY filename, TimeStamp, TagName HAVING count(*) > 1),
+v AS (SELECT *, CASE WHEN regexp_full_match(trim(TagValue), {_DECIMAL_SQL}) THEN CAST(trim(TagValue) AS DOUBLE) END AS value
+      FROM d WHERE filename NOT IN (SELECT filename FROM bad))
+SELECT device_id, filename, TimeStamp, """
+    + ", ".join(f"coalesce(max(value) FILTER (WHERE TagName = '{c}'), 0.0) AS \"{c}\"" for c in CHANNELS)
+    + " FROM v GROUP BY device_id, filename, TimeStamp"
+)
