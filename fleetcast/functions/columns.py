@@ -24,11 +24,6 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def is_decimal_text(text: Column) -> Column:
-    """True when the trimmed text is a plain decimal number."""
-    return F.trim(text).rlike(DECIMAL_PATTERN)
-
-
 def decimal_value(text: Column) -> Column:
     """Trimmed text read as a double; null when null, empty or not a decimal number.
     ``NaN``, ``Infinity`` and type suffixes such as ``1d`` are not decimal numbers."""

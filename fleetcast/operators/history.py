@@ -38,11 +38,6 @@ def drop_channels(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     return history.drop(*[history_column(c) for c in columns])
 
 
-def training_view(history: DataFrame) -> DataFrame:
-    """Keys, time text and the 19 training channels, in channel order."""
-    return history.select("device_id", "TimeStamp", *TRAINING_COLUMNS)
-
-
 def filter_active(history: DataFrame, gate: str = SPEED_COLUMN) -> DataFrame:
     """Rows whose gate channel is not exactly 0; null and NaN stay."""
     return history.where(active(quoted(history_column(gate))))

@@ -7,12 +7,12 @@ anything else is quarantined with the first reason that applies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcast.functions.channels import CHANNELS
-from fleetcast.functions.columns import row_total, utc_time
+from fleetcast.functions.columns import utc_time
 
 TOPIC = "sensor_record"
 TOPIC_SCHEMA = T.StructType(
@@ -133,12 +133,6 @@ def stream_topic(
     return reader.parquet(source)
 
 
-def message_total(channels) -> Column:
-    """Sum of the listed channel columns of a flattened message, missing/null/NaN as 0."""
-    return row_total(list(channels))
-
-
-
 def encode_snapshots(snapshots: DataFrame, channels=tuple(CHANNELS), key: str = "device_id") -> DataFrame:
     """Snapshots (file name, TimeStamp text, one column per channel) as topic messages:
     the robot id as the message key, so a robot's messages share a partition and keep

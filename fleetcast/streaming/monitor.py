@@ -199,7 +199,6 @@ def monitor(
 
 MESSAGE_COLUMNS = ["device_id", "partition", "offset", "ts", "seq", "total", "warming_up", "forecast", "alert",
                    "prior_max_ts", "window", "n_alerts"]
-STATE_COLUMNS = ["device_id", "seq", "offset", "buffer", "n_alerts", "last_alert_ts"]
 
 
 def message_rows(out: DataFrame) -> DataFrame:

@@ -134,3 +134,16 @@ def test_idle_gate_and_totals(spark):
     assert df.where(active(F.col("speed"))).count() == 4
     t = spark.createDataFrame([(1.5, None, float("nan"), 2.0)], "a double, b double, c double, d double")
     assert t.select(row_total(["a", "b", "c", "d"]).alias("t")).first().t == 3.5
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_rejected_files_agree_with_the_report(spark, data_root, tables):
+    base = f"{data_root}/{tables}"
+    raw = ingest.readings(spark, base)
+    report = {r.filename: r for r in R.quality_report(raw).collect()}
+    rejected = {r.filename: r.reason for r in R.rejected_files(raw).collect()}
+    assert set(rejected) == {f for f, r in report.items() if r.rejected}
+    for f, reason in rejected.items():
+        assert reason == ("unreadable" if report[f].n_unreadable > 0 else "conflict")
+    flagged = R.build_snapshots(raw, with_rejected=True).where("reason IS NOT NULL").select("filename", "reason").distinct()
+    assert {(r.filename, r.reason) for r in flagged.collect()} == set(rejected.items())

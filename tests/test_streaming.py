@@ -11,7 +11,6 @@ import pandas as pd
 import pytest
 
 from fleetcast.functions.channels import CHANNELS
-from fleetcast.operators.forecaster import forecaster_from_row
 from fleetcast.plans import stream_jobs
 from fleetcast.sources.topic import TOPIC_SCHEMA, stream_topic
 from fleetcast.streaming.sinks import read_appended, read_latest_version
