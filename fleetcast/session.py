@@ -9,11 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "fleetcast") -> SparkSession:
-    """A local session for tests and single-machine runs: UTC, AQE on, no web UI."""
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "fleetcast", memory: str = "12g"
+) -> SparkSession:
+    """A local session for tests and single-machine runs: UTC, AQE on, no web UI. In local
+    mode every task runs in the driver JVM, so ``memory`` sizes the heap they share."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
