@@ -29,6 +29,7 @@ def sequence_index(
     ties: Sequence[str] = (),
     seq_col: str = "seq",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Number each key's rows 1, 2, ... in (time, ties) order as ``seq``.
 
@@ -37,9 +38,13 @@ def sequence_index(
     counts, gives each bucket's starting offset. Rows equal in time and every tie column
     may take either position. The input is read twice (ranks and counts); materialize
     it first when it is expensive to compute.
+
+    ``time_col`` may be any orderable column; ``bucket`` then gives the grouping of it
+    (a long that never decreases along the order, such as ``offset // 100000``).
     """
     keys = list(keys)
-    bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    if bucket is None:
+        bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
     bucketed = df.withColumn("_bucket", bucket)
     local = Window.partitionBy(*keys, "_bucket").orderBy(F.col(time_col), *_cols(ties))
     ranked = bucketed.withColumn("_rank", F.row_number().over(local))

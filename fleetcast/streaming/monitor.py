@@ -69,7 +69,9 @@ def totals_stream(
     messages: DataFrame, channels: Sequence[str] = tuple(CHANNELS), gate: str | None = None
 ) -> DataFrame:
     """Usable messages as (device_id, partition, offset, ts, total); with a gate, messages
-    whose gate value is exactly 0 are dropped. Works on batch and streaming frames."""
+    whose gate value is exactly 0 are dropped. Works on batch and streaming frames. The
+    payload's channel columns are dropped here, before any Python step, because their
+    names hold dots."""
     d = decode_messages(messages).where(F.col("reason").isNull())
     msg = d.select("device_id", "partition", "offset", "ts", "msg.*")
     if gate:

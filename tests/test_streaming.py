@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from fleetcast.functions.channels import CHANNELS
-from fleetcast.plans import stream_jobs
+from fleetcast.plans import stream_jobs, topic_reports
 from fleetcast.sources.topic import TOPIC_SCHEMA, stream_topic
 from fleetcast.streaming.sinks import read_appended, read_latest_version
 from tests import reference as ref
@@ -153,3 +153,15 @@ def test_stream_restart_keeps_numbering_and_windows(spark, scratch):
     assert [a[0] for a in alerts] == [5, 6] and all(a[1] > 450 for a in alerts)
     counts = read_latest_version(spark, out + "/state").collect()[0]
     assert (counts.seq, counts.n_alerts) == (6, 2)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_stream_equals_batch_backfill(spark, data_root, tables):
+    base = f"{data_root}/{tables}"
+    stream = {(r.device_id, r.seq): r for r in stream_jobs.monitor_topic(spark, base).collect()}
+    batch = {(r.device_id, r.seq): r for r in topic_reports.monitor_topic_batch(spark, base, offset_range=500).collect()}
+    assert set(stream) == set(batch)
+    for k, s in stream.items():
+        b = batch[k]
+        assert (s.offset, s.ts, s.total, s.warming_up, s.alert) == (b.offset, b.ts, b.total, b.warming_up, b.alert)
+        assert _close(s.forecast, b.forecast)
