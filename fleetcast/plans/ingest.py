@@ -205,19 +205,15 @@ def ingest_to_topic(spark: SparkSession, base: str, target: str | None = None, f
                     options: dict | None = None) -> DataFrame:
     """Producer side of the topic: landed XML files to published snapshot messages.
 
-    Documents are parsed, malformed ones and files that must be rejected are left out,
-    readings are pivoted to one snapshot per robot, file and timestamp (missing
-    channels 0.0), and each snapshot is published keyed by robot as a flat JSON object
-    of file name, timestamp text and the 28 channels. Returns the published messages."""
+    Each document is parsed and turned into its snapshots inside its own row (a
+    document is one file, so the pivot needs no shuffle and the whole job is map-only);
+    malformed documents and files that must be rejected are left out, missing channels
+    are 0.0, and each snapshot is published keyed by robot as a flat JSON object of file
+    name, timestamp text and the 28 channels, in time order within its file. Returns the
+    published messages."""
     path = target or run_dir(spark, "topic")
-    snaps = R.build_snapshots(xml_readings(read_table(spark, base, XML_DOCUMENTS)), CHANNELS)
-    # Range partitioning keeps each output file a sorted, contiguous run of one robot's
-    # snapshots without sending a busy robot through a single task.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = snaps.repartitionByRange(n, "device_id", "TimeStamp", "filename").sortWithinPartitions(
-        "device_id", "TimeStamp", "filename"
-    )
-    publish(encode_snapshots(ordered), path, fmt=fmt, options=options)
+    snaps = X.document_snapshots(read_table(spark, base, XML_DOCUMENTS), CHANNELS)
+    publish(encode_snapshots(snaps), path, fmt=fmt, options=options)
     if fmt == "kafka":
         return read_topic(spark, path, fmt="kafka", options=options).select("key", "value")
     return spark.read.parquet(path).select("key", "value")
@@ -225,9 +221,9 @@ def ingest_to_topic(spark: SparkSession, base: str, target: str | None = None, f
 
 def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str, fmt: str = "parquet",
                  options: dict | None = None, max_files: int | None = None, trigger: dict | None = None):
-    """Ingest XML files as they land: each micro-batch reads whole new files, builds their
-    snapshots and publishes them. A file never spans micro-batches, so the pivot of a
-    batch is complete; the robot is read from a ``device_id=<id>`` folder in the path."""
+    """Ingest XML files as they land: each micro-batch reads whole new files, builds each
+    file's snapshots inside its row and publishes them; the robot is read from a
+    ``device_id=<id>`` folder in the path."""
     reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", "*.xml")
     reader = reader.option("recursiveFileLookup", "true")
     if max_files:
@@ -237,8 +233,7 @@ def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str
     docs = files.withColumn("device_id", robot)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        snaps = R.build_snapshots(xml_readings(batch), CHANNELS)
-        out = encode_snapshots(snaps)
+        out = encode_snapshots(X.document_snapshots(batch, CHANNELS))
         if fmt == "kafka":
             publish(out, target, fmt="kafka", options=options)
         else:

@@ -95,12 +95,14 @@ def quarantine_report(docs: DataFrame, path: str = "path", row_tag: str = "Readi
     keyed = F.array_sort(_keyed_records(F.col("records")))
     unreadable = F.exists(
         keyed,
-        lambda r: (F.trim(r["TagValue"]) != F.lit("")) & ~F.trim(r["TagValue"]).rlike(DECIMAL_PATTERN),
+        lambda r: F.coalesce(
+            (F.trim(r["TagValue"]) != F.lit("")) & ~F.trim(r["TagValue"]).rlike(DECIMAL_PATTERN), F.lit(False)
+        ),
     )
     k = F.col("_keyed")
 
     def clash(i):
-        a, b = F.element_at(k, i), F.element_at(k, i + 1)
+        a, b = F.try_element_at(k, i), F.try_element_at(k, i + 1)
         return (a["TimeStamp"] == b["TimeStamp"]) & (a["TagName"] == b["TagName"]) & ~a["TagValue"].eqNullSafe(
             b["TagValue"]
         )
@@ -123,3 +125,77 @@ def quarantine_report(docs: DataFrame, path: str = "path", row_tag: str = "Readi
         .select("path", "device_id", "n_records", reason.alias("reason"))
         .select("path", "device_id", "n_records", F.col("reason").isNotNull().alias("rejected"), "reason")
     )
+
+
+def _evaluate_once(df: DataFrame) -> DataFrame:
+    """Pass each row through a one-element explode. Array functions below index the
+    arrays computed here many times per row; the generator keeps the optimiser from
+    copying the expressions that compute them into those lambdas."""
+    cols = df.columns
+    return df.select(F.explode(F.array(F.struct(*cols))).alias("_row")).select("_row.*")
+
+
+def document_snapshots(docs: DataFrame, channels, path: str = "path", row_tag: str = "Reading") -> DataFrame:
+    """Snapshots of each well-formed, accepted document, built inside the document's own
+    row: one row per timestamp with one double column per channel (missing 0.0).
+
+    A document is one file, so its records never need a shuffle: the keyed records are
+    sorted, repeats dropped, the file rejected when a value is unreadable or a
+    timestamp and tag carry two texts, and the sorted records split at each new
+    timestamp into snapshots. Columns: device_id, filename, TimeStamp, channels."""
+    from fleetcast.functions.columns import decimal_value
+
+    parsed = _evaluate_once(parse_documents(spread(docs).select(path, "device_id", "content"), "content", row_tag))
+    parsed = parsed.where(~F.col("malformed"))
+    keyed = F.array_sort(_keyed_records(F.col("records")))
+    step1 = _evaluate_once(parsed.select(F.col(path).alias("filename"), "device_id", keyed.alias("_sorted")))
+    s = F.col("_sorted")
+    def repeats(r, prev):
+        return (
+            r["TimeStamp"].eqNullSafe(prev["TimeStamp"])
+            & r["TagName"].eqNullSafe(prev["TagName"])
+            & r["TagValue"].eqNullSafe(prev["TagValue"])
+        )
+
+    distinct = F.filter(s, lambda r, i: (i == 0) | ~repeats(r, F.try_element_at(s, i)))
+    step2 = _evaluate_once(step1.select("filename", "device_id", distinct.alias("_recs")))
+    d = F.col("_recs")
+    n = F.size(d)
+    unreadable = F.exists(
+        d,
+        lambda r: F.coalesce(
+            (F.trim(r["TagValue"]) != F.lit("")) & ~F.trim(r["TagValue"]).rlike(DECIMAL_PATTERN), F.lit(False)
+        ),
+    )
+    same_cell = F.exists(
+        F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
+        lambda i: F.coalesce(
+            (F.try_element_at(d, i)["TimeStamp"] == F.try_element_at(d, i - 1)["TimeStamp"])
+            & (F.try_element_at(d, i)["TagName"] == F.try_element_at(d, i - 1)["TagName"]),
+            F.lit(False),
+        ),
+    )
+    starts = F.filter(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        lambda i: (i == 1) | (F.try_element_at(d, i)["TimeStamp"] != F.try_element_at(d, i - 1)["TimeStamp"]),
+    )
+    accepted = _evaluate_once(
+        step2.where((n > 0) & ~unreadable & ~same_cell).select("filename", "device_id", "_recs", starts.alias("_starts"))
+    )
+    st = F.col("_starts")
+
+    def snapshot(start, j):
+        end = F.coalesce(F.try_element_at(st, j + 2), F.size(F.col("_recs")) + 1)
+        cells = F.slice(F.col("_recs"), start, end - start)
+        values = F.map_from_entries(
+            F.transform(cells, lambda r: F.struct(r["TagName"], decimal_value(r["TagValue"])))
+        )
+        return F.struct(F.try_element_at(F.col("_recs"), start)["TimeStamp"].alias("TimeStamp"), values.alias("v"))
+
+    snaps = accepted.select("filename", "device_id", F.explode(F.transform(st, snapshot)).alias("s"))
+    return snaps.select(
+        "device_id",
+        "filename",
+        F.col("s.TimeStamp").alias("TimeStamp"),
+        *[F.coalesce(F.try_element_at(F.col("s.v"), F.lit(c)), F.lit(0.0)).alias(c) for c in channels],
+    )

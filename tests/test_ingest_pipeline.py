@@ -104,3 +104,30 @@ def test_exclusive_holdout_and_float_columns(spark):
     got = sequence_batches(s, ["device_id"], 3, exclude_last=3).collect()
     assert [(r.x, r.y) for r in got] == [([1.0, 2.0, 3.0], [2.0, 3.0, 4.0])]
     assert float_columns(s.schema) == ["total"]
+
+
+def test_document_snapshots_small_cases(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up documents for the test: repeats, an absent and an empty value, a tag
+    # outside the channel list, a two-text cell, an unreadable value, a cut-off file.
+    rec = "<Reading><TimeStamp>{}</TimeStamp><TagName>{}</TagName>{}</Reading>"
+    good = "<Readings>" + "".join([
+        rec.format("t1", "a", "<TagValue>1.5</TagValue>"), rec.format("t1", "a", "<TagValue>1.5</TagValue>"),
+        rec.format("t1", "b", ""), rec.format("t2", "b", "<TagValue/>"), rec.format("t2", "z", "<TagValue>9</TagValue>"),
+        rec.format("t2", "b", "<TagValue/>"), "<Heartbeat/>"]) + "</Readings>"
+    clash = "<Readings>" + rec.format("t1", "z", "<TagValue>1.0</TagValue>") + rec.format("t1", "z", "<TagValue>1.00</TagValue>") + "</Readings>"
+    bad = "<Readings>" + rec.format("t1", "a", "<TagValue>#ERR</TagValue>") + "</Readings>"
+    docs = spark.createDataFrame(
+        [("g", 1, good), ("c", 1, clash), ("u", 1, bad), ("m", 1, "<Readings><Reading>")],
+        "path string, device_id long, content string",
+    )
+    got = X.document_snapshots(docs, ["a", "b"]).orderBy("TimeStamp").collect()
+    assert [(r.filename, r.TimeStamp, r.a, r.b) for r in got] == [("g", "t1", 1.5, 0.0), ("g", "t2", 0.0, 0.0)]
+    same = R.build_snapshots(ingest.xml_readings(docs), ["a", "b"]).orderBy("TimeStamp").collect()
+    assert [tuple(r) for r in same] == [tuple(r) for r in got]
+    # A cell holding an empty and an absent value has two texts: the file is rejected.
+    mixed = "<Readings>" + rec.format("t1", "b", "") + rec.format("t1", "b", "<TagValue/>") + "</Readings>"
+    other = spark.createDataFrame([("x", 1, mixed)], "path string, device_id long, content string")
+    assert X.document_snapshots(other, ["a", "b"]).count() == 0
+    assert other.select(F.lit(1)).count() == 1
