@@ -49,6 +49,12 @@ def start_monitor(
     if model is not None:
         channels, gate = model.channels, model.gate
     out = monitor(spark, totals_stream(source, channels, gate), model, length, emit_windows=emit_windows)
+    # Per micro-batch counts, reported in the query progress (observedMetrics).
+    out = out.observe(
+        "monitor_counts",
+        F.count(F.when(F.col("kind") == "message", 1)).alias("messages"),
+        F.count(F.when(F.col("alert"), 1)).alias("alerts"),
+    )
     return (
         out.writeStream.foreachBatch(monitor_sink(spark, out_dir, board=board, state=state, windows=emit_windows))
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -63,17 +69,26 @@ def start_snapshot_log(
     """Start the decode query: each usable message with its total appended to a CSV log
     (header, channel columns under their full names), unusable ones to a quarantine
     table with partition, offset and reason."""
-    decoded = decode_messages(source)
+    decoded = decode_messages(source).observe(
+        "decode_counts",
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("usable"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        good = batch.where(F.col("reason").isNull()).select(
-            "device_id", "partition", "offset", "ts", F.col("msg.filename").alias("filename"),
-            F.col("msg.TimeStamp").alias("TimeStamp"), *[F.col("msg")[c].alias(c) for c in channels]
-        )
-        good = good.withColumn("Total", row_total(channels))
-        write_batch(good, f"{out_dir}/log", batch_id, fmt="csv", options={"header": "true"})
-        bad = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "arrival_ts", "reason")
-        write_batch(bad, f"{out_dir}/quarantine", batch_id)
+        # Two tables come from one decoded batch: keep it for the second write.
+        batch = batch.persist()
+        try:
+            good = batch.where(F.col("reason").isNull()).select(
+                "device_id", "partition", "offset", "ts", F.col("msg.filename").alias("filename"),
+                F.col("msg.TimeStamp").alias("TimeStamp"), *[F.col("msg")[c].alias(c) for c in channels]
+            )
+            good = good.withColumn("Total", row_total(channels))
+            write_batch(good, f"{out_dir}/log", batch_id, fmt="csv", options={"header": "true"})
+            bad = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "arrival_ts", "reason")
+            write_batch(bad, f"{out_dir}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
     return (
         decoded.writeStream.foreachBatch(sink)

@@ -165,3 +165,16 @@ def test_stream_equals_batch_backfill(spark, data_root, tables):
         b = batch[k]
         assert (s.offset, s.ts, s.total, s.warming_up, s.alert) == (b.offset, b.ts, b.total, b.warming_up, b.alert)
         assert _close(s.forecast, b.forecast)
+
+
+def test_progress_reports_message_counts(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    table = pd.read_parquet(f"{base}/sensor_messages.parquet")
+    usable = sum(ref.message(k, v)[3] is None for k, v in zip(table.key, table.value))
+    src = stream_jobs.stored_topic_stream(spark, base)
+    q = stream_jobs.start_snapshot_log(spark, src, scratch + "/log")
+    q.awaitTermination()
+    by_batch = {p["batchId"]: p["observedMetrics"]["decode_counts"] for p in q.recentProgress if p.get("observedMetrics")}
+    metrics = list(by_batch.values())
+    assert sum(m["usable"] for m in metrics) == usable
+    assert sum(m["quarantined"] for m in metrics) == len(table) - usable
