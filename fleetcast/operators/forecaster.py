@@ -394,4 +394,6 @@ def fit_per_key(
         w = w.withColumn("sse_start", F.coalesce(F.col("sse_start"), F.col("loss")))
         weights = w.select(key, "n_sequences", "theta", "m", "v", "sse_start").checkpoint(eager=True)
     final = gradients(weights).select(key, F.col("loss").alias("sse_end"))
-    return weights.join(final, on=key).select(key, "n_sequences", "theta", "sse_start", "sse_end")
+    result = weights.join(final, on=key).select(key, "n_sequences", "theta", "sse_start", "sse_end")
+    # Written once, so callers that save and report it do not repeat the last pass.
+    return result.checkpoint(eager=True)
