@@ -3,6 +3,7 @@ scoring with saved forecasters and continued training."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,10 +174,11 @@ def fit_from_checkpoint(
     spark: SparkSession, base: str, model_id: int = TRAINING_MODEL, epochs: int = 100, target: str | None = None
 ) -> DataFrame:
     """Continue training a saved forecaster with full-batch Adam and save the result as a
-    new checkpoint at step + epochs; returns the fitted weights."""
+    new checkpoint (same name, a new id, step + epochs); returns the fitted weights."""
     model = _model(spark, base, model_id)
     fitted, _ = M.fit(spark, _cached_sequences(spark, base, model), model, epochs)
-    _save(spark, fitted, target or run_dir(spark, "checkpoints"))
+    top = read_table(spark, base, MODEL_CHECKPOINTS).agg(F.max("model_id")).first()[0]
+    _save(spark, replace(fitted, model_id=int(top) + 1), target or run_dir(spark, "checkpoints"))
     return M.weights_frame(spark, fitted)
 
 

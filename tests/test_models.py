@@ -171,3 +171,10 @@ def test_chunked_gradient_equals_whole_batch():
     chunked = loss_and_gradient(m, x, y, max_cells=25)
     assert chunked[0] == pytest.approx(whole[0], rel=1e-12)
     assert np.allclose(chunked[1], whole[1], rtol=1e-12, atol=1e-12)
+
+
+def test_continued_fit_is_saved_as_a_new_checkpoint(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    forecasting.fit_from_checkpoint(spark, base, epochs=2, target=scratch + "/ck")
+    saved = M.load_checkpoints(spark, scratch + "/ck", model_name="active-19").collect()
+    assert [(r.model_id, r.step) for r in saved] == [(106, 102)]
