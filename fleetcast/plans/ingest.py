@@ -181,18 +181,6 @@ def read_history_csv(spark: SparkSession, path: str, schema: T.StructType = HIST
     return spark.read.options(**CSV_OPTIONS).option("timeZone", "UTC").option("mode", "FAILFAST").schema(schema).csv(path)
 
 
-def history_csv_scan(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Write the history as CSV with a header, then load it back with the declared schema."""
-    path = target or run_dir(spark, "history_csv")
-    write_history_csv(read_table(spark, base, HISTORY_SNAPSHOTS), path)
-    return read_history_csv(spark, path)
-
-
-HISTORY_CSV_SCAN_SQL = "SELECT device_id, try_cast(TimeStamp AS TIMESTAMP) AS TimeStamp, " + ", ".join(
-    HISTORY_COLUMNS
-) + " FROM history_snapshots"
-
-
 def xml_readings(docs: DataFrame) -> DataFrame:
     """Long-form readings of landed XML documents, with the robot taken from the
     document row (its landing folder)."""

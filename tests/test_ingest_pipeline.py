@@ -131,3 +131,22 @@ def test_document_snapshots_small_cases(spark):
     other = spark.createDataFrame([("x", 1, mixed)], "path string, device_id long, content string")
     assert X.document_snapshots(other, ["a", "b"]).count() == 0
     assert other.select(F.lit(1)).count() == 1
+
+
+def test_history_csv_round_trip(spark, scratch):
+    from datetime import datetime
+
+    from fleetcast.functions.channels import HISTORY_COLUMNS
+    from fleetcast.plans.ingest import HISTORY_CSV_SCHEMA, read_history_csv, write_history_csv
+
+    # Made-up history rows for the test: a null and a NaN cell, microseconds, a repeat.
+    values = [float(i) / 7 for i in range(len(HISTORY_COLUMNS))]
+    odd = list(values)
+    odd[0], odd[-1] = None, float("nan")
+    t = datetime(2025, 3, 3, 6, 0, 0, 123456)
+    rows = [(1, t, *values), (1, t, *values), (2, t, *odd)]
+    df = spark.createDataFrame(rows, HISTORY_CSV_SCHEMA)
+    write_history_csv(df, scratch + "/csv")
+    back = read_history_csv(spark, scratch + "/csv").collect()
+    key = lambda r: (r.device_id, str(r.TimeStamp), tuple("nan" if v != v else v for v in r[2:]))
+    assert sorted(map(key, back)) == sorted(map(key, df.collect()))

@@ -36,7 +36,6 @@ CASES = [
     (ingest.file_summary, ingest.FILE_SUMMARY_SQL),
     (ingest.parse_timestamps, ingest.PARSE_TIMESTAMPS_SQL),
     (ingest.reading_quality_report, ingest.READING_QUALITY_REPORT_SQL),
-    (ingest.history_csv_scan, ingest.HISTORY_CSV_SCAN_SQL),
     (ingest.build_snapshots, ingest.BUILD_SNAPSHOTS_SQL),
     (topic_reports.duplicate_messages, topic_reports.DUPLICATE_MESSAGES_SQL),
 ]
