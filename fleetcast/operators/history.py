@@ -72,7 +72,9 @@ def parsed(history: DataFrame) -> DataFrame:
     return history.withColumn("ts", utc_time(F.col("TimeStamp"))).where(F.col("ts").isNotNull())
 
 
-def model_series(history: DataFrame, channels: Sequence[str], gate: str | None, bucket_seconds: int = 3600) -> DataFrame:
+def model_series(
+    history: DataFrame, channels: Sequence[str], gate: str | None, bucket_seconds: int = 3600
+) -> DataFrame:
     """The scalar series a forecaster reads: parseable rows, minus gated idle rows, the
     listed channels summed (null and NaN as 0), numbered per robot by time then total.
     Columns: device_id, ts, total, seq."""

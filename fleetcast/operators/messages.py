@@ -19,7 +19,10 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_copies"), F.min(F.struct("partition", "offset")).alias("_first")
     )
     return groups.where(F.col("n_copies") > 1).select(
-        "key", "n_copies", F.col("_first.partition").alias("first_partition"), F.col("_first.offset").alias("first_offset")
+        "key",
+        "n_copies",
+        F.col("_first.partition").alias("first_partition"),
+        F.col("_first.offset").alias("first_offset"),
     )
 
 

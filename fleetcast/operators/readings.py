@@ -162,9 +162,9 @@ def build_snapshots(
     that is not a number, or a cell with two different texts, extra tags included).
 
     Records, cells and snapshots are aggregated within one (filename, TimeStamp)
-    partitioning; each file's snapshots then get the file's verdict from a per-file aggregate joined back (a small
-    table, broadcast when it fits). Records with a null TimeStamp or TagName
-    are ignored. ``with_rejected`` keeps rejected files' snapshots with a ``reason``.
+    partitioning; each file's snapshots then get the file's verdict from a per-file
+    aggregate joined back (a small table, broadcast when it fits). Records with a null
+    TimeStamp or TagName are ignored. ``with_rejected`` keeps rejected files' snapshots with a ``reason``.
 
     ``on_conflict`` chooses what a cell with two texts does: ``"reject"`` the file (the
     default), ``"error"`` fail the job, or ``"max"`` keep the largest value (an

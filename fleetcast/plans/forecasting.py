@@ -141,7 +141,10 @@ def forecast_vs_actual(spark: SparkSession, base: str, model_id: int = TRAINING_
     test = holdout(_series(spark, base, model), ["device_id"], model.length, model.horizon)
     pred = test.select("device_id", "y", M.predict_column(spark, model, F.col("x")).alias("p"))
     return pred.select("device_id", F.posexplode(F.arrays_zip("y", "p")).alias("k", "z")).select(
-        "device_id", (F.col("k") + 1).cast("int").alias("step"), F.col("z.y").alias("actual"), F.col("z.p").alias("forecast")
+        "device_id",
+        (F.col("k") + 1).cast("int").alias("step"),
+        F.col("z.y").alias("actual"),
+        F.col("z.p").alias("forecast"),
     )
 
 
@@ -245,7 +248,7 @@ def train_forecaster(
 
 
 
-# Reference SQL for DuckDB. The series SQL numbers each robot's kept rows by time then
+# SQL for DuckDB stating the same results. The series SQL numbers each robot's kept rows by time then
 # total; the scoring SQL folds a two-unit network over each 100-value window with a
 # recursive query (it states the result for the default two-unit monitor model).
 def _series_sql(total_sql: str, gate_sql: str | None) -> str:

@@ -11,7 +11,7 @@ from fleetcast.operators.series import first_rows, sequence_index, shift_target
 from fleetcast.session import run_dir
 from fleetcast.sources.tables import HISTORY_SNAPSHOTS, read_table
 
-# DuckDB expressions shared by the reference SQL below.
+# DuckDB expressions shared by the SQL statements below.
 _Z = "coalesce(CASE WHEN isnan({c}) THEN 0 ELSE {c} END, 0)"
 SQL_TOTAL_ALL = " + ".join(_Z.format(c=c) for c in HISTORY_COLUMNS)
 SQL_TOTAL_TRAINING = " + ".join(

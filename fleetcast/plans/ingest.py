@@ -27,9 +27,8 @@ def xml_scan(spark: SparkSession, base: str, target: str | None = None) -> DataF
     well-formed are written to a quarantine list with their path."""
     docs = read_table(spark, base, XML_DOCUMENTS)
     path = target or run_dir(spark, "xml_quarantine")
-    X.parse_documents(docs).where("malformed").select("path", "device_id", F.lit("malformed").alias("reason")).write.parquet(
-        path
-    )
+    malformed = X.parse_documents(docs).where("malformed")
+    malformed.select("path", "device_id", F.lit("malformed").alias("reason")).write.parquet(path)
     return X.xml_records(docs)
 
 
@@ -147,9 +146,8 @@ def score_readings_batch(spark: SparkSession, base: str, model_id: int = 102, ta
     built = R.build_snapshots(readings(spark, base), CHANNELS, with_rejected=True).persist()
     try:
         rejected = built.where(F.col("reason").isNotNull())
-        rejected.groupBy("filename").agg(F.max("device_id").alias("device_id"), F.max("reason").alias("reason")).write.parquet(
-            path + "/quarantine"
-        )
+        per_file = rejected.groupBy("filename").agg(F.max("device_id").alias("device_id"), F.max("reason").alias("reason"))
+        per_file.write.parquet(path + "/quarantine")
         snaps = built.where(F.col("reason").isNull())
         rows = snaps.withColumn("ts", utc_time(F.col("TimeStamp"))).where(F.col("ts").isNotNull())
         if model.gate:

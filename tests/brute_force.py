@@ -1,4 +1,4 @@
-"""Plain-Python reference computations for results SQL cannot state: XML parsing,
+"""Plain-Python versions of work SQL cannot state: XML parsing,
 JSON decoding and the forecaster's arithmetic, one item at a time."""
 
 from __future__ import annotations

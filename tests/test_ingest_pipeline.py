@@ -13,7 +13,7 @@ from fleetcast.operators import readings as R
 from fleetcast.operators.series import sequence_batches
 from fleetcast.plans import ingest
 from fleetcast.sources import xml as X
-from tests import reference as ref
+from tests import brute_force as ref
 
 
 def _expected_messages(docs: pd.DataFrame):

@@ -1,4 +1,4 @@
-"""Forecaster arithmetic and the Spark model jobs against NumPy references."""
+"""Forecaster arithmetic and the Spark model jobs against plain NumPy and Python computations."""
 
 import math
 
@@ -9,7 +9,7 @@ import pytest
 from fleetcast.operators import forecaster as M
 from fleetcast.operators.rnn import AdamState, Forecaster, adam_step, loss_and_gradient, predict
 from fleetcast.plans import forecasting
-from tests import reference as ref
+from tests import brute_force as ref
 from tests.frames import duckdb_rows
 
 
@@ -52,7 +52,7 @@ def tables(request, data_root):
     return f"{data_root}/{request.param}"
 
 
-def test_predict_and_loss_match_reference(spark, tables):
+def test_predict_and_loss_match_plain_python(spark, tables):
     row = _model_row(tables)
     seqs = _sequences(tables)
     got = {(r.device_id, r.batch_id): r.prediction for r in forecasting.predict_sequence(spark, tables).collect()}
@@ -71,7 +71,7 @@ def test_predict_and_loss_match_reference(spark, tables):
         assert loss[d].sse == pytest.approx(sse, rel=1e-9) and loss[d].mse == pytest.approx(sse / (n * 100), rel=1e-9)
 
 
-def test_holdout_and_next_forecast_match_reference(spark, tables):
+def test_holdout_and_next_forecast_match_plain_python(spark, tables):
     row = _model_row(tables)
     cols, rows = duckdb_rows(tables, forecasting.HOLDOUT_SEQUENCE_SQL)
     test = pd.DataFrame(rows, columns=cols)

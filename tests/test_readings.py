@@ -10,7 +10,7 @@ import pytest
 from fleetcast.functions.channels import CHANNELS, HISTORY_COLUMNS
 from fleetcast.operators import readings as R
 from fleetcast.plans import history_reports, ingest
-from tests import reference as ref
+from tests import brute_force as ref
 
 
 def _value(text):

@@ -1,4 +1,4 @@
-"""XML files, topic messages and the CSV history against plain-Python references."""
+"""XML files and topic messages against plain-Python versions of the same work."""
 
 import json
 import math
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions.channels import CHANNELS, COLUMN_OF
 from fleetcast.plans import ingest, topic_reports
 from fleetcast.sources import xml as X
-from tests import reference as ref
+from tests import brute_force as ref
 from tests.frames import canonical_rows
 
 

@@ -14,7 +14,7 @@ from fleetcast.functions.channels import CHANNELS
 from fleetcast.plans import stream_jobs, topic_reports
 from fleetcast.sources.topic import TOPIC_SCHEMA, stream_topic
 from fleetcast.streaming.sinks import read_appended, read_latest_version
-from tests import reference as ref
+from tests import brute_force as ref
 
 
 def _model_row(base, model_id=102):

@@ -7,7 +7,7 @@ import pytest
 from fleetcast.operators import forecaster as M
 from fleetcast.operators.rnn import loss_and_gradient
 from fleetcast.plans import forecasting, history_reports, stream_jobs
-from tests import reference as ref
+from tests import brute_force as ref
 
 
 def test_train_forecaster_saves_what_it_reports(spark, data_root, scratch):
