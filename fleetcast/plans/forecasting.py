@@ -29,8 +29,15 @@ def _model(spark: SparkSession, base: str, model_id: int) -> Forecaster:
     return M.load_forecaster(read_table(spark, base, MODEL_CHECKPOINTS), model_id)
 
 
-def _series(spark: SparkSession, base: str, model: Forecaster) -> DataFrame:
-    return model_series(read_table(spark, base, HISTORY_SNAPSHOTS), model.channels, model.gate)
+def _series(spark: SparkSession, base: str, model: Forecaster, once: bool = False) -> DataFrame:
+    """The model's numbered series. With ``once`` the narrow series (robot, time, seq,
+    total) is checkpointed, for jobs that read it twice (series length, then its tail)
+    and would otherwise run the numbering twice."""
+    series = model_series(read_table(spark, base, HISTORY_SNAPSHOTS), model.channels, model.gate)
+    if once:
+        ensure_checkpoint_dir(spark)
+        series = series.checkpoint(eager=True)
+    return series
 
 
 def score_history(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
@@ -88,7 +95,7 @@ def training_sequences(spark: SparkSession, base: str, model_id: int = TRAINING_
 def holdout_sequence(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
     """Each robot's test sequence (last L targets and the inputs one step earlier)."""
     model = _model(spark, base, model_id)
-    return holdout(_series(spark, base, model), ["device_id"], model.length, model.horizon)
+    return holdout(_series(spark, base, model, once=True), ["device_id"], model.length, model.horizon)
 
 
 def trailing_windows(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
@@ -107,7 +114,7 @@ def predict_sequence(spark: SparkSession, base: str, model_id: int = TRAINING_MO
 def next_forecast_per_device(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
     """Forecast of each robot's next value from its latest window, with the alert flag."""
     model = _model(spark, base, model_id)
-    tail = tail_values(_series(spark, base, model), ["device_id"], model.length, extra=["ts"])
+    tail = tail_values(_series(spark, base, model, once=True), ["device_id"], model.length, extra=["ts"])
     fc = M.forecast_column(spark, model, F.col("values"))
     return tail.select("device_id", F.col("ts").alias("last_ts"), fc.alias("forecast")).withColumn(
         "alert", outside_band(F.col("forecast"))
@@ -138,7 +145,7 @@ def forecast_loss(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL
 def forecast_vs_actual(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
     """Holdout targets and the forecaster's predictions, step by step."""
     model = _model(spark, base, model_id)
-    test = holdout(_series(spark, base, model), ["device_id"], model.length, model.horizon)
+    test = holdout(_series(spark, base, model, once=True), ["device_id"], model.length, model.horizon)
     pred = test.select("device_id", "y", M.predict_column(spark, model, F.col("x")).alias("p"))
     return pred.select("device_id", F.posexplode(F.arrays_zip("y", "p")).alias("k", "z")).select(
         "device_id",
