@@ -8,7 +8,7 @@ from fleetcast.functions.channels import DROPPED_FOR_TRAINING, HISTORY_COLUMNS,
 from fleetcast.functions.columns import SAFE_HIGH, SAFE_LOW, row_total
 from fleetcast.operators import history as H
 from fleetcast.operators.series import first_rows, sequence_index, shift_target as shift
-from fleetcast.session import run_dir
+from fleetcast.session import ensure_checkpoint_dir, run_dir
 from fleetcast.sources.tables import HISTORY_SNAPSHOTS, read_table
 
 # DuckDB expressions shared by the SQL statements below.
@@ -134,8 +134,10 @@ WHERE ts IS NOT NULL"""
 
 
 def shift_target(spark: SparkSession, base: str, horizon: int = 1) -> DataFrame:
-    """Training series with the value one horizon later."""
-    s = H.training_series(history(spark, base))
+    """Training series with the value one horizon later. The series is numbered once and
+    checkpointed, since both sides of the self-join read it."""
+    ensure_checkpoint_dir(spark)
+    s = H.training_series(history(spark, base)).checkpoint(eager=True)
     return shift(s, ["device_id"], "total", horizon).select("device_id", "seq", "total", "target")
 
 
