@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetcast.functions.channels import CHANNELS
 from fleetcast.functions.columns import row_total, truncated_long
-from fleetcast.operators.forecaster import load_forecaster
+from fleetcast.operators.forecaster import check_shippable, load_forecaster
 from fleetcast.operators.rnn import Forecaster
 from fleetcast.session import run_dir
 from fleetcast.sources.tables import MODEL_CHECKPOINTS, SENSOR_MESSAGES, read_table
@@ -48,15 +48,21 @@ def start_monitor(
     checkpointed in ``out_dir/_checkpoint`` so a restart resumes exactly."""
     if model is not None:
         channels, gate = model.channels, model.gate
-    out = monitor(spark, totals_stream(source, channels, gate), model, length, emit_windows=emit_windows)
+        check_shippable(model)
+        length = int(model.length)
+    if length is None:
+        raise ValueError("give a model or a window length")
+    out = monitor(spark, totals_stream(source, channels, gate), length)
     # Per micro-batch counts, reported in the query progress (observedMetrics).
     out = out.observe(
         "monitor_counts",
         F.count(F.when(F.col("kind") == "message", 1)).alias("messages"),
-        F.count(F.when(F.col("alert"), 1)).alias("alerts"),
+        F.count(F.when(F.col("kind") == "carry", 1)).alias("carried_totals"),
     )
     return (
-        out.writeStream.foreachBatch(monitor_sink(spark, out_dir, board=board, state=state, windows=emit_windows))
+        out.writeStream.foreachBatch(
+            monitor_sink(spark, out_dir, model, length, board=board, state=state, windows=emit_windows)
+        )
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -1,14 +1,17 @@
 """Per-robot stream monitor.
 
 Usable messages are totalled, then one stateful step per robot (``applyInPandasWithState``)
-numbers them in offset order, keeps the last L totals, scores each full window from a
-zero state with the forecaster and flags alerts. The state per robot is bounded: a
-counter, the last offset, L doubles, an alert count, the last alert time and the
-largest event time seen. It lives in the query's checkpoint, so a restart resumes with
-numbering and windows intact.
-
-The step emits two kinds of rows: ``message`` rows (one per message) and ``state`` rows
-(one per robot touched in the micro-batch, after the update). Sinks split them.
+numbers them in offset order, tracks the largest event time seen and keeps the last L
+totals. The state per robot is bounded: a counter, the last offset, L doubles and a
+time. It lives in the query's checkpoint, so a restart resumes with numbering and
+windows intact.
+
+The step does only this cheap sequential work and emits three kinds of rows:
+``message`` rows (one per message, with its seq), ``carry`` rows (the robot's last
+L - 1 totals from before the micro-batch) and one ``state`` row per robot touched.
+Forecasting happens in the micro-batch sink (:mod:`fleetcast.streaming.sinks`) with the
+block-wise batch scorer over messages and carried totals, so a busy robot's forecasts
+are spread over many tasks rather than computed in its state step.
 """
 
 from __future__ import annotations
@@ -23,9 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetcast.functions.channels import CHANNELS
-from fleetcast.functions.columns import SAFE_HIGH, SAFE_LOW, active, quoted, row_total
-from fleetcast.operators.forecaster import check_shippable
-from fleetcast.operators.rnn import Forecaster, forecast
+from fleetcast.functions.columns import active, quoted, row_total
 from fleetcast.session import ship_package
 from fleetcast.sources.topic import decode_messages
 
@@ -36,8 +37,6 @@ STATE_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
         T.StructField("last_offset", T.LongType()),
         T.StructField("buffer", _DOUBLES),
-        T.StructField("n_alerts", T.LongType()),
-        T.StructField("last_alert_ns", T.LongType()),
         T.StructField("max_ts_ns", T.LongType()),
     ]
 )
@@ -51,14 +50,8 @@ OUTPUT_SCHEMA = T.StructType(
         T.StructField("ts", T.TimestampType()),
         T.StructField("seq", T.LongType()),
         T.StructField("total", T.DoubleType()),
-        T.StructField("warming_up", T.BooleanType()),
-        T.StructField("forecast", T.DoubleType()),
-        T.StructField("alert", T.BooleanType()),
         T.StructField("prior_max_ts", T.TimestampType()),
-        T.StructField("window", _DOUBLES),
         T.StructField("buffer", _DOUBLES),
-        T.StructField("n_alerts", T.LongType()),
-        T.StructField("last_alert_ts", T.TimestampType()),
     ]
 )
 _NAMES = OUTPUT_SCHEMA.fieldNames()
@@ -79,58 +72,34 @@ def totals_stream(
     return msg.select("device_id", "partition", "offset", "ts", row_total(channels).alias("total"))
 
 
-def _step_function(model: Forecaster | None, length: int, low: float, high: float, emit_windows: bool):
+def _step_function(length: int):
     def step(key, batches, state):
         device = int(key[0])
         pdf = pd.concat(list(batches), ignore_index=True)
         pdf = pdf.sort_values("offset", kind="stable").reset_index(drop=True)
         if state.exists:
-            seq0, last_offset, buffer, n_alerts, last_alert_ns, max_ns = state.get
+            seq0, last_offset, buffer, max_ns = state.get
             buffer = np.asarray(buffer if buffer is not None else [], dtype=np.float64)
         else:
-            seq0, last_offset, buffer, n_alerts, last_alert_ns, max_ns = 0, None, np.zeros(0), 0, None, None
+            seq0, last_offset, buffer, max_ns = 0, None, np.zeros(0), None
         n = len(pdf)
         totals = pdf["total"].to_numpy(dtype=np.float64)
         seqs = seq0 + 1 + np.arange(n, dtype=np.int64)
-        history = np.concatenate([buffer, totals])
-        positions = len(buffer) + np.arange(n)
-        full = seqs >= length
-        fc = np.full(n, np.nan)
-        windows = None
-        if full.any():
-            views = np.lib.stride_tricks.sliding_window_view(history, length)[positions[full] - (length - 1)]
-            if model is not None:
-                fc[full] = forecast(model, views)
-            if emit_windows:
-                windows = [None] * n
-                for k, i in enumerate(np.nonzero(full)[0]):
-                    windows[i] = views[k].copy()
-        has_fc = full & (model is not None)
-        alert = has_fc & (np.isnan(fc) | (fc < low) | (fc > high))
 
         ts_ns = pdf["ts"].astype("int64").to_numpy()
-        running = np.maximum.accumulate(ts_ns)
+        running = np.maximum.accumulate(ts_ns) if n else ts_ns
         prior = np.concatenate([[_NAT], running[:-1]]) if n else running
         if max_ns is not None:
             prior = np.maximum(prior, max_ns)
-        prior_ts = pd.Series(prior.astype(np.int64).view("datetime64[ns]"))
-
-        alert_idx = np.nonzero(alert)[0]
-        n_alerts_now = np.cumsum(alert) + int(n_alerts)
-        new_alert_ns = last_alert_ns
-        if len(alert_idx):
-            latest = int(ts_ns[alert_idx].max())
-            new_alert_ns = latest if new_alert_ns is None else max(new_alert_ns, latest)
         new_max = int(running[-1]) if n else max_ns
         if max_ns is not None and new_max is not None:
             new_max = max(new_max, int(max_ns))
-        new_buffer = history[-length:]
+        new_buffer = np.concatenate([buffer, totals])[-length:]
         new_seq = int(seq0 + n)
         new_last_offset = int(pdf["offset"].iloc[-1]) if n else last_offset
-        state.update((new_seq, new_last_offset, new_buffer.tolist(), int(n_alerts_now[-1]) if n else int(n_alerts),
-                      new_alert_ns, new_max))
+        state.update((new_seq, new_last_offset, new_buffer.tolist(), new_max))
 
-        out = pd.DataFrame(
+        yield pd.DataFrame(
             {
                 "kind": "message",
                 "device_id": device,
@@ -139,75 +108,61 @@ def _step_function(model: Forecaster | None, length: int, low: float, high: floa
                 "ts": pdf["ts"],
                 "seq": seqs,
                 "total": totals,
-                "warming_up": seqs < length,
-                "forecast": pd.Series(fc).where(has_fc, None),
-                "alert": alert,
-                "prior_max_ts": prior_ts,
-                "window": windows if windows is not None else [None] * n,
+                "prior_max_ts": pd.Series(prior.astype(np.int64).view("datetime64[ns]")),
                 "buffer": [None] * n,
-                "n_alerts": n_alerts_now.astype("int64"),
-                "last_alert_ts": pd.Series([pd.NaT] * n, dtype="datetime64[ns]"),
             }
-        )
-        yield out[_NAMES]
-        last_alert = np.int64(new_alert_ns if new_alert_ns is not None else _NAT).view("datetime64[ns]")
-        snap = pd.DataFrame(
+        )[_NAMES]
+        carried = buffer[-(length - 1):] if length > 1 else buffer[:0]
+        k = len(carried)
+        if k:
+            yield pd.DataFrame(
+                {
+                    "kind": "carry",
+                    "device_id": device,
+                    "partition": np.full(k, -1, dtype=np.int32),
+                    "offset": np.full(k, -1, dtype=np.int64),
+                    "ts": pd.Series([pd.NaT] * k, dtype="datetime64[ns]"),
+                    "seq": seq0 - k + 1 + np.arange(k, dtype=np.int64),
+                    "total": carried,
+                    "prior_max_ts": pd.Series([pd.NaT] * k, dtype="datetime64[ns]"),
+                    "buffer": [None] * k,
+                }
+            )[_NAMES]
+        yield pd.DataFrame(
             {
                 "kind": ["state"],
                 "device_id": [device],
-                "partition": pd.Series([pdf["partition"].iloc[-1] if n else None], dtype="Int32"),
+                "partition": np.array([-1], dtype=np.int32),
                 "offset": [new_last_offset],
                 "ts": pd.Series([pd.NaT], dtype="datetime64[ns]"),
                 "seq": [new_seq],
                 "total": [np.nan],
-                "warming_up": [None],
-                "forecast": [None],
-                "alert": [None],
                 "prior_max_ts": pd.Series([pd.NaT], dtype="datetime64[ns]"),
-                "window": [None],
                 "buffer": [new_buffer],
-                "n_alerts": [int(n_alerts_now[-1]) if n else int(n_alerts)],
-                "last_alert_ts": pd.Series([last_alert], dtype="datetime64[ns]"),
             }
-        )
-        yield snap[_NAMES]
+        )[_NAMES]
 
     return step
 
 
-def monitor(
-    spark: SparkSession,
-    totals: DataFrame,
-    model: Forecaster | None = None,
-    length: int | None = None,
-    low: float = SAFE_LOW,
-    high: float = SAFE_HIGH,
-    emit_windows: bool = False,
-) -> DataFrame:
-    """Apply the per-robot stateful step to a (streaming) frame of totals. Without a
-    model the step only numbers messages and keeps windows (forecast stays null)."""
+def monitor(spark: SparkSession, totals: DataFrame, length: int) -> DataFrame:
+    """Apply the per-robot stateful step (numbering, running max time, last ``length``
+    totals) to a streaming frame of totals."""
     ship_package(spark)
-    if model is not None:
-        check_shippable(model)
-    if length is None:
-        if model is None:
-            raise ValueError("give a model or a window length")
-        length = int(model.length)
-    fn = _step_function(model, int(length), low, high, emit_windows)
     return totals.groupBy("device_id").applyInPandasWithState(
-        fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _step_function(int(length)), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
-MESSAGE_COLUMNS = ["device_id", "partition", "offset", "ts", "seq", "total", "warming_up", "forecast", "alert",
-                   "prior_max_ts", "window", "n_alerts"]
-
-
-def message_rows(out: DataFrame) -> DataFrame:
-    return out.where(F.col("kind") == "message").select(*MESSAGE_COLUMNS)
+def series_rows(out: DataFrame) -> DataFrame:
+    """Messages and carried totals of a micro-batch, the input of the batch scorer."""
+    return out.where(F.col("kind").isin("message", "carry")).select(
+        "device_id", "partition", "offset", "ts", "seq", "total", "prior_max_ts",
+        (F.col("kind") == "message").alias("is_message"),
+    )
 
 
 def state_rows(out: DataFrame) -> DataFrame:
     return out.where(F.col("kind") == "state").select(
-        "device_id", "seq", F.col("offset").alias("last_offset"), "buffer", "n_alerts", "last_alert_ts"
+        "device_id", "seq", F.col("offset").alias("last_offset"), "buffer"
     )

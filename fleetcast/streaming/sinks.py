@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from fleetcast.streaming.monitor import message_rows, state_rows
+from fleetcast.operators.forecaster import score_trailing
+from fleetcast.operators.series import trailing_windows
+from fleetcast.streaming.monitor import series_rows, state_rows
 
 BOARD_COLUMNS = ["device_id", "seq", "offset", "ts", "total", "warming_up", "forecast", "alert"]
+MESSAGE_COLUMNS = ["device_id", "partition", "offset", "ts", "seq", "total", "warming_up", "forecast", "alert",
+                   "prior_max_ts", "window"]
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> None:
@@ -64,27 +68,74 @@ def upsert_latest(spark: SparkSession, rows: DataFrame, path: str, batch_id: int
     latest_per_key(merged, key, order).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
 
 
-def monitor_sink(spark: SparkSession, out_dir: str, board: bool = True, state: bool = True, windows: bool = False):
-    """foreachBatch function writing the scored messages and alerts, and upserting the
-    status board and the per-robot state when asked."""
+def score_batch(spark: SparkSession, batch: DataFrame, model, length: int, windows: bool = False) -> DataFrame:
+    """Scored messages of one micro-batch: trailing-window forecasts from the messages and
+    the carried totals, computed block-wise (:func:`score_trailing`), so a busy robot is
+    spread over seq blocks; without a model, forecasts stay null."""
+    series = series_rows(batch)
+    if model is not None:
+        scored = score_trailing(spark, series, model, ["device_id"])
+    else:
+        scored = (
+            series.withColumn("forecast", F.lit(None).cast("double"))
+            .withColumn("warming_up", F.col("seq") < F.lit(length))
+            .withColumn("alert", F.lit(False))
+        )
+    if windows:
+        w = trailing_windows(series.select("device_id", "seq", "total"), ["device_id"], length)
+        scored = scored.join(w, on=["device_id", "seq"], how="left")
+    else:
+        scored = scored.withColumn("window", F.lit(None).cast("array<double>"))
+    return scored.where("is_message").drop("is_message")
+
+
+def upsert_state(spark: SparkSession, state: DataFrame, alerts: DataFrame, path: str, batch_id: int) -> None:
+    """Merge a micro-batch's per-robot state rows and alert counts into the state table:
+    counter, last offset and buffer from the batch, alert counts added, the last alert
+    time kept at its maximum. Version ``batch_id`` is rebuilt from the version before."""
+    counts = alerts.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_last")
+    )
+    incoming = state.join(counts, on="device_id", how="left").select(
+        "device_id", "seq", "last_offset", "buffer",
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_alerts"), F.col("_last").alias("last_alert_ts"),
+    )
+    previous = read_latest_version(spark, path, before=batch_id)
+    if previous is None:
+        merged = incoming
+    else:
+        p, i = previous.alias("p"), incoming.alias("i")
+        merged = p.join(i, F.col("p.device_id") == F.col("i.device_id"), "full_outer").select(
+            F.coalesce("i.device_id", "p.device_id").alias("device_id"),
+            F.coalesce("i.seq", "p.seq").alias("seq"),
+            F.coalesce("i.last_offset", "p.last_offset").alias("last_offset"),
+            F.coalesce("i.buffer", "p.buffer").alias("buffer"),
+            (F.coalesce("p.n_alerts", F.lit(0)) + F.coalesce("i.n_alerts", F.lit(0))).alias("n_alerts"),
+            F.greatest("p.last_alert_ts", "i.last_alert_ts").alias("last_alert_ts"),
+        )
+    merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+
+
+def monitor_sink(spark: SparkSession, out_dir: str, model=None, length: int | None = None, board: bool = True,
+                 state: bool = True, windows: bool = False):
+    """foreachBatch function: score the micro-batch, write the scored messages and the
+    alerts, and upsert the status board and the per-robot state when asked."""
+    length = int(model.length) if model is not None else int(length)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        msgs = score_batch(spark, batch, model, length, windows).persist()
         try:
-            msgs = message_rows(batch)
-            cols = [c for c in msgs.columns if windows or c != "window"]
+            cols = [c for c in MESSAGE_COLUMNS if windows or c != "window"]
             write_batch(msgs.select(*cols), f"{out_dir}/scored", batch_id)
-            write_batch(
-                msgs.where(F.col("alert")).select("device_id", "offset", "ts", "seq", "total", "forecast"),
-                f"{out_dir}/alerts",
-                batch_id,
-            )
+            alerts = msgs.where(F.col("alert")).select("device_id", "offset", "ts", "seq", "total", "forecast")
+            write_batch(alerts, f"{out_dir}/alerts", batch_id)
             if board:
-                latest = msgs.select(*BOARD_COLUMNS)
-                upsert_latest(spark, latest, f"{out_dir}/board", batch_id, "device_id", "seq")
+                upsert_latest(spark, msgs.select(*BOARD_COLUMNS), f"{out_dir}/board", batch_id, "device_id", "seq")
             if state:
-                upsert_latest(spark, state_rows(batch), f"{out_dir}/state", batch_id, "device_id", "seq")
+                upsert_state(spark, state_rows(batch), alerts, f"{out_dir}/state", batch_id)
         finally:
+            msgs.unpersist()
             batch.unpersist()
 
     return sink
