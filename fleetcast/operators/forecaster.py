@@ -219,7 +219,9 @@ def score_trailing(
         res["forecast"] = pd.Series(fc[own]).where(has[own], None).to_numpy()
         return res
 
-    assigned = block_assign(series, length, max(block_rows, length), seq_col)
+    # The (key, block) distribution is requested explicitly: input partitioned by key
+    # alone (a stream's micro-batch, for one) would otherwise keep a busy key in one task.
+    assigned = block_assign(series, length, max(block_rows, length), seq_col).repartition(*keys, "_block")
     scored = assigned.groupBy(*keys, "_block").applyInPandas(_score, schema=out_schema)
     bounds = {}
     if low is not None:

@@ -47,7 +47,10 @@ def sequence_index(
         bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
     bucketed = df.withColumn("_bucket", bucket)
     local = Window.partitionBy(*keys, "_bucket").orderBy(F.col(time_col), *_cols(ties))
-    ranked = bucketed.withColumn("_rank", F.row_number().over(local))
+    # Ask for the (key, bucket) distribution explicitly: an input already partitioned by
+    # key alone would otherwise satisfy the window and keep a busy key in one task. The
+    # counts below aggregate map-side before their own, small shuffle.
+    ranked = bucketed.repartition(*keys, "_bucket").withColumn("_rank", F.row_number().over(local))
     counts = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_before"))
@@ -194,6 +197,7 @@ def trailing_windows(
     it. Windows run over seq blocks with an overlap of ``length - 1`` rows, so a window
     partition never exceeds ``block_rows + length - 1`` rows."""
     assigned = block_assign(series.select(*keys, seq_col, value), length, block_rows, seq_col)
+    assigned = assigned.repartition(*keys, "_block")
     w = Window.partitionBy(*keys, "_block").orderBy(seq_col).rowsBetween(1 - length, 0)
     return (
         assigned.withColumn(window_col, F.collect_list(F.col(value).cast("double")).over(w))
@@ -219,7 +223,10 @@ def first_rows(
     bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
     local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     candidates = (
-        df.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= n)
+        df.withColumn("_bucket", bucket)
+        .repartition(*keys, "_bucket")
+        .withColumn("_r", F.row_number().over(local))
+        .where(F.col("_r") <= n)
     )
     final = Window.partitionBy(*keys).orderBy(*order)
     return (
@@ -245,7 +252,7 @@ def prior_running_max(
     rng = F.floor(F.col(order_col) / F.lit(block)).cast("long")
     withr = df.withColumn("_range", rng)
     inside = Window.partitionBy(*keys, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = withr.withColumn("_local", F.max(value_col).over(inside))
+    local = withr.repartition(*keys, "_range").withColumn("_local", F.max(value_col).over(inside))
     maxima = withr.groupBy(*keys, "_range").agg(F.max(value_col).alias("_m"))
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     before = maxima.select(*keys, "_range", F.max("_m").over(earlier).alias("_before"))

@@ -113,3 +113,14 @@ def test_numbering_never_partitions_by_robot_alone(spark):
     # The row-level exchange carries the time bucket; only the small bucket-count
     # table is partitioned by robot alone.
     assert any("device_id" in p and "_bucket" in p for p in big)
+
+
+def test_block_scoring_reshuffles_robot_partitioned_input(spark):
+    model = Forecaster(w_in=np.array([0.5, -0.25]), w_rec=np.array([[0.5, 0.0], [0.25, 0.5]]), b=np.array([0.0, 1.0]),
+                       w_out=np.array([2.0, -1.0]), b_out=0.5, length=3)
+    # Input already partitioned by robot alone, as a stream's micro-batch is.
+    df = series(spark, range(30)).repartition("device_id")
+    plan = score_trailing(spark, df, model, ["device_id"], block_rows=5)._jdf.queryExecution().executedPlan().toString()
+    import re
+
+    assert any("_block" in p for p in re.findall(r"hashpartitioning\(([^)]*)\)", plan))
