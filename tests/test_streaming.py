@@ -75,8 +75,9 @@ def test_stream_tables_match_replay(spark, data_root, tables):
         assert late[k] == pytest.approx(v, abs=1e-6)
 
 
-def test_board_counts_feed_and_points(spark, data_root):
-    base = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_board_counts_feed_and_points(spark, data_root, tables):
+    base = f"{data_root}/{tables}"
     expected = ref.monitor_replay(pd.read_parquet(f"{base}/sensor_messages.parquet"), 100, _model_row(base))
     last = expected.sort_values("seq").groupby("device_id").tail(1)
     board = {r.device_id: r for r in stream_jobs.device_status_board(spark, base).collect()}
