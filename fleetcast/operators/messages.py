@@ -9,7 +9,7 @@ from fleetcast.functions.channels import CHANNELS, COLUMN_OF
 from fleetcast.functions.columns import quoted, zero_if_missing
 from fleetcast.operators.series import prior_running_max, sequence_index
 from fleetcast.session import ensure_checkpoint_dir
-from fleetcast.sources.topic import good_messages
+from fleetcast.sources.topic import decode_messages, good_messages
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
@@ -69,8 +69,15 @@ def series_index(messages: DataFrame, materialize: bool = False) -> DataFrame:
 def as_history_rows(messages: DataFrame) -> DataFrame:
     """Usable messages in the history layout: device_id, TimeStamp text and the 28
     channels under their history names (null when missing, NaN kept)."""
-    good = good_messages(messages)
-    return good.select("device_id", "TimeStamp", *[quoted(c).alias(COLUMN_OF[c]) for c in CHANNELS])
+    return history_rows_from_decoded(decode_messages(messages))
+
+
+def history_rows_from_decoded(decoded: DataFrame) -> DataFrame:
+    """The history layout of the usable rows of already decoded messages."""
+    good = decoded.where(F.col("reason").isNull())
+    return good.select(
+        "device_id", F.col("msg.TimeStamp").alias("TimeStamp"), *[F.col("msg")[c].alias(COLUMN_OF[c]) for c in CHANNELS]
+    )
 
 
 def encode_history(history: DataFrame) -> DataFrame:

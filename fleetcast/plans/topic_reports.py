@@ -12,7 +12,7 @@ from fleetcast.operators.forecaster import load_forecaster, score_trailing
 from fleetcast.operators.series import sequence_index
 from fleetcast.session import run_dir
 from fleetcast.sources.tables import HISTORY_SNAPSHOTS, MODEL_CHECKPOINTS, SENSOR_MESSAGES, read_table
-from fleetcast.sources.topic import TOPIC_SCHEMA, quarantine
+from fleetcast.sources.topic import TOPIC_SCHEMA, decode_messages, quarantine, quarantined
 from fleetcast.streaming.monitor import totals_stream
 
 
@@ -58,9 +58,12 @@ def append_log_to_history(spark: SparkSession, base: str, history_path: str | No
     files are not rewritten), bad messages go to a quarantine table, and the result is
     the union of both by column name."""
     path = history_path or run_dir(spark, "history_appended")
-    msgs = messages(spark, base)
-    quarantine(msgs).write.mode("append").parquet(path + "/_quarantine")
-    MS.as_history_rows(msgs).write.mode("append").parquet(path + "/appended")
+    decoded = decode_messages(messages(spark, base)).persist()
+    try:
+        quarantined(decoded).write.mode("append").parquet(path + "/_quarantine")
+        MS.history_rows_from_decoded(decoded).write.mode("append").parquet(path + "/appended")
+    finally:
+        decoded.unpersist()
     appended = spark.read.parquet(path + "/appended")
     history = read_table(spark, base, HISTORY_SNAPSHOTS)
     return history.unionByName(appended, allowMissingColumns=True).select("device_id", "TimeStamp", *HISTORY_COLUMNS)

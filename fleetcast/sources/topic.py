@@ -82,8 +82,12 @@ def good_messages(messages: DataFrame, channels=tuple(CHANNELS)) -> DataFrame:
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Unusable messages with partition, offset, key, arrival time and reason."""
-    d = decode_messages(messages)
-    return d.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "arrival_ts", "reason")
+    return quarantined(decode_messages(messages))
+
+
+def quarantined(decoded: DataFrame) -> DataFrame:
+    """The unusable rows of already decoded messages."""
+    return decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "arrival_ts", "reason")
 
 
 def read_topic(spark: SparkSession, source: str, fmt: str = "kafka", options: dict | None = None) -> DataFrame:
