@@ -42,3 +42,14 @@ def test_export_files_are_ordered_by_position(spark, data_root, scratch):
             assert pos == sorted(pos)
             seen += len(pos)
     assert seen == total and os.path.isdir(out)
+
+
+def test_xml_snapshots_need_no_shuffle(spark, data_root):
+    from fleetcast.functions.channels import CHANNELS
+    from fleetcast.sources.xml import document_snapshots
+
+    docs = spark.read.parquet(f"{data_root}/sf0.01/xml_documents.parquet")
+    # Enough input partitions for every core, as a large landing folder has.
+    wide = docs.repartition(spark.sparkContext.defaultParallelism * 2).checkpoint(eager=True)
+    plan = _plan(document_snapshots(wide, CHANNELS))
+    assert "Exchange" not in plan
