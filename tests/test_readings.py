@@ -147,3 +147,18 @@ def test_rejected_files_agree_with_the_report(spark, data_root, tables):
         assert reason == ("unreadable" if report[f].n_unreadable > 0 else "conflict")
     flagged = R.build_snapshots(raw, with_rejected=True).where("reason IS NOT NULL").select("filename", "reason").distinct()
     assert {(r.filename, r.reason) for r in flagged.collect()} == set(rejected.items())
+
+
+def test_pivot_all_tags_values(spark, data_root):
+    base = f"{data_root}/odd"
+    r = pd.read_parquet(f"{base}/tag_readings.parquet")
+    r = r[r.TimeStamp.notna() & r.TagName.notna()].astype({"TagName": str, "filename": str})
+    r["value"] = r.TagValue.map(_value)
+    expected = r.groupby(["device_id", "filename", "TimeStamp", "TagName"]).value.max()
+    wide = ingest.pivot_all_tags(spark, base).toPandas()
+    long = wide.melt(id_vars=["device_id", "filename", "TimeStamp"], var_name="TagName", value_name="value")
+    got = long.set_index(["device_id", "filename", "TimeStamp", "TagName"]).value
+    present = got.reindex(expected.index)
+    both = expected.notna() | present.notna()
+    assert np.allclose(present[both].astype(float), expected[both].astype(float), equal_nan=True)
+    assert got.notna().sum() == expected.notna().sum()
