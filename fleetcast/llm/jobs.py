@@ -64,7 +64,6 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     ledger = run_dir(spark, "secret-ledger")
     secret_scan.scan_unseen(docs).write.parquet(ledger)
-    # The join needs the content address, not the text.
     found = secret_scan.findings(docs, spark.read.parquet(ledger)).select("doc_id", "secret_spans")
     of_kind = lambda kind: F.size(F.filter("secret_spans", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("secret_spans", lambda s: s["rank"] < len(secret_scan.BASE_RULES))

@@ -127,7 +127,9 @@ def findings(
         .groupBy("content").agg(F.sort_array(F.collect_set("s")).alias("secret_spans"))
         .withColumnRenamed("content", "found_content")
     )
-    joined = docs.join(found, content_address(F.col(text)) == F.col("found_content"), "left").drop("found_content")
+    # As a column of its own, the address spares callers who drop the text its shuffle.
+    addressed = docs.withColumn("_content", content_address(F.col(text)))
+    joined = addressed.join(found, F.col("_content") == F.col("found_content"), "left").drop("_content", "found_content")
     return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(f"array<{SPAN}>")))
 
 
