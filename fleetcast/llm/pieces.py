@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from fleetcast.llm.arrow_text import bounded
+from fleetcast.llm.expressions import let
 from fleetcast.llm.near_text import mixed
 from fleetcast.session import ship_package
 
 WORD_START = "▁"
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 1 << 20
 #: Byte b of a character without a piece is written as the private character BYTES + b.
 BYTES = 0xF0000
 LINE_END = chr(BYTES + 10)
@@ -232,11 +233,8 @@ def encode_pieces(
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:
-    """The text that a list of piece ids spells."""
-
-    @F.pandas_udf("string")
-    def decode(lists):
-        known = sampler(model_file, 0.5)
-        return lists.map(known.decode)
-
-    return decode(ids)
+    """The text that a list of piece ids spells, as a built-in expression: each piece is
+    looked up as hexadecimal UTF-8, since a byte piece alone is no valid text."""
+    table = F.split(F.lit(",".join(text.hex() for text in sampler(model_file, 0.5).text_of)), ",")
+    spelt = let(table, lambda t: F.array_join(F.transform(ids, lambda i: F.get(t, i)), ""))
+    return F.substr(F.decode(F.unhex(spelt), "UTF-8"), F.lit(2))
