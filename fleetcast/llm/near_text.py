@@ -9,8 +9,8 @@ matter, so generation stops there and a long text costs hardly more than a short
 
 Texts that agree on a whole band of registers are candidates. A band shared by thousands
 of texts is not expanded into pairs: each member is first compared with one leader, and
-only texts that are not yet in one group are compared further. Every comparison counts
-shared shingles exactly.
+texts that are not yet in one group are compared further only if they share a rare
+shingle. Every comparison counts shared shingles exactly.
 
 Defined results: exact copies always share a group. Null texts and texts without a word
 are each alone. A text of fewer than five words is one shingle. Repeated keys count as one
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.llm.arrow_text import bounded, text_bytes
@@ -151,6 +151,18 @@ def shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             [batch.column("a"), batch.column("b"), pa.array(similarity)], names=["a", "b", "similarity"])
 
 
+def distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, group, text) rows to one row (id, group, size, shingle) per distinct shingle."""
+    for batch in bounded(batches, ("text",), SLICE_BYTES):
+        keys = np.unique(shingle_keys(*text_bytes(batch.column("text"))))
+        row = (keys >> np.uint64(HASH_BITS)).astype(np.int64)
+        size = np.bincount(row, minlength=batch.num_rows)[row]
+        shingle = (keys & np.uint64(2**HASH_BITS - 1)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").take(pa.array(row)), batch.column("group").take(pa.array(row)), pa.array(size), pa.array(shingle)],
+            names=["id", "group", "size", "shingle"])
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: key, ``group_id`` (the smallest key of its group) and
     ``kept`` (whether it is that document)."""
@@ -170,7 +182,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
     copies = spark.read.parquet(f"{folder}/copies")
     texts = signed.join(copies.select(F.col("a").alias("id")).distinct(), "id", "left_anti")
     members = texts.select("id", "size", F.explode("bands").alias("band"))
-    crowded = members.groupBy("band").agg(F.min(F.struct("id", "size")).alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # Each band draws a leader of its own, so a text in a large group meets many of them.
+    drawn = F.struct(F.xxhash64("band", "id").alias("draw"), "id", "size")
+    crowded = members.groupBy("band").agg(F.min(drawn).alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     members.join(crowded.select("band", "leader"), "band").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
@@ -185,18 +199,33 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, key: str = "doc_id", t
     # Sets whose sizes differ too much cannot be similar.
     near_size = lambda a, b: F.least(a, b) >= similarity * F.greatest(a, b)
     led = members.filter((F.col("id") != F.col("leader.id")) & near_size(F.col("size"), F.col("leader.size")))
-    to_leader = verified(led.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct(), "to_leader")
+    led = led.select(F.greatest("id", "leader.id").alias("a"), F.least("id", "leader.id").alias("b")).distinct()
+    to_leader = verified(led, "to_leader")
 
-    # Bands whose members are not yet one group: compare across the groups.
+    # Bands whose members are not yet one group: look for links across the groups. Two sets
+    # this similar share one of their rarest shingles (as many as may differ, and one), so
+    # only texts that do are compared, however many meet in a band.
     groups = linked_groups(to_leader)
-    placed = members.join(groups, "id", "left").select("band", "id", "size", F.coalesce("group", "id").alias("group"))
+    placed = members.select("band", "id").join(groups, "id", "left").select("band", "id", F.coalesce("group", "id").alias("group"))
     mixed_bands = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high")
-    rest = placed.join(mixed_bands.select("band"), "band", "left_semi")
-    other = rest.select("band", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "group")))
-    across = rest.join(other, "band").filter((F.col("group") < F.col("other_group")) & near_size(F.col("size"), F.col("other_size")))
-    across = across.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
-    across = across.join(led.select(F.greatest("id", "leader.id").alias("x"), F.least("id", "leader.id").alias("y")).distinct(),
-                         (F.greatest("a", "b") == F.col("x")) & (F.least("a", "b") == F.col("y")), "left_anti")
+    rest = placed.join(mixed_bands.select("band"), "band", "left_semi").select("id", "group").distinct()
+    listed = body.join(rest, "id").select("id", "group", "text")
+    listed.mapInArrow(distinct_shingles, "id long, group long, size long, shingle long").write.parquet(f"{folder}/shingles")
+    listed = spark.read.parquet(f"{folder}/shingles")
+    found_in = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    own, rarest = Window.partitionBy("id"), Window.partitionBy("id").orderBy("texts", "shingle")
+    found_once = F.col("size") - F.count(F.lit(1)).over(own)
+    may_differ = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9)
+    rare = listed.join(found_in, "shingle").withColumn("rank", F.row_number().over(rarest) + found_once)
+    rare.filter(F.col("rank") <= may_differ + 1).select("id", "group", "size", "shingle", "rank").write.parquet(f"{folder}/rare")
+    rare = spark.read.parquet(f"{folder}/rare")
+    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "size", "group", "rank")))
+    # From the rarest shingle they share onwards, enough must be left in both.
+    left = 1 + F.least(F.col("size") - F.col("rank"), F.col("other_size") - F.col("other_rank"))
+    enough = left >= similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-6
+    across = rare.join(other, "shingle").filter((F.col("group") < F.col("other_group")) & enough)
+    across = across.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
+    across = across.join(led, ["a", "b"], "left_anti")
     links = to_leader.union(verified(across, "across")).union(copies)
     groups = linked_groups(links).select(F.col("id").alias("_id"), F.col("group").alias("_group"))
     return (
