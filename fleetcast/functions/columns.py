@@ -24,16 +24,26 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def trimmed(text: Column) -> Column:
+    """Text without surrounding spaces, tabs and line breaks."""
+    return F.btrim(text, F.lit(" \t\n\r\f\x0b"))
+
+
+def nan_if_null(value: Column) -> Column:
+    """Doubles that come back from Python as null for NaN, as NaN again."""
+    return F.coalesce(value, F.lit(float("nan")))
+
+
 def decimal_value(text: Column) -> Column:
     """Trimmed text read as a double; null when null, empty or not a decimal number.
     ``NaN``, ``Infinity`` and type suffixes such as ``1d`` are not decimal numbers."""
-    t = F.trim(text)
+    t = trimmed(text)
     return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
 
 
 def strict_decimal_value(text: Column) -> Column:
     """Like :func:`decimal_value`, but unreadable non-empty text fails the job."""
-    t = F.trim(text)
+    t = trimmed(text)
     return (
         F.when(t.isNull() | (t == ""), F.lit(None).cast("double"))
         .when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
@@ -46,7 +56,9 @@ def utc_time(text: Column) -> Column:
     not a valid date-time. Microseconds are kept."""
     # Texts without a zone (the usual case) parse once with "Z" appended; only texts
     # that fail are checked for a zone of their own, so the pattern runs on few rows.
-    t = F.trim(text)
+    t = trimmed(text)
+    # A time alone would be read as a time of today.
+    t = F.when(F.instr(t, "-").between(1, 8), t)
     plain = F.try_to_timestamp(F.concat(t, F.lit("Z")))
     return F.coalesce(plain, F.when(t.rlike(_ZONE_SUFFIX), F.try_to_timestamp(t)))
 

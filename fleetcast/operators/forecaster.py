@@ -7,6 +7,7 @@ driver; sequences stay on the executors and are scored a whole Arrow batch at a
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcast.functions.columns import outside_band
+from fleetcast.functions.columns import nan_if_null, outside_band
 from fleetcast.operators.rnn import AdamState, Forecaster, adam_step, forecast, loss_and_gradient, predict
 from fleetcast.operators.series import block_assign
 from fleetcast.session import ship_package
@@ -105,6 +106,11 @@ def forecaster_record(model: Forecaster, saved_at=None) -> dict:
     }
 
 
+def new_model_id() -> int:
+    """An id that no other saved model has, whatever store it goes to."""
+    return uuid.uuid4().int >> 65
+
+
 def save_checkpoints(checkpoints: DataFrame, path: str, mode: str = "append") -> None:
     """Write checkpoint rows organised by model name and step (one folder each)."""
     checkpoints.select(*CHECKPOINT_SCHEMA.fieldNames()).write.mode(mode).partitionBy("model_name", "step").parquet(path)
@@ -153,7 +159,7 @@ def predict_column(spark: SparkSession, model: Forecaster, column):
                 out.iloc[i] = pred[k]
         return out
 
-    return _predict(column)
+    return F.transform(_predict(column), nan_if_null)
 
 
 def forecast_column(spark: SparkSession, model: Forecaster, column):
@@ -174,7 +180,7 @@ def forecast_column(spark: SparkSession, model: Forecaster, column):
             valid[idx] = True
         return pd.Series(out).where(valid, None)
 
-    return _forecast(column)
+    return F.when(F.size(column) > 0, nan_if_null(_forecast(column)))
 
 
 def score_trailing(
@@ -228,7 +234,9 @@ def score_trailing(
         bounds["low"] = low
     if high is not None:
         bounds["high"] = high
-    return scored.withColumn("warming_up", F.col(seq_col) < F.lit(length)).withColumn(
+    warming_up = F.col(seq_col) < F.lit(length)
+    forecasts = F.when(~warming_up, nan_if_null(F.col("forecast")))
+    return scored.withColumn("warming_up", warming_up).withColumn("forecast", forecasts).withColumn(
         "alert", outside_band(F.col("forecast"), **bounds)
     )
 
@@ -263,7 +271,7 @@ def gradient_pass(spark: SparkSession, sequences: DataFrame, model: Forecaster,
     cells = partial.select(
         F.posexplode(F.concat(F.array(F.col("loss"), F.col("n").cast("double")), F.col("grad"))).alias("pos", "v")
     )
-    summed = cells.groupBy("pos").agg(F.sum("v").alias("v")).collect()
+    summed = cells.groupBy("pos").agg(F.sum(nan_if_null(F.col("v"))).alias("v")).collect()
     bc.unpersist()
     vec = np.zeros(size + 2)
     for r in summed:
@@ -311,7 +319,7 @@ def _sum_by_key(partials: DataFrame, key: str, size: int) -> DataFrame:
     cells = partials.select(
         key, F.posexplode(F.concat(F.array(F.col("loss")), F.col("grad"))).alias("pos", "v")
     )
-    summed = cells.groupBy(key, "pos").agg(F.sum("v").alias("v"))
+    summed = cells.groupBy(key, "pos").agg(F.sum(nan_if_null(F.col("v"))).alias("v"))
     grouped = summed.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("_cells"))
     values = F.transform(F.col("_cells"), lambda c: c["v"])
     return grouped.select(key, F.element_at(values, 1).alias("loss"), F.slice(values, 2, size).alias("grad"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS
-from fleetcast.functions.columns import decimal_value, strict_decimal_value, utc_time, zero_if_missing
+from fleetcast.functions.columns import decimal_value, strict_decimal_value, trimmed, utc_time, zero_if_missing
 
 READING_COLUMNS = ["filename", "device_id", "TimeStamp", "TagName", "TagValue"]
 
@@ -98,7 +98,7 @@ def by_snapshot(readings: DataFrame) -> DataFrame:
 def _cells(readings: DataFrame) -> DataFrame:
     """One row per cell (file, timestamp, tag) from distinct records: rows, distinct texts
     (null counting as one), missing and unreadable record counts and the cell's value."""
-    text = F.trim(F.col("TagValue"))
+    text = trimmed(F.col("TagValue"))
     missing = F.col("TagValue").isNull() | (text == "")
     records = (
         by_snapshot(readings)

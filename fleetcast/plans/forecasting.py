@@ -187,8 +187,7 @@ def fit_from_checkpoint(
     new checkpoint (same name, a new id, step + epochs); returns the fitted weights."""
     model = _model(spark, base, model_id)
     fitted, _ = M.fit(spark, _cached_sequences(spark, base, model), model, epochs)
-    top = read_table(spark, base, MODEL_CHECKPOINTS).agg(F.max("model_id")).first()[0]
-    _save(spark, replace(fitted, model_id=int(top) + 1), target or run_dir(spark, "checkpoints"))
+    _save(spark, replace(fitted, model_id=M.new_model_id()), target or run_dir(spark, "checkpoints"))
     return M.weights_frame(spark, fitted)
 
 
@@ -236,7 +235,7 @@ def train_forecaster(
     seqs = sequence_batches(series, ["device_id"], length, 1).select("x", "y").checkpoint(eager=True)
     start = initial_forecaster(
         hidden, length, seed=seed, channels=tuple(CHANNEL_OF[c] for c in TRAINING_COLUMNS),
-        gate=CHANNEL_OF[SPEED_COLUMN], model_name=name, model_id=None,
+        gate=CHANNEL_OF[SPEED_COLUMN], model_name=name, model_id=M.new_model_id(),
     )
     model, hist = M.fit(spark, seqs, start, epochs, rate, record_loss_after=range(0, epochs, every))
     path = target or run_dir(spark, "train_forecaster")
@@ -376,7 +375,7 @@ def per_device_forecasters(
     theta = F.col("theta")
     models = fitted.select(
         "device_id",
-        F.lit(None).cast("long").alias("model_id"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(M.new_model_id()), "device_id"), 1).alias("model_id"),
         F.concat(F.lit("device-"), F.col("device_id").cast("string")).alias("model_name"),
         F.lit(epochs).cast("int").alias("step"),
         F.lit(h).cast("int").alias("hidden"),

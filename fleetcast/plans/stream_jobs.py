@@ -23,6 +23,7 @@ from fleetcast.streaming.monitor import monitor, totals_stream
 from fleetcast.streaming.sinks import monitor_sink, read_appended, read_latest_version, write_batch
 
 MONITOR_MODEL = 102
+LOG_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def stored_topic_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
@@ -70,10 +71,12 @@ def start_monitor(
 
 
 def start_snapshot_log(
-    spark: SparkSession, source: DataFrame, out_dir: str, channels=tuple(CHANNELS), trigger: dict | None = None
+    spark: SparkSession, source: DataFrame, out_dir: str, channels=tuple(CHANNELS), trigger: dict | None = None,
+    total_channels=None,
 ) -> StreamingQuery:
     """Start the decode query: each usable message with its total appended to a CSV log
-    (header, channel columns under their full names), unusable ones to a quarantine
+    (header, channel columns under their full names, the total over ``total_channels`` or
+    else all of them), unusable ones to a quarantine
     table with partition, offset and reason."""
     decoded = decode_messages(source).observe(
         "decode_counts",
@@ -89,8 +92,8 @@ def start_snapshot_log(
                 "device_id", "partition", "offset", "ts", F.col("msg.filename").alias("filename"),
                 F.col("msg.TimeStamp").alias("TimeStamp"), *[F.col("msg")[c].alias(c) for c in channels]
             )
-            good = good.withColumn("Total", row_total(channels))
-            write_batch(good, f"{out_dir}/log", batch_id, fmt="csv", options={"header": "true"})
+            good = good.withColumn("Total", row_total(total_channels or channels))
+            write_batch(good, f"{out_dir}/log", batch_id, fmt="csv", options={"header": "true", "timestampFormat": LOG_TIME})
             bad = batch.where(F.col("reason").isNotNull()).select("partition", "offset", "key", "arrival_ts", "reason")
             write_batch(bad, f"{out_dir}/quarantine", batch_id)
         finally:
@@ -125,7 +128,8 @@ def run_stored_monitor(
         )
     ]
     if with_log:
-        queries.append(start_snapshot_log(spark, stored_topic_stream(spark, base), out_dir))
+        queries.append(start_snapshot_log(
+            spark, stored_topic_stream(spark, base), out_dir, total_channels=model.channels if model is not None else None))
     for q in queries:
         q.awaitTermination()
     return out_dir, int(model.length if model is not None else length)
@@ -213,13 +217,13 @@ def forecast_points(spark: SparkSession, base: str, model_id: int = MONITOR_MODE
 def status_messages(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
     """Human-readable metric, prediction and alert text per monitored message."""
     rows = monitor_topic(spark, base, model_id)
-    metric = F.format_string("Metric at time %d: %s", F.col("seq"), F.col("total").cast("string"))
+    metric = F.format_string("Reading %d: channels add up to %s", F.col("seq"), F.col("total").cast("string"))
     prediction = F.when(
-        ~F.col("warming_up"), F.format_string("Next aggregate metric prediction: %s", F.col("forecast").cast("string"))
+        ~F.col("warming_up"), F.format_string("Expected next: %s", F.col("forecast").cast("string"))
     )
     verdict = F.when(F.col("warming_up"), F.lit(None)).when(
-        F.col("alert"), F.lit("Forecast exceeds the safe band - alert raised")
-    ).otherwise(F.lit("Forecast within the safe band"))
+        F.col("alert"), F.lit("Alert: the expected value exceeds the limits of the safe band")
+    ).otherwise(F.lit("Normal: the expected value stays inside the safe band"))
     return rows.select(
         "device_id", "offset", "seq", metric.alias("metric_text"), prediction.alias("prediction_text"),
         verdict.alias("alert_text"), "alert",

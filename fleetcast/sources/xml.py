@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcast.functions.columns import DECIMAL_PATTERN
+from fleetcast.functions.columns import DECIMAL_PATTERN, trimmed
 
 READING_FIELDS = ["TimeStamp", "TagName", "TagValue"]
+ROOT_END = "</Readings>"
 CORRUPT = "_corrupt_record"
 
 
@@ -38,7 +39,7 @@ def parse_documents(docs: DataFrame, content: str = "content", row_tag: str = "R
         F.col(content), document_schema(row_tag, corrupt=True), {**options, "columnNameOfCorruptRecord": CORRUPT}
     )
     records = F.col("_doc")[row_tag]
-    malformed = F.col(content).isNull() | (
+    malformed = F.col(content).isNull() | goes_on_after_root(F.col(content)) | (
         records.isNull() & (checked.isNull() | checked[CORRUPT].isNotNull())
     )
     return docs.withColumn("_doc", parsed).select(
@@ -48,6 +49,15 @@ def parse_documents(docs: DataFrame, content: str = "content", row_tag: str = "R
     ).drop("_doc")
 
 
+def goes_on_after_root(content: Column) -> Column:
+    """Whether anything but white space, comments and processing instructions follows the
+    root's end tag, where the parser stops reading."""
+    end = F.instr(content, ROOT_END)
+    rest = F.substr(content, end + len(ROOT_END))
+    rest = F.regexp_replace(rest, r"(?s)<!--.*?-->|<\?.*?\?>", "")
+    return F.coalesce((end > 0) & rest.rlike(r"\S"), F.lit(False))
+
+
 def read_xml_files(spark: SparkSession, path: str, glob: str = "*.xml") -> DataFrame:
     """Landed XML files as (path, content): one row per file, read whole."""
     return (
@@ -64,7 +74,8 @@ def xml_records(docs: DataFrame, path: str = "path", content: str = "content", r
     Repeated records appear as often as they occur; malformed documents give none."""
     parsed = F.from_xml(F.col(content), document_schema(row_tag), {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "true"})
     # A document that fails to parse yields a null record list, so it explodes to no rows.
-    return spread(docs).select(F.col(path).alias("filename"), F.explode(parsed[row_tag]).alias("r")).select(
+    whole = spread(docs).filter(~goes_on_after_root(F.col(content)))
+    return whole.select(F.col(path).alias("filename"), F.explode(parsed[row_tag]).alias("r")).select(
         "filename", *[F.col("r")[f].alias(f) for f in READING_FIELDS]
     )
 
@@ -96,7 +107,7 @@ def quarantine_report(docs: DataFrame, path: str = "path", row_tag: str = "Readi
     unreadable = F.exists(
         keyed,
         lambda r: F.coalesce(
-            (F.trim(r["TagValue"]) != F.lit("")) & ~F.trim(r["TagValue"]).rlike(DECIMAL_PATTERN), F.lit(False)
+            (trimmed(r["TagValue"]) != F.lit("")) & ~trimmed(r["TagValue"]).rlike(DECIMAL_PATTERN), F.lit(False)
         ),
     )
     k = F.col("_keyed")
@@ -164,7 +175,7 @@ def document_snapshots(docs: DataFrame, channels, path: str = "path", row_tag: s
     unreadable = F.exists(
         d,
         lambda r: F.coalesce(
-            (F.trim(r["TagValue"]) != F.lit("")) & ~F.trim(r["TagValue"]).rlike(DECIMAL_PATTERN), F.lit(False)
+            (trimmed(r["TagValue"]) != F.lit("")) & ~trimmed(r["TagValue"]).rlike(DECIMAL_PATTERN), F.lit(False)
         ),
     )
     same_cell = F.exists(

@@ -175,6 +175,10 @@ def test_chunked_gradient_equals_whole_batch():
 
 def test_continued_fit_is_saved_as_a_new_checkpoint(spark, data_root, scratch):
     base = f"{data_root}/sf0.01"
-    forecasting.fit_from_checkpoint(spark, base, epochs=2, target=scratch + "/ck")
-    saved = M.load_checkpoints(spark, scratch + "/ck", model_name="active-19").collect()
-    assert [(r.model_id, r.step) for r in saved] == [(106, 102)]
+    for epochs in (2, 1):
+        forecasting.fit_from_checkpoint(spark, base, epochs=epochs, target=scratch + "/ck")
+    saved = M.load_checkpoints(spark, scratch + "/ck", model_name="active-19", latest=False)
+    ids = {r.step: r.model_id for r in saved.collect()}
+    assert set(ids) == {101, 102}
+    assert len({*ids.values(), 101, 102, 103, 104, 105}) == 7  # unlike each other and the stored models
+    assert M.load_forecaster(saved, ids[102]).step == 102

@@ -54,7 +54,7 @@ def test_status_messages_describe_each_monitored_row(spark, data_root):
     assert len(rows) == len(scored)
     for r in rows:
         s = scored[(r.device_id, r.seq)]
-        assert r.metric_text.startswith(f"Metric at time {r.seq}: ")
+        assert r.metric_text.startswith(f"Reading {r.seq}: ")
         assert (r.prediction_text is None) == s.warming_up
         if not s.warming_up:
             assert ("exceeds" in r.alert_text) == s.alert
