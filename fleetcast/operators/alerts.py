@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.functions.columns import utc_hour
+from fleetcast.functions.columns import outside_band, utc_hour, zero_if_missing
+from fleetcast.operators.history import channel_values
 from fleetcast.operators.series import prior_running_max, shift_target
 
 
@@ -26,13 +27,12 @@ def device_alert_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def alert_episodes(scored: DataFrame, block: int = 100_000) -> DataFrame:
-    """Maximal runs of alerting rows with consecutive seq per robot: start and end seq
-    and time, length and the forecast of largest magnitude (NaN if any is NaN).
+def episode_rows(scored: DataFrame, block: int = 100_000) -> DataFrame:
+    """The alerting rows with ``start_seq``, the first of their run of consecutive seq.
 
     A run starts at an alert whose predecessor is not an alert (an anti-join on
     seq - 1); every alert then takes the latest start at or before it (a blocked running
-    max), and runs are aggregated with map-side partial aggregation."""
+    max)."""
     alerts = scored.where(F.col("alert")).select("device_id", "seq", "ts", "forecast")
     following = alerts.select("device_id", (F.col("seq") + 1).alias("seq"))
     starts = alerts.join(following, on=["device_id", "seq"], how="left_anti").select(
@@ -40,7 +40,13 @@ def alert_episodes(scored: DataFrame, block: int = 100_000) -> DataFrame:
     )
     marked = alerts.join(starts, on=["device_id", "seq"], how="left")
     ran = prior_running_max(marked, ["device_id"], "seq", "_start", "_prior", block=block)
-    ran = ran.withColumn("start_seq", F.coalesce(F.col("_start"), F.col("_prior")))
+    return ran.withColumn("start_seq", F.coalesce(F.col("_start"), F.col("_prior"))).drop("_start", "_prior")
+
+
+def alert_episodes(scored: DataFrame, block: int = 100_000) -> DataFrame:
+    """Maximal runs of alerting rows with consecutive seq per robot: start and end seq
+    and time, length and the forecast of largest magnitude (NaN if any is NaN)."""
+    ran = episode_rows(scored, block)
     peak = F.max(F.struct(F.abs(F.col("forecast")).alias("a"), F.col("forecast").alias("f")))
     out = ran.groupBy("device_id", "start_seq").agg(
         F.max("seq").alias("end_seq"),
@@ -90,3 +96,36 @@ def forecast_error_by_device(backtest: DataFrame) -> DataFrame:
         F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
         F.avg("error").alias("bias"),
     )
+
+
+def foresight(scored: DataFrame) -> DataFrame:
+    """One row about all forecasts that have a following value: count, error beside that of
+    assuming no change, departures from the safe band, those foreseen, and false alarms."""
+    paired = shift_target(scored.select("device_id", "seq", "total", "forecast"), ["device_id"], "total", 1)
+    rows = paired.where(F.col("forecast").isNotNull() & F.col("target").isNotNull())
+    root_mean_square = lambda error: F.sqrt(F.avg(error * error))
+    warned, left = outside_band(F.col("forecast")), outside_band(F.col("target"))
+    onset = left & ~outside_band(F.col("total"))
+    out = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        root_mean_square(F.col("forecast") - F.col("target")).alias("rmse"),
+        root_mean_square(F.col("total") - F.col("target")).alias("naive_rmse"),
+        F.count_if(onset).alias("n_onsets"),
+        F.count_if(onset & warned).alias("n_foreseen"),
+        F.count_if(warned & ~left).alias("n_false_alarms"),
+    )
+    skill = F.when(F.col("naive_rmse") != 0, 1 - F.col("rmse") / F.col("naive_rmse"))
+    return out.select("n", "rmse", "naive_rmse", skill.alias("skill"), "n_onsets", "n_foreseen", "n_false_alarms")
+
+
+def alert_causes(scored: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Per episode and channel: the channel's mean in the episode (``level``), over the
+    robot's rows without alert (``normal``), and the difference. ``rows`` holds the channel
+    ``columns`` of every scored row; null and NaN cells count 0."""
+    starts = episode_rows(scored).select("device_id", "seq", "start_seq")
+    # Rows without alert have no start and form one group per robot.
+    cells = channel_values(rows.join(starts, ["device_id", "seq"], "left"), ["device_id", "start_seq"], columns)
+    means = cells.groupBy("device_id", "start_seq", "channel").agg(F.avg(zero_if_missing(F.col("value"))).alias("level"))
+    normal = means.where(F.col("start_seq").isNull()).select("device_id", "channel", F.col("level").alias("normal"))
+    return means.where(F.col("start_seq").isNotNull()).join(normal, ["device_id", "channel"], "left").select(
+        "device_id", "start_seq", "channel", "level", "normal", (F.col("level") - F.col("normal")).alias("shift"))

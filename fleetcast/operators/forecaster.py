@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +88,15 @@ def load_forecaster(checkpoints: DataFrame, model_id: int) -> Forecaster:
     return forecaster_from_row(rows[0])
 
 
+def load_saved(spark: SparkSession, path: str, model_name: str, step: int | None = None) -> Forecaster:
+    """A forecaster saved under ``path``: the name's given step, or its latest; of several
+    saved with the same step, the newest."""
+    row = load_checkpoints(spark, path, model_name, step).orderBy(F.desc("saved_at"), "model_id").first()
+    if row is None:
+        raise ValueError(f"no checkpoint named {model_name} under {path}")
+    return forecaster_from_row(row)
+
+
 def forecaster_record(model: Forecaster, saved_at=None) -> dict:
     """A checkpoint row for ``model``."""
     return {
@@ -111,9 +122,12 @@ def new_model_id() -> int:
     return uuid.uuid4().int >> 65
 
 
-def save_checkpoints(checkpoints: DataFrame, path: str, mode: str = "append") -> None:
-    """Write checkpoint rows organised by model name and step (one folder each)."""
-    checkpoints.select(*CHECKPOINT_SCHEMA.fieldNames()).write.mode(mode).partitionBy("model_name", "step").parquet(path)
+def save_checkpoints(
+    checkpoints: DataFrame, path: str, mode: str = "append", folders: Sequence[str] = ("model_name", "step")
+) -> None:
+    """Write checkpoint rows, by default in one folder per model name and step. A store with
+    one model per robot has too many names for that: give ``folders=("step",)``."""
+    checkpoints.select(*CHECKPOINT_SCHEMA.fieldNames()).write.mode(mode).partitionBy(*folders).parquet(path)
 
 
 def load_checkpoints(spark: SparkSession, path: str, model_name: str | None = None, step: int | None = None,
@@ -183,6 +197,25 @@ def forecast_column(spark: SparkSession, model: Forecaster, column):
     return F.when(F.size(column) > 0, nan_if_null(_forecast(column)))
 
 
+def _score_block(pdf: pd.DataFrame, model: Forecaster | None, names: list[str], value: str, seq_col: str) -> pd.DataFrame:
+    """A seq block's own rows with ``forecast``, missing where the window is not full."""
+    pdf = pdf.sort_values(seq_col, kind="stable").reset_index(drop=True)
+    own = (pdf["_own"] == pdf["_block"]).to_numpy()
+    fc = np.full(len(pdf), np.nan)
+    has = np.zeros(len(pdf), dtype=bool)
+    if model is not None:
+        length = int(model.length)
+        ready = own & (pdf[seq_col].to_numpy() >= length) & (np.arange(len(pdf)) >= length - 1)
+        pos = np.nonzero(ready)[0]
+        if len(pos):
+            totals = pdf[value].to_numpy(dtype=np.float64)
+            fc[pos] = forecast(model, np.lib.stride_tricks.sliding_window_view(totals, length)[pos - (length - 1)])
+            has[pos] = True
+    res = pdf.loc[own, names].copy()
+    res["forecast"] = pd.Series(fc[own]).where(has[own], None).to_numpy()
+    return res
+
+
 def score_trailing(
     spark: SparkSession,
     series: DataFrame,
@@ -210,20 +243,7 @@ def score_trailing(
     names = [f.name for f in base_fields]
 
     def _score(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(seq_col, kind="stable").reset_index(drop=True)
-        totals = pdf[value].to_numpy(dtype=np.float64)
-        seqs = pdf[seq_col].to_numpy()
-        own = (pdf["_own"] == pdf["_block"]).to_numpy()
-        fc = np.full(len(pdf), np.nan)
-        has = np.zeros(len(pdf), dtype=bool)
-        pos = np.nonzero(own & (seqs >= length) & (np.arange(len(pdf)) >= length - 1))[0]
-        if len(pos):
-            windows = np.lib.stride_tricks.sliding_window_view(totals, length)[pos - (length - 1)]
-            fc[pos] = forecast(bc.value, windows)
-            has[pos] = True
-        res = pdf.loc[own, names].copy()
-        res["forecast"] = pd.Series(fc[own]).where(has[own], None).to_numpy()
-        return res
+        return _score_block(pdf, bc.value, names, value, seq_col)
 
     # The (key, block) distribution is requested explicitly: input partitioned by key
     # alone (a stream's micro-batch, for one) would otherwise keep a busy key in one task.
@@ -241,6 +261,53 @@ def score_trailing(
     )
 
 
+def score_trailing_per_key(
+    spark: SparkSession, series: DataFrame, models: DataFrame, key: str, length: int, value: str = "total",
+    seq_col: str = "seq", block_rows: int = 8192,
+) -> DataFrame:
+    """Add ``forecast`` and ``alert`` to every row of a numbered series, each key scored by
+    its own model: ``models`` holds ``key`` and the checkpoint columns, one row per key,
+    all with window ``length``. Both are null and false for keys without a model.
+
+    A model travels once per seq block, not once per row. ``series`` is read twice (its
+    blocks are listed first)."""
+    ship_package(spark)
+    names = series.columns
+    assigned = block_assign(series, length, max(block_rows, length), seq_col)
+    blocks = assigned.select(F.col(key).alias("_key"), F.col("_block").alias("_part")).distinct()
+    blocks = blocks.join(models.withColumnRenamed(key, "_key"), "_key")
+    out_schema = T.StructType(list(series.schema.fields) + [
+        T.StructField("forecast", T.DoubleType()), T.StructField("_scored", T.BooleanType())])
+
+    def _score(rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        own = forecaster_from_row(model.iloc[0]) if len(model) else None
+        return _score_block(rows, own, names, value, seq_col).assign(_scored=own is not None)
+
+    scored = assigned.groupBy(key, "_block").cogroup(blocks.groupBy("_key", "_part")).applyInPandas(_score, out_schema)
+    ready = F.col("_scored") & (F.col(seq_col) >= length)
+    scored = scored.withColumn("forecast", F.when(ready, nan_if_null(F.col("forecast")))).drop("_scored")
+    return scored.withColumn("alert", outside_band(F.col("forecast")))
+
+
+def path_ahead(spark: SparkSession, model: Forecaster, column, steps: int):
+    """Array column of at least L values -> the next ``steps`` forecasts, each made from
+    the last L values with the earlier forecasts appended."""
+    ship_package(spark)
+    bc = broadcast_model(spark, model)
+    length = int(model.length)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def _ahead(arrays: pd.Series) -> pd.Series:
+        if not len(arrays):
+            return pd.Series([], dtype=object)
+        values = np.stack([np.asarray(a, dtype=np.float64)[-length:] for a in arrays])
+        for _ in range(steps):
+            values = np.column_stack([values, forecast(bc.value, values[:, -length:])])
+        return pd.Series(list(values[:, length:]))
+
+    return F.transform(_ahead(column), nan_if_null)
+
+
 def gradient_pass(spark: SparkSession, sequences: DataFrame, model: Forecaster,
                   x_col: str = "x", y_col: str = "y") -> tuple[float, int, np.ndarray]:
     """Full-batch summed squared error, steps counted and gradient over all sequences.
@@ -312,17 +379,11 @@ def weights_frame(spark: SparkSession, model: Forecaster, value_col: str = "valu
     return spark.createDataFrame(rows, f"param string, i int, j int, {value_col} double")
 
 
-def _sum_by_key(partials: DataFrame, key: str, size: int) -> DataFrame:
-    """Per key, the element-wise sum of its partial gradient arrays and of its losses.
-    Cells are summed per (key, position) with map-side combining, then regrouped into
-    one array per key, whose size is the model's, not the number of partials."""
-    cells = partials.select(
-        key, F.posexplode(F.concat(F.array(F.col("loss")), F.col("grad"))).alias("pos", "v")
-    )
-    summed = cells.groupBy(key, "pos").agg(F.sum(nan_if_null(F.col("v"))).alias("v"))
-    grouped = summed.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "v"))).alias("_cells"))
-    values = F.transform(F.col("_cells"), lambda c: c["v"])
-    return grouped.select(key, F.element_at(values, 1).alias("loss"), F.slice(values, 2, size).alias("grad"))
+def _sum_by_key(partials: DataFrame, key: str) -> DataFrame:
+    """Per key, the sum of its partial losses and gradient vectors, combined map-side."""
+    vector = array_to_vector(F.transform(F.concat(F.array("loss"), F.col("grad")), nan_if_null))
+    summed = partials.groupBy(key).agg(vector_to_array(Summarizer.sum(vector)).alias("_sum"))
+    return summed.select(key, F.col("_sum")[0].alias("loss"), F.slice("_sum", 2, F.size("_sum") - 1).alias("grad"))
 
 
 def fit_per_key(
@@ -336,13 +397,15 @@ def fit_per_key(
     beta1: float = 0.9,
     beta2: float = 0.999,
     eps: float = 1e-8,
+    bundle: int = 256,
 ) -> DataFrame:
     """Fit one forecaster per key (shape and settings of ``template``) on that key's
-    sequences, with full-batch Adam, all keys at once.
+    sequences (as :func:`sequence_batches` gives them), with full-batch Adam, all keys at
+    once.
 
-    Each epoch is one Spark job: sequences join their key's current weights, every
-    task sums the gradients of the sequences it holds per key, the partial vectors of
-    a key are added per weight with map-side combining, and the Adam update runs as
+    Each epoch is one Spark job: bundles of up to ``bundle`` sequences join their key's
+    current weights, every task sums the gradients of the bundles it holds per key, the
+    partial vectors of a key are added with map-side combining, and the Adam update runs as
     array expressions. A key with many sequences is spread over many tasks; only the small
     weight table is rewritten (and checkpointed) each epoch. Returns per key: ``theta``
     (flat weights), ``n_sequences``, ``sse_start`` and ``sse_end``.
@@ -367,18 +430,22 @@ def fit_per_key(
             rows = []
             for k, g in pdf.groupby(key, sort=False):
                 m = template.with_flat(np.asarray(g["theta"].iloc[0], dtype=np.float64))
-                loss, grad = loss_and_gradient(m, _stack(g["x"]), _stack(g["y"]))
-                rows.append((k, loss, len(g), grad))
-            yield pd.DataFrame(rows, columns=[key, "loss", "n", "grad"])
+                x, y = (np.concatenate(list(g[c])).reshape(-1, length) for c in ("x", "y"))
+                loss, grad = loss_and_gradient(m, x, y)
+                rows.append((k, loss, grad))
+            yield pd.DataFrame(rows, columns=[key, "loss", "grad"])
 
     part_schema = T.StructType(
-        [sequences.schema[key], T.StructField("loss", T.DoubleType()), T.StructField("n", T.LongType()),
-         T.StructField("grad", T.ArrayType(T.DoubleType()))]
+        [sequences.schema[key], T.StructField("loss", T.DoubleType()), T.StructField("grad", T.ArrayType(T.DoubleType()))]
     )
-    seqs = sequences.select(key, "x", "y")
+    items = F.collect_list(F.struct("x", "y")).alias("items")
+    bundles = sequences.groupBy(key, F.floor(F.col("batch_id") / bundle).alias("part")).agg(items)
+    bundles = bundles.select(
+        key, F.size("items").alias("n"), F.flatten("items.x").alias("x"), F.flatten("items.y").alias("y")
+    ).checkpoint(eager=True)
     weights = (
-        seqs.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n_sequences"))
+        bundles.groupBy(key)
+        .agg(F.sum("n").alias("n_sequences"))
         .withColumn("theta", _initial(F.col(key)))
         .withColumn("m", F.array_repeat(F.lit(0.0), size))
         .withColumn("v", F.array_repeat(F.lit(0.0), size))
@@ -387,8 +454,8 @@ def fit_per_key(
     )
 
     def gradients(w: DataFrame) -> DataFrame:
-        joined = seqs.join(w.select(key, "theta"), on=key)
-        return _sum_by_key(joined.mapInPandas(_partials, part_schema), key, size)
+        joined = bundles.join(w.select(key, "theta"), on=key).select(key, "x", "y", "theta")
+        return _sum_by_key(joined.mapInPandas(_partials, part_schema), key)
 
     for epoch in range(1, epochs + 1):
         g = gradients(weights)

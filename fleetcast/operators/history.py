@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import (
@@ -72,21 +72,29 @@ def parsed(history: DataFrame) -> DataFrame:
     return history.withColumn("ts", utc_time(F.col("TimeStamp"))).where(F.col("ts").isNotNull())
 
 
-def model_series(
+def model_rows(
     history: DataFrame, channels: Sequence[str], gate: str | None, bucket_seconds: int = 3600
 ) -> DataFrame:
-    """The scalar series a forecaster reads: parseable rows, minus gated idle rows, the
-    listed channels summed (null and NaN as 0), numbered per robot by time then total.
-    Columns: device_id, ts, total, seq."""
+    """The rows a forecaster reads: parseable ones, minus gated idle rows, the listed
+    channels summed (null and NaN as 0), numbered per robot by time then total.
+    Columns: device_id, ts, seq, total and the channels."""
     rows = parsed(history)
     if gate:
         rows = rows.where(active(quoted(history_column(gate))))
-    totals = rows.select("device_id", "ts", row_total([history_column(c) for c in channels]).alias("total"))
+    columns = [history_column(c) for c in channels]
+    totals = rows.select("device_id", "ts", row_total(columns).alias("total"), *columns)
     return sequence_index(totals, KEYS, "ts", ["total"], bucket_seconds=bucket_seconds).select(
-        "device_id", "ts", "seq", "total"
+        "device_id", "ts", "seq", "total", *columns
     )
 
 
+def model_series(
+    history: DataFrame, channels: Sequence[str], gate: str | None, bucket_seconds: int = 3600
+) -> DataFrame:
+    """The scalar series of :func:`model_rows`: device_id, ts, seq, total."""
+    return model_rows(history, channels, gate, bucket_seconds).select("device_id", "ts", "seq", "total")
+
+
 def training_series(history: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Active rows, the 19 training channels summed, numbered per robot in time order."""
     return model_series(history, TRAINING_COLUMNS, SPEED_COLUMN, bucket_seconds)
@@ -111,37 +119,64 @@ def device_health_daily(history: DataFrame, low: float = SAFE_LOW, high: float =
     )
 
 
+def channel_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per cell: the keys, the full ``channel`` name and its ``value``, NaN as null."""
+    long = rows.select(*keys, *columns).unpivot(list(keys), list(columns), "column", "cell")
+    names = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(CHANNEL_OF[c]))])
+    value = F.when(~F.isnan("cell"), F.col("cell"))
+    return long.select(*keys, names[F.col("column")].alias("channel"), value.alias("value"))
+
+
 def channel_profile(history: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS) -> DataFrame:
     """Per robot and channel: count of values, count of null/NaN and min, max, mean and
-    sample standard deviation of the values. One wide aggregation per robot, then a
-    stack to long form, so rows are not multiplied before the shuffle."""
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.when(~F.isnan(F.col(c)), F.col(c))
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.count(F.when(F.col(c).isNull() | F.isnan(F.col(c)), 1)).alias(f"z{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-            F.avg(v).alias(f"mu{i}"),
-            F.stddev_samp(v).alias(f"sd{i}"),
-        ]
-    wide = history.groupBy("device_id").agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(CHANNEL_OF[c]).alias("channel"),
-                F.col(f"n{i}").alias("n"),
-                F.col(f"z{i}").alias("n_null"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"hi{i}").alias("max"),
-                F.col(f"mu{i}").alias("mean"),
-                F.col(f"sd{i}").alias("stddev"),
-            )
-            for i, c in enumerate(columns)
-        ]
+    sample standard deviation of the values. Cells are combined map-side, so only one
+    row per task, robot and channel is shuffled."""
+    return channel_values(history, KEYS, columns).groupBy("device_id", "channel").agg(
+        F.count("value").alias("n"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("n_null"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+    )
+
+
+def channel_drift_daily(
+    history: DataFrame, k: float = 3.0, days: int = 7, columns: Sequence[str] = HISTORY_COLUMNS
+) -> DataFrame:
+    """Per robot, channel and UTC day with a value: the day's count, mean and spread, the
+    same over all values of the ``days`` calendar days before, and whether the day's mean
+    moved further than ``k`` standard errors from theirs.
+
+    Days are summarised first; the trailing figures merge at most ``days`` summaries. A
+    channel that only ever shows one value has exactly that mean and spread 0, so rounding
+    cannot make it drift."""
+    rows = parsed(history).withColumn("day", utc_day(F.col("ts")))
+    cells = channel_values(rows, ["device_id", "day"], columns).where(F.col("value").isNotNull())
+    constant = F.col("low") == F.col("high")
+    daily = cells.groupBy("device_id", "channel", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("low"), F.max("value").alias("high"),
+    ).withColumn("mean", F.when(constant, F.col("low")).otherwise(F.col("mean")))
+    before = Window.partitionBy("device_id", "channel").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    past = daily.select(
+        "*",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("trailing_n"),
+        F.when(F.min("low").over(before) == F.max("high").over(before), F.min("low").over(before))
+        .otherwise(F.sum(F.col("n") * F.col("mean")).over(before) / F.sum("n").over(before)).alias("trailing_mean"),
+        F.collect_list(F.struct("n", "mean", F.coalesce("stddev", F.lit(0.0)).alias("stddev"))).over(before).alias("_days"),
+    )
+    squares = F.aggregate(
+        F.transform("_days", lambda d: (d["n"] - 1) * d["stddev"] * d["stddev"]
+                    + d["n"] * (d["mean"] - F.col("trailing_mean")) * (d["mean"] - F.col("trailing_mean"))),
+        F.lit(0.0), lambda total, part: total + part)
+    spread = F.when(F.col("trailing_n") > 1, F.sqrt(squares / (F.col("trailing_n") - 1)))
+    drift = F.col("mean") - F.col("trailing_mean")
+    limit = F.lit(k) * F.col("trailing_stddev") / F.sqrt("n")
+    return past.withColumn("trailing_stddev", spread).select(
+        "device_id", "channel", "day", "n", "mean", "stddev", "trailing_n", "trailing_mean", "trailing_stddev",
+        drift.alias("drift"), F.coalesce(F.abs(drift) > limit, F.lit(False)).alias("drifting"),
     )
-    return wide.select("device_id", F.inline(entries))
 
 
 def record_counts(history: DataFrame, length: int = 100) -> DataFrame:

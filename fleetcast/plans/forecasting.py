@@ -9,11 +9,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.functions.channels import CHANNEL_OF, HISTORY_COLUMNS, SPEED_COLUMN, TRAINING_COLUMNS
-from fleetcast.functions.columns import outside_band
+from fleetcast.functions.channels import CHANNEL_OF, HISTORY_COLUMNS, SPEED_COLUMN, TRAINING_COLUMNS, history_column
+from fleetcast.functions.columns import nan_if_null, outside_band
 from fleetcast.operators import alerts as A
 from fleetcast.operators import forecaster as M
-from fleetcast.operators.history import model_series, training_series
+from fleetcast.operators.history import model_rows, model_series, training_series
 from fleetcast.operators.rnn import Forecaster, initial_forecaster
 from fleetcast.operators.series import holdout_sequence as holdout
 from fleetcast.operators.series import sequence_batches, tail_values
@@ -23,6 +23,7 @@ from fleetcast.sources.tables import HISTORY_SNAPSHOTS, MODEL_CHECKPOINTS, read_
 
 MONITOR_MODEL = 102
 TRAINING_MODEL = 103
+DEVICE_MODEL = "device-"  # name of a robot's own forecaster, followed by its id
 
 
 def _model(spark: SparkSession, base: str, model_id: int) -> Forecaster:
@@ -185,10 +186,16 @@ def fit_from_checkpoint(
 ) -> DataFrame:
     """Continue training a saved forecaster with full-batch Adam and save the result as a
     new checkpoint (same name, a new id, step + epochs); returns the fitted weights."""
+    return M.weights_frame(spark, continue_fit(spark, base, model_id, epochs, target or run_dir(spark, "checkpoints")))
+
+
+def continue_fit(spark: SparkSession, base: str, model_id: int, epochs: int, store: str) -> Forecaster:
+    """Train a saved forecaster further on the whole history and save it under ``store``."""
     model = _model(spark, base, model_id)
     fitted, _ = M.fit(spark, _cached_sequences(spark, base, model), model, epochs)
-    _save(spark, replace(fitted, model_id=M.new_model_id()), target or run_dir(spark, "checkpoints"))
-    return M.weights_frame(spark, fitted)
+    fitted = replace(fitted, model_id=M.new_model_id())
+    _save(spark, fitted, store)
+    return fitted
 
 
 def loss_history(
@@ -230,8 +237,8 @@ def train_forecaster(
     training channels), save it by name and step with its loss history and holdout
     forecast, and return the holdout forecast beside the actual values."""
     history = read_table(spark, base, HISTORY_SNAPSHOTS)
-    series = training_series(history)
     ensure_checkpoint_dir(spark)
+    series = training_series(history).checkpoint(eager=True)  # read for training and for the holdout
     seqs = sequence_batches(series, ["device_id"], length, 1).select("x", "y").checkpoint(eager=True)
     start = initial_forecaster(
         hidden, length, seed=seed, channels=tuple(CHANNEL_OF[c] for c in TRAINING_COLUMNS),
@@ -355,9 +362,9 @@ WHERE a.seq >= 100 GROUP BY a.device_id, a.seq"""
 def per_device_forecasters(
     spark: SparkSession,
     base: str,
-    hidden: int = 8,
+    hidden: int = 100,
     length: int = 100,
-    epochs: int = 20,
+    epochs: int = 100,
     seed: int = 0,
     target: str | None = None,
 ) -> DataFrame:
@@ -376,7 +383,7 @@ def per_device_forecasters(
     models = fitted.select(
         "device_id",
         F.shiftrightunsigned(F.xxhash64(F.lit(M.new_model_id()), "device_id"), 1).alias("model_id"),
-        F.concat(F.lit("device-"), F.col("device_id").cast("string")).alias("model_name"),
+        F.concat(F.lit(DEVICE_MODEL), F.col("device_id").cast("string")).alias("model_name"),
         F.lit(epochs).cast("int").alias("step"),
         F.lit(h).cast("int").alias("hidden"),
         F.lit(length).cast("int").alias("length"),
@@ -394,9 +401,70 @@ def per_device_forecasters(
         "sse_end",
     )
     path = target or run_dir(spark, "per_device_forecasters")
-    M.save_checkpoints(models, path)
+    M.save_checkpoints(models, path, folders=("step",))
     summary = models.select("device_id", "model_name", "step", "n_sequences", "sse_start", "sse_end")
     summary.write.parquet(path + "/_summary")
     return spark.read.parquet(path + "/_summary").withColumn(
         "mse_end", F.col("sse_end") / (F.col("n_sequences") * F.lit(length))
     )
+
+
+def per_device_forecaster_scores(
+    spark: SparkSession, base: str, model_id: int = TRAINING_MODEL, hidden: int = 100, epochs: int = 100,
+    store: str | None = None,
+) -> DataFrame:
+    """Every history row scored by the robot's own forecaster beside the fleet model. With
+    ``store``, the models saved there by :func:`per_device_forecasters` are used; without,
+    they are trained first."""
+    if store is None:
+        store = run_dir(spark, "per_device_forecasters")
+        length = int(_model(spark, base, model_id).length)
+        per_device_forecasters(spark, base, hidden, length, epochs, target=store)
+    saved = M.load_checkpoints(spark, store).where(F.col("model_name").startswith(DEVICE_MODEL))
+    device = F.substring_index("model_name", "-", -1).cast("long")
+    newest = F.max_by(F.struct(*saved.columns), F.struct("step", "saved_at"))
+    models = saved.groupBy(device.alias("device_id")).agg(newest.alias("m")).select("device_id", "m.*")
+    fleet = materialized_scores(spark, base, model_id).select(
+        "device_id", "ts", "seq", "total", "warming_up", F.col("forecast").alias("fleet_forecast"))
+    scored = M.score_trailing_per_key(spark, fleet, models, "device_id", int(_model(spark, base, model_id).length))
+    # A forecast that is NaN crosses Python as null.
+    fleet_forecast = F.when(~F.col("warming_up"), nan_if_null(F.col("fleet_forecast")))
+    return scored.select(
+        "device_id", "ts", "seq", "total", "warming_up", "forecast", "alert",
+        fleet_forecast.alias("fleet_forecast"), outside_band(fleet_forecast).alias("fleet_alert"),
+    )
+
+
+def excursion_outlook(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL, steps: int = 100) -> DataFrame:
+    """How soon each robot is expected to leave the safe band: the forecaster runs on its
+    own forecasts, ``steps`` ahead of the robot's latest values."""
+    model = _model(spark, base, model_id)
+    tail = tail_values(_series(spark, base, model, once=True), ["device_id"], model.length, extra=["ts"])
+    ahead = tail.select(
+        "device_id", F.col("ts").alias("last_ts"), F.element_at("values", -1).alias("last_total"),
+        M.path_ahead(spark, model, F.col("values"), steps).alias("path"),
+    )
+    first = F.array_position(F.transform("path", lambda forecast: outside_band(forecast)), True)
+    return ahead.withColumn("first_step", F.when(first > 0, first).cast("int"))
+
+
+def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    """Every saved forecaster scored on the whole history, beside the forecast that nothing
+    changes: error, skill, and how many departures from the safe band it foresaw."""
+    saved = read_table(spark, base, MODEL_CHECKPOINTS).select("model_id", "model_name", "step")
+    board = saved.limit(0).crossJoin(A.foresight(spark.createDataFrame([], "device_id long, seq long, total double, forecast double")))
+    for row in saved.collect():  # one scoring job for each saved model
+        scores = A.foresight(materialized_scores(spark, base, row["model_id"]))
+        board = board.unionByName(scores.select(*(F.lit(row[c]).cast(saved.schema[c].dataType).alias(c) for c in saved.columns), "*"))
+    return board
+
+
+def alert_causes(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+    """Per alert episode and channel, how far the channel was from the robot's level
+    outside alerts: the largest shifts name the sensors behind the alert."""
+    model = _model(spark, base, model_id)
+    ensure_checkpoint_dir(spark)
+    # Numbered once, so that a row's forecast and its channels stay together.
+    rows = model_rows(read_table(spark, base, HISTORY_SNAPSHOTS), model.channels, model.gate).checkpoint(eager=True)
+    scored = M.score_trailing(spark, rows.select("device_id", "ts", "seq", "total"), model, ["device_id"])
+    return A.alert_causes(scored.checkpoint(eager=True), rows, [history_column(c) for c in model.channels])

@@ -9,7 +9,7 @@ from fleetcast.functions.columns import SAFE_HIGH, SAFE_LOW, row_total
 from fleetcast.operators import history as H
 from fleetcast.operators.series import first_rows, sequence_index, shift_target as shift
 from fleetcast.session import ensure_checkpoint_dir, run_dir
-from fleetcast.sources.tables import HISTORY_SNAPSHOTS, read_table
+from fleetcast.sources.tables import HISTORY_ARCHIVE, HISTORY_SNAPSHOTS, read_table
 
 # DuckDB expressions shared by the SQL statements below.
 _Z = "coalesce(CASE WHEN isnan({c}) THEN 0 ELSE {c} END, 0)"
@@ -82,6 +82,12 @@ def channel_profile(spark: SparkSession, base: str) -> DataFrame:
     return H.channel_profile(history(spark, base))
 
 
+def channel_drift_daily(spark: SparkSession, base: str, k: float = 3.0) -> DataFrame:
+    """Per robot, channel and day of the archive: has the sensor moved away from the
+    robot's own week before?"""
+    return H.channel_drift_daily(read_table(spark, base, HISTORY_ARCHIVE), k)
+
+
 def record_counts(spark: SparkSession, base: str, length: int = 100) -> DataFrame:
     """Per robot: rows, active rows and training sequences."""
     return H.record_counts(history(spark, base), length)

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetcast.functions.channels import CHANNELS
 from fleetcast.functions.columns import row_total, truncated_long
-from fleetcast.operators.forecaster import check_shippable, load_forecaster
+from fleetcast.operators.forecaster import check_shippable, load_forecaster, load_saved
 from fleetcast.operators.rnn import Forecaster
+from fleetcast.plans.forecasting import TRAINING_MODEL, continue_fit
 from fleetcast.session import run_dir
 from fleetcast.sources.tables import MODEL_CHECKPOINTS, SENSOR_MESSAGES, read_table
 from fleetcast.sources.topic import decode_messages, stream_topic
@@ -117,9 +118,12 @@ def run_stored_monitor(
     out_dir: str | None = None,
     board: bool = False,
     state: bool = False,
+    model: Forecaster | None = None,
 ) -> tuple[str, int]:
-    """Run the monitor over the stored topic until caught up; returns (folder, L)."""
-    model = load_forecaster(read_table(spark, base, MODEL_CHECKPOINTS), model_id) if model_id is not None else None
+    """Run the monitor over the stored topic until caught up; returns (folder, L). Scores
+    with ``model``, or else with the stored model ``model_id``."""
+    if model is None and model_id is not None:
+        model = load_forecaster(read_table(spark, base, MODEL_CHECKPOINTS), model_id)
     out_dir = out_dir or run_dir(spark, "monitor")
     queries = [
         start_monitor(
@@ -139,14 +143,27 @@ def _scored(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_appended(spark, f"{out_dir}/scored")
 
 
-def monitor_topic(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
-    """Consume the topic as a stream; per robot total, next-total forecast and alert."""
-    out_dir, _ = run_stored_monitor(spark, base, model_id, with_log=True)
+def monitor_topic(
+    spark: SparkSession, base: str, model_id: int = MONITOR_MODEL, model: Forecaster | None = None, with_log: bool = True
+) -> DataFrame:
+    """Consume the topic as a stream; per robot total, next-total forecast and alert. A
+    forecaster from any store can be given as ``model``."""
+    out_dir, _ = run_stored_monitor(spark, base, model_id, with_log=with_log, model=model)
     return _scored(spark, out_dir).select(
         "device_id", "offset", "ts", "seq", "total", "warming_up", "forecast", "alert"
     )
 
 
+def retrain_and_monitor(
+    spark: SparkSession, base: str, model_id: int = TRAINING_MODEL, epochs: int = 100, store: str | None = None
+) -> DataFrame:
+    """Train a stored forecaster further on the whole history, save it, and monitor the topic
+    with what was saved. A loss that is not finite stops the job before anything is saved."""
+    store = store or run_dir(spark, "checkpoints")
+    fitted = continue_fit(spark, base, model_id, epochs, store)
+    return monitor_topic(spark, base, model=load_saved(spark, store, fitted.model_name, fitted.step))
+
+
 def alert_feed(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
     """The append-only alert feed written by the stream monitor."""
     out_dir, _ = run_stored_monitor(spark, base, model_id)
@@ -202,7 +219,7 @@ def stream_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 def forecast_points(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
     """Chart points per monitored message: (seq, total) and (seq + 1, forecast) as integers."""
-    rows = monitor_topic(spark, base, model_id)
+    rows = monitor_topic(spark, base, model_id, with_log=False)
     y2 = F.when(F.col("warming_up"), F.lit(0).cast("long")).otherwise(truncated_long(F.col("forecast")))
     return rows.select(
         "device_id",
@@ -216,7 +233,7 @@ def forecast_points(spark: SparkSession, base: str, model_id: int = MONITOR_MODE
 
 def status_messages(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
     """Human-readable metric, prediction and alert text per monitored message."""
-    rows = monitor_topic(spark, base, model_id)
+    rows = monitor_topic(spark, base, model_id, with_log=False)
     metric = F.format_string("Reading %d: channels add up to %s", F.col("seq"), F.col("total").cast("string"))
     prediction = F.when(
         ~F.col("warming_up"), F.format_string("Expected next: %s", F.col("forecast").cast("string"))

@@ -8,6 +8,7 @@ TAG_READINGS = "tag_readings"
 XML_DOCUMENTS = "xml_documents"
 SENSOR_MESSAGES = "sensor_messages"
 HISTORY_SNAPSHOTS = "history_snapshots"
+HISTORY_ARCHIVE = "history_archive"
 MODEL_CHECKPOINTS = "model_checkpoints"
 
 

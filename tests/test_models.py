@@ -145,9 +145,10 @@ def test_per_key_fit_matches_numpy(spark):
     # Made-up sequences for the test: key 1 has many sequences, key 2 one.
     rows = [(1, rng.normal(size=4).tolist(), rng.normal(size=4).tolist()) for _ in range(9)]
     rows += [(2, rng.normal(size=4).tolist(), rng.normal(size=4).tolist())]
-    seqs = spark.createDataFrame(rows, "device_id long, x array<double>, y array<double>").repartition(4)
+    numbered = [(*r, i) for i, r in enumerate(rows)]
+    seqs = spark.createDataFrame(numbered, "device_id long, x array<double>, y array<double>, batch_id long").repartition(4)
     template = initial_forecaster(3, 4, seed=0)
-    got = {r.device_id: r for r in M.fit_per_key(spark, seqs, "device_id", template, epochs=3, seed=5).collect()}
+    got = {r.device_id: r for r in M.fit_per_key(spark, seqs, "device_id", template, epochs=3, seed=5, bundle=4).collect()}
     for key in (1, 2):
         x = ref.stack([r[1] for r in rows if r[0] == key])
         y = ref.stack([r[2] for r in rows if r[0] == key])
