@@ -14,8 +14,9 @@ from fleetcast.sources.topic import decode_messages, good_messages
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Groups of messages with the same key and payload (null equal to null) delivered
-    more than once, with the first copy by partition then offset."""
-    groups = messages.groupBy("key", "value").agg(
+    more than once, with the first copy by partition then offset. Payloads are compared by
+    their SHA-256, so only the digests are shuffled."""
+    groups = messages.groupBy("key", F.sha2("value", 256).alias("digest")).agg(
         F.count(F.lit(1)).alias("n_copies"), F.min(F.struct("partition", "offset")).alias("_first")
     )
     return groups.where(F.col("n_copies") > 1).select(

@@ -143,17 +143,19 @@ def score_readings_batch(spark: SparkSession, base: str, model_id: int = 102, ta
     per robot by time then file, scored over trailing windows and written as a table."""
     model = load_forecaster(read_table(spark, base, MODEL_CHECKPOINTS), model_id)
     path = target or run_dir(spark, "score_readings_batch")
-    built = R.build_snapshots(readings(spark, base), CHANNELS, with_rejected=True).persist()
+    # Kept for two outputs, reduced to what both need.
+    snapshots = R.build_snapshots(readings(spark, base), CHANNELS, with_rejected=True)
+    built = snapshots.select(
+        "device_id", "filename", "TimeStamp", "reason", row_total(model.channels).alias("total"),
+        (active(quoted(model.gate)) if model.gate else F.lit(True)).alias("is_active"),
+    ).persist()
     try:
         rejected = built.where(F.col("reason").isNotNull())
         per_file = rejected.groupBy("filename").agg(F.max("device_id").alias("device_id"), F.max("reason").alias("reason"))
         per_file.write.parquet(path + "/quarantine")
-        snaps = built.where(F.col("reason").isNull())
+        snaps = built.where(F.col("reason").isNull() & F.col("is_active"))
         rows = snaps.withColumn("ts", utc_time(F.col("TimeStamp"))).where(F.col("ts").isNotNull())
-        if model.gate:
-            rows = rows.where(active(quoted(model.gate)))
-        totals = rows.select("device_id", "filename", "ts", row_total(model.channels).alias("total"))
-        numbered = sequence_index(totals, ["device_id"], "ts", ["filename"])
+        numbered = sequence_index(rows.select("device_id", "filename", "ts", "total"), ["device_id"], "ts", ["filename"])
         scored = score_trailing(spark, numbered, model, ["device_id"])
         cols = ["device_id", "filename", "ts", "seq", "total", "warming_up", "forecast", "alert"]
         scored.select(*cols).write.parquet(path + "/scored")
