@@ -20,7 +20,7 @@ from fleetcast.plans.forecasting import TRAINING_MODEL, continue_fit
 from fleetcast.session import run_dir
 from fleetcast.sources.tables import MODEL_CHECKPOINTS, SENSOR_MESSAGES, read_table
 from fleetcast.sources.topic import decode_messages, stream_topic
-from fleetcast.streaming.monitor import monitor, totals_stream
+from fleetcast.streaming.monitor import totals_stream
 from fleetcast.streaming.sinks import monitor_sink, read_appended, read_latest_version, write_batch
 
 MONITOR_MODEL = 102
@@ -43,27 +43,22 @@ def start_monitor(
     emit_windows: bool = False,
     trigger: dict | None = None,
     board: bool = True,
-    state: bool = True,
+    notify: bool = False,
 ) -> StreamingQuery:
     """Start the monitor over a streaming topic frame. Scored rows, alerts, the status
-    board and the per-robot state go under ``out_dir``; progress and robot state are
-    checkpointed in ``out_dir/_checkpoint`` so a restart resumes exactly."""
+    board, the per-robot state and the messages of the alert topic go under ``out_dir``;
+    progress is checkpointed in ``out_dir/_checkpoint`` so a restart resumes exactly."""
     if model is not None:
         channels, gate = model.channels, model.gate
         check_shippable(model)
         length = int(model.length)
     if length is None:
         raise ValueError("give a model or a window length")
-    out = monitor(spark, totals_stream(source, channels, gate), length)
     # Per micro-batch counts, reported in the query progress (observedMetrics).
-    out = out.observe(
-        "monitor_counts",
-        F.count(F.when(F.col("kind") == "message", 1)).alias("messages"),
-        F.count(F.when(F.col("kind") == "carry", 1)).alias("carried_totals"),
-    )
+    totals = totals_stream(source, channels, gate).observe("monitor_counts", F.count(F.lit(1)).alias("messages"))
     return (
-        out.writeStream.foreachBatch(
-            monitor_sink(spark, out_dir, model, length, board=board, state=state, windows=emit_windows)
+        totals.writeStream.foreachBatch(
+            monitor_sink(spark, out_dir, model, length, board=board, windows=emit_windows, notify=notify)
         )
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(**(trigger or {"availableNow": True}))
@@ -117,7 +112,7 @@ def run_stored_monitor(
     with_log: bool = False,
     out_dir: str | None = None,
     board: bool = False,
-    state: bool = False,
+    notify: bool = False,
     model: Forecaster | None = None,
 ) -> tuple[str, int]:
     """Run the monitor over the stored topic until caught up; returns (folder, L). Scores
@@ -128,7 +123,7 @@ def run_stored_monitor(
     queries = [
         start_monitor(
             spark, stored_topic_stream(spark, base), out_dir, model, length, emit_windows=emit_windows, board=board,
-            state=state,
+            notify=notify,
         )
     ]
     if with_log:
@@ -180,7 +175,7 @@ def device_status_board(spark: SparkSession, base: str, model_id: int = MONITOR_
 
 def stream_alert_counts(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
     """Running per-robot message, scored and alert counts kept by the monitor state."""
-    out_dir, length = run_stored_monitor(spark, base, model_id, state=True)
+    out_dir, length = run_stored_monitor(spark, base, model_id)
     state = read_latest_version(spark, f"{out_dir}/state")
     return state.select(
         "device_id",
@@ -193,7 +188,7 @@ def stream_alert_counts(spark: SparkSession, base: str, model_id: int = MONITOR_
 
 def stream_device_state(spark: SparkSession, base: str, length: int = 100) -> DataFrame:
     """Per-robot monitor state after the whole stream: count, last offset, last totals."""
-    out_dir, _ = run_stored_monitor(spark, base, None, length=length, state=True)
+    out_dir, _ = run_stored_monitor(spark, base, None, length=length)
     return read_latest_version(spark, f"{out_dir}/state").select("device_id", "seq", "last_offset", "buffer")
 
 

@@ -1,61 +1,32 @@
-"""Per-robot stream monitor.
-
-Usable messages are totalled, then one stateful step per robot (``applyInPandasWithState``)
-numbers them in offset order, tracks the largest event time seen and keeps the last L
-totals. The state per robot is bounded: a counter, the last offset, L doubles and a
-time. It lives in the query's checkpoint, so a restart resumes with numbering and
-windows intact.
-
-The step does only this cheap sequential work and emits three kinds of rows:
-``message`` rows (one per message, with its seq), ``carry`` rows (the robot's last
-L - 1 totals from before the micro-batch) and one ``state`` row per robot touched.
-Forecasting happens in the micro-batch sink (:mod:`fleetcast.streaming.sinks`) with the
-block-wise batch scorer over messages and carried totals, so a busy robot's forecasts
-are spread over many tasks rather than computed in its state step.
+"""Per-robot stream monitor: the part of a micro-batch's work that depends on what came
+before.
+
+Each robot's usable messages are numbered in offset order across micro-batches. What has to
+be remembered of a robot is one row: its counter, its last L totals, the largest event time
+and its alerts so far. Those rows form a table with one version per micro-batch, so a retried
+or restarted batch starts from the same version again.
+
+Messages are numbered inside (robot, offset range) groups, and only the small table of ranges
+is ordered per robot. A busy robot, or the whole backlog of one on the first run, is therefore
+spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fleetcast.functions.channels import CHANNELS
 from fleetcast.functions.columns import active, quoted, row_total
-from fleetcast.session import ship_package
 from fleetcast.sources.topic import decode_messages
 
-_DOUBLES = T.ArrayType(T.DoubleType())
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("last_offset", T.LongType()),
-        T.StructField("buffer", _DOUBLES),
-        T.StructField("max_ts_ns", T.LongType()),
-    ]
+STATE_SCHEMA = (
+    "device_id long, seq long, last_offset long, buffer array<double>, max_ts timestamp, alert boolean, "
+    "n_alerts long, last_alert_ts timestamp"
 )
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("device_id", T.LongType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("total", T.DoubleType()),
-        T.StructField("prior_max_ts", T.TimestampType()),
-        T.StructField("buffer", _DOUBLES),
-    ]
-)
-_NAMES = OUTPUT_SCHEMA.fieldNames()
-_NAT = np.iinfo(np.int64).min
+OFFSET_RANGE = 100_000
 
 
 def totals_stream(
@@ -72,97 +43,60 @@ def totals_stream(
     return msg.select("device_id", "partition", "offset", "ts", row_total(channels).alias("total"))
 
 
-def _step_function(length: int):
-    def step(key, batches, state):
-        device = int(key[0])
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values("offset", kind="stable").reset_index(drop=True)
-        if state.exists:
-            seq0, last_offset, buffer, max_ns = state.get
-            buffer = np.asarray(buffer if buffer is not None else [], dtype=np.float64)
-        else:
-            seq0, last_offset, buffer, max_ns = 0, None, np.zeros(0), None
-        n = len(pdf)
-        totals = pdf["total"].to_numpy(dtype=np.float64)
-        seqs = seq0 + 1 + np.arange(n, dtype=np.int64)
-
-        ts_ns = pdf["ts"].astype("int64").to_numpy()
-        running = np.maximum.accumulate(ts_ns) if n else ts_ns
-        prior = np.concatenate([[_NAT], running[:-1]]) if n else running
-        if max_ns is not None:
-            prior = np.maximum(prior, max_ns)
-        new_max = int(running[-1]) if n else max_ns
-        if max_ns is not None and new_max is not None:
-            new_max = max(new_max, int(max_ns))
-        new_buffer = np.concatenate([buffer, totals])[-length:]
-        new_seq = int(seq0 + n)
-        new_last_offset = int(pdf["offset"].iloc[-1]) if n else last_offset
-        state.update((new_seq, new_last_offset, new_buffer.tolist(), new_max))
-
-        yield pd.DataFrame(
-            {
-                "kind": "message",
-                "device_id": device,
-                "partition": pdf["partition"].astype("int32"),
-                "offset": pdf["offset"].astype("int64"),
-                "ts": pdf["ts"],
-                "seq": seqs,
-                "total": totals,
-                "prior_max_ts": pd.Series(prior.astype(np.int64).view("datetime64[ns]")),
-                "buffer": [None] * n,
-            }
-        )[_NAMES]
-        carried = buffer[-(length - 1):] if length > 1 else buffer[:0]
-        k = len(carried)
-        if k:
-            yield pd.DataFrame(
-                {
-                    "kind": "carry",
-                    "device_id": device,
-                    "partition": np.full(k, -1, dtype=np.int32),
-                    "offset": np.full(k, -1, dtype=np.int64),
-                    "ts": pd.Series([pd.NaT] * k, dtype="datetime64[ns]"),
-                    "seq": seq0 - k + 1 + np.arange(k, dtype=np.int64),
-                    "total": carried,
-                    "prior_max_ts": pd.Series([pd.NaT] * k, dtype="datetime64[ns]"),
-                    "buffer": [None] * k,
-                }
-            )[_NAMES]
-        yield pd.DataFrame(
-            {
-                "kind": ["state"],
-                "device_id": [device],
-                "partition": np.array([-1], dtype=np.int32),
-                "offset": [new_last_offset],
-                "ts": pd.Series([pd.NaT], dtype="datetime64[ns]"),
-                "seq": [new_seq],
-                "total": [np.nan],
-                "prior_max_ts": pd.Series([pd.NaT], dtype="datetime64[ns]"),
-                "buffer": [new_buffer],
-            }
-        )[_NAMES]
-
-    return step
-
-
-def monitor(spark: SparkSession, totals: DataFrame, length: int) -> DataFrame:
-    """Apply the per-robot stateful step (numbering, running max time, last ``length``
-    totals) to a streaming frame of totals."""
-    ship_package(spark)
-    return totals.groupBy("device_id").applyInPandasWithState(
-        _step_function(int(length)), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def number_messages(totals: DataFrame, state: DataFrame, offset_range: int = OFFSET_RANGE) -> DataFrame:
+    """Add ``seq``, continuing each robot's counter in ``state``, and ``prior_max_ts``, the
+    largest event time among the robot's earlier messages (null for its first)."""
+    ranged = totals.withColumn("_range", F.floor(F.col("offset") / F.lit(offset_range)).cast("long"))
+    inside = Window.partitionBy("device_id", "_range").orderBy("offset")
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    # Asked for explicitly, so that input already partitioned by robot is split up too.
+    local = ranged.repartition("device_id", "_range").select(
+        "*", F.row_number().over(inside).alias("_rank"), F.max("ts").over(before).alias("_prior"))
+    earlier = Window.partitionBy("device_id").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("device_id", "_range").agg(F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_max"))
+    ranges = ranges.join(state.select("device_id", "seq", "max_ts"), "device_id", "left").select(
+        "device_id", "_range",
+        (F.coalesce("seq", F.lit(0)) + F.coalesce(F.sum("_n").over(earlier), F.lit(0))).alias("_before"),
+        F.greatest("max_ts", F.max("_max").over(earlier)).alias("_before_max"),
+    )
+    return local.join(ranges, ["device_id", "_range"]).select(
+        *totals.columns, (F.col("_before") + F.col("_rank")).alias("seq"),
+        F.greatest("_prior", "_before_max").alias("prior_max_ts"),
     )
 
 
-def series_rows(out: DataFrame) -> DataFrame:
-    """Messages and carried totals of a micro-batch, the input of the batch scorer."""
-    return out.where(F.col("kind").isin("message", "carry")).select(
-        "device_id", "partition", "offset", "ts", "seq", "total", "prior_max_ts",
-        (F.col("kind") == "message").alias("is_message"),
-    )
+def with_carried_totals(numbered: DataFrame, state: DataFrame) -> DataFrame:
+    """The numbered messages and, for their robots, the totals remembered from before, which
+    complete the first windows. ``is_message`` tells them apart."""
+    carried = state.join(numbered.select("device_id").distinct(), "device_id", "left_semi")
+    carried = carried.select("device_id", "seq", F.size("buffer").alias("_n"), F.posexplode("buffer").alias("_at", "total"))
+    carried = carried.select("device_id", (F.col("seq") - F.col("_n") + F.col("_at") + 1).alias("seq"), "total")
+    series = numbered.withColumn("is_message", F.lit(True)).unionByName(carried, allowMissingColumns=True)
+    return series.withColumn("is_message", F.coalesce("is_message", F.lit(False)))
 
 
-def state_rows(out: DataFrame) -> DataFrame:
-    return out.where(F.col("kind") == "state").select(
-        "device_id", "seq", F.col("offset").alias("last_offset"), "buffer"
+def next_state(scored: DataFrame, state: DataFrame, length: int) -> DataFrame:
+    """The state after a micro-batch: ``scored`` holds its messages and carried totals."""
+    messages = scored.where("is_message")
+    counted = messages.groupBy("device_id").agg(
+        F.max("seq").alias("seq"), F.max("offset").alias("last_offset"), F.max("ts").alias("max_ts"),
+        F.max_by("alert", "seq").alias("alert"), F.count_if("alert").alias("n_alerts"),
+        F.max(F.when(F.col("alert"), F.col("ts"))).alias("last_alert_ts"),
     )
+    tail = scored.select("device_id", "total", F.col("seq").alias("_seq")).join(counted.select("device_id", "seq"), "device_id")
+    tail = tail.where(F.col("_seq") > F.col("seq") - length).groupBy("device_id").agg(
+        F.array_sort(F.collect_list(F.struct("_seq", "total"))).getField("total").alias("buffer"))
+    latest = F.max_by(F.struct("seq", "last_offset", "buffer", "alert"), "seq").alias("_latest")
+    both = state.unionByName(counted.join(tail, "device_id"))
+    return both.groupBy("device_id").agg(
+        latest, F.max("max_ts").alias("max_ts"), F.sum("n_alerts").alias("n_alerts"), F.max("last_alert_ts").alias("last_alert_ts"),
+    ).select("device_id", "_latest.*", "max_ts", "n_alerts", "last_alert_ts")
+
+
+def alert_changes(messages: DataFrame, state: DataFrame) -> DataFrame:
+    """Messages whose alert differs from that of the robot's message before, as ``kind``
+    'raised' or 'cleared'. Before its first message a robot has no alert."""
+    last = messages.select("device_id", "seq", "alert").unionByName(state.select("device_id", "seq", "alert"))
+    last = last.select("device_id", (F.col("seq") + 1).alias("seq"), F.col("alert").alias("_was"))
+    changed = messages.join(last, ["device_id", "seq"], "left").where(F.col("alert") != F.coalesce("_was", F.lit(False)))
+    return changed.withColumn("kind", F.when(F.col("alert"), "raised").otherwise("cleared")).drop("_was")

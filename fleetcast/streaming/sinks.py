@@ -3,8 +3,9 @@ batch that is retried after a failure replaces its own output instead of adding
 
 * ``scored``: every monitored message (append-only table, one folder per batch)
 * ``alerts``: the alerting messages (append-only feed)
+* ``notifications``: messages for an alert topic, when asked
 * ``board``: latest row per robot, upserted (a new full version per batch)
-* ``state``: latest per-robot state, upserted the same way
+* ``state``: what the next micro-batch must know of each robot, upserted the same way
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql.utils import AnalysisException
 
 from fleetcast.operators.forecaster import score_trailing
 from fleetcast.operators.series import trailing_windows
-from fleetcast.streaming.monitor import series_rows, state_rows
+from fleetcast.streaming.monitor import STATE_SCHEMA, alert_changes, next_state, number_messages, with_carried_totals
 
 BOARD_COLUMNS = ["device_id", "seq", "offset", "ts", "total", "warming_up", "forecast", "alert"]
 MESSAGE_COLUMNS = ["device_id", "partition", "offset", "ts", "seq", "total", "warming_up", "forecast", "alert",
                    "prior_max_ts", "window"]
+NOTICE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+#: Versions of an upserted table that stay readable while newer ones are written.
+KEPT_VERSIONS = 10
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> None:
@@ -68,11 +72,15 @@ def upsert_latest(spark: SparkSession, rows: DataFrame, path: str, batch_id: int
     latest_per_key(merged, key, order).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
 
 
-def score_batch(spark: SparkSession, batch: DataFrame, model, length: int, windows: bool = False) -> DataFrame:
-    """Scored messages of one micro-batch: trailing-window forecasts from the messages and
-    the carried totals, computed block-wise (:func:`score_trailing`), so a busy robot is
-    spread over seq blocks; without a model, forecasts stay null."""
-    series = series_rows(batch)
+def remove_version(spark: SparkSession, path: str, version: int) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version={version}")
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def score_series(spark: SparkSession, series: DataFrame, model, length: int, windows: bool = False) -> DataFrame:
+    """Trailing-window forecasts of a numbered series, computed block-wise
+    (:func:`score_trailing`), so a busy robot is spread over seq blocks; without a model,
+    forecasts stay null."""
     if model is not None:
         scored = score_trailing(spark, series, model, ["device_id"])
     else:
@@ -83,60 +91,51 @@ def score_batch(spark: SparkSession, batch: DataFrame, model, length: int, windo
         )
     if windows:
         w = trailing_windows(series.select("device_id", "seq", "total"), ["device_id"], length)
-        scored = scored.join(w, on=["device_id", "seq"], how="left")
-    else:
-        scored = scored.withColumn("window", F.lit(None).cast("array<double>"))
-    return scored.where("is_message").drop("is_message")
-
-
-def upsert_state(spark: SparkSession, state: DataFrame, alerts: DataFrame, path: str, batch_id: int) -> None:
-    """Merge a micro-batch's per-robot state rows and alert counts into the state table:
-    counter, last offset and buffer from the batch, alert counts added, the last alert
-    time kept at its maximum. Version ``batch_id`` is rebuilt from the version before."""
-    counts = alerts.groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_last")
-    )
-    incoming = state.join(counts, on="device_id", how="left").select(
-        "device_id", "seq", "last_offset", "buffer",
-        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("n_alerts"), F.col("_last").alias("last_alert_ts"),
-    )
-    previous = read_latest_version(spark, path, before=batch_id)
-    if previous is None:
-        merged = incoming
-    else:
-        p, i = previous.alias("p"), incoming.alias("i")
-        merged = p.join(i, F.col("p.device_id") == F.col("i.device_id"), "full_outer").select(
-            F.coalesce("i.device_id", "p.device_id").alias("device_id"),
-            F.coalesce("i.seq", "p.seq").alias("seq"),
-            F.coalesce("i.last_offset", "p.last_offset").alias("last_offset"),
-            F.coalesce("i.buffer", "p.buffer").alias("buffer"),
-            (F.coalesce("p.n_alerts", F.lit(0)) + F.coalesce("i.n_alerts", F.lit(0))).alias("n_alerts"),
-            F.greatest("p.last_alert_ts", "i.last_alert_ts").alias("last_alert_ts"),
-        )
-    merged.write.mode("overwrite").parquet(f"{path}/version={batch_id}")
+        return scored.join(w, on=["device_id", "seq"], how="left")
+    return scored.withColumn("window", F.lit(None).cast("array<double>"))
+
+
+def notifications(changes: DataFrame) -> DataFrame:
+    """Alert changes as keyed JSON messages."""
+    body = F.to_json(F.struct("device_id", "seq", "kind", "offset", "ts", "total", "forecast"), {"timestampFormat": NOTICE_TIME})
+    return changes.select(F.col("device_id").cast("string").alias("key"), body.alias("value"), "seq")
 
 
 def monitor_sink(spark: SparkSession, out_dir: str, model=None, length: int | None = None, board: bool = True,
-                 state: bool = True, windows: bool = False):
-    """foreachBatch function: score the micro-batch, write the scored messages and the
-    alerts, and upsert the status board and the per-robot state when asked."""
+                 windows: bool = False, notify: bool = False):
+    """foreachBatch function: number and score the micro-batch's totals, write the scored
+    messages and the alerts, and keep the per-robot state and, when asked, the status board
+    and the alert topic. Of its own versions of state and board it keeps the newest few."""
     length = int(model.length) if model is not None else int(length)
+    written: list[int] = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        state = read_latest_version(spark, f"{out_dir}/state", before=batch_id)
+        if state is None:
+            state = spark.createDataFrame([], STATE_SCHEMA)
         batch = batch.persist()
-        msgs = score_batch(spark, batch, model, length, windows).persist()
+        series = with_carried_totals(number_messages(batch, state), state).persist()
+        scored = score_series(spark, series, model, length, windows).persist()
+        msgs = scored.where("is_message")
         try:
             cols = [c for c in MESSAGE_COLUMNS if windows or c != "window"]
             write_batch(msgs.select(*cols), f"{out_dir}/scored", batch_id)
             alerts = msgs.where(F.col("alert")).select("device_id", "offset", "ts", "seq", "total", "forecast")
             write_batch(alerts, f"{out_dir}/alerts", batch_id)
+            if notify:
+                due = notifications(alert_changes(msgs, state)).repartition("key").sortWithinPartitions("key", "seq")
+                write_batch(due.select("key", "value"), f"{out_dir}/notifications", batch_id)
             if board:
                 upsert_latest(spark, msgs.select(*BOARD_COLUMNS), f"{out_dir}/board", batch_id, "device_id", "seq")
-            if state:
-                upsert_state(spark, state_rows(batch), alerts, f"{out_dir}/state", batch_id)
+            next_state(scored, state, length).write.mode("overwrite").parquet(f"{out_dir}/state/version={batch_id}")
         finally:
-            msgs.unpersist()
-            batch.unpersist()
+            for kept in (scored, series, batch):
+                kept.unpersist()
+        written.append(batch_id)
+        if len(written) > KEPT_VERSIONS:
+            old = written.pop(0)
+            for table in ("state", "board") if board else ("state",):
+                remove_version(spark, f"{out_dir}/{table}", old)
 
     return sink
 
