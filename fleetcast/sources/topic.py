@@ -7,12 +7,16 @@ anything else is quarantined with the first reason that applies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from fleetcast.functions.channels import CHANNELS
 from fleetcast.functions.columns import utc_time
+from fleetcast.operators.series import sequence_index
 
 TOPIC = "sensor_record"
 TOPIC_SCHEMA = T.StructType(
@@ -137,11 +141,13 @@ def stream_topic(
     return reader.parquet(source)
 
 
-def encode_snapshots(snapshots: DataFrame, channels=tuple(CHANNELS), key: str = "device_id") -> DataFrame:
+def encode_snapshots(
+    snapshots: DataFrame, channels=tuple(CHANNELS), key: str = "device_id", keep: Sequence[str] = ()
+) -> DataFrame:
     """Snapshots (file name, TimeStamp text, one column per channel) as topic messages:
     the robot id as the message key, so a robot's messages share a partition and keep
     their order, and a flat JSON object as the value. Missing channels are written as
-    0.0 so that no field is left out."""
+    0.0 so that no field is left out. The columns ``keep`` stay beside the message."""
     from fleetcast.functions.columns import quoted, zero_if_missing
 
     payload = F.struct(
@@ -149,7 +155,7 @@ def encode_snapshots(snapshots: DataFrame, channels=tuple(CHANNELS), key: str =
         F.col("TimeStamp").alias("TimeStamp"),
         *[zero_if_missing(quoted(c)).alias(c) for c in channels],
     )
-    return snapshots.select(F.col(key).cast("string").alias("key"), F.to_json(payload).alias("value"))
+    return snapshots.select(F.col(key).cast("string").alias("key"), F.to_json(payload).alias("value"), *keep)
 
 
 def publish(messages: DataFrame, target: str, fmt: str = "kafka", options: dict | None = None) -> None:
@@ -160,3 +166,22 @@ def publish(messages: DataFrame, target: str, fmt: str = "kafka", options: dict
         messages.select("key", "value").write.format("kafka").option("topic", target).options(**(options or {})).save()
         return
     messages.select("key", "value").write.mode("append").parquet(target)
+
+
+def publish_in_order(messages: DataFrame, target: str, time_col: str, ties: Sequence[str] = (), partitions: int = 12) -> None:
+    """Append (key, value) messages to the ``target`` folder with what a broker would add: the
+    partition, chosen by key, and offsets in (time, ties) order that follow those already
+    there. The stream reader and the monitor take such a folder as a topic. The messages are
+    read twice, so checkpoint them first if they are costly to compute."""
+    spark = messages.sparkSession
+    placed = messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+    numbered = sequence_index(placed, ["partition"], time_col, ties, seq_col="offset")
+    try:
+        there = spark.read.schema(TOPIC_SCHEMA).parquet(target)
+    except AnalysisException:  # nothing published yet
+        there = spark.createDataFrame([], TOPIC_SCHEMA)
+    last = there.groupBy("partition").agg(F.max("offset").alias("_last"))
+    numbered.join(F.broadcast(last), "partition", "left").select(
+        F.lit(TOPIC).alias("topic"), "partition", (F.col("offset") + F.coalesce("_last", F.lit(0))).alias("offset"),
+        "key", "value", F.current_timestamp().alias("arrival_ts"),
+    ).write.mode("append").parquet(target)
