@@ -17,12 +17,13 @@ from fleetcast.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no letters, or no language ahead."""
+    """Drop documents whose language cannot be told: no letters, or no language clearly ahead.
+    Where only one language is labelled, every text with letters counts as that language."""
     model = language.train_language_model(docs.select("doc_id", "text", "lang"))
     if model is None:  # nothing to learn from: only texts without letters can be rejected
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.identify_language(docs, model)
-    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > 1 / len(model.languages))).select(docs.columns)
+    return found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= language.LEAST_SCORE)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,9 @@ from fleetcast.llm.arrow_text import bounded, text_bytes
 from fleetcast.session import ship_package
 
 UNKNOWN = "und"
+#: Score from which a language counts as told. Of 12,820 labelled texts the network had not
+#: seen, 0.9 % of those it named rightly scored lower, and 66 % of those it named wrongly.
+LEAST_SCORE = 0.6
 WINDOW = 256
 
 
