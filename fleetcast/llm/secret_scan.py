@@ -79,9 +79,24 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
 
-#: Headers of private key blocks, prefixed service tokens, signed web tokens.
+_KEY_NAME = r"[A-Z\x20]{0,30}PRIVATE\x20KEY-----"
+_BASE64 = r"[A-Za-z0-9+/=]"
+#: Line ends, also as written inside a quoted string.
+_BREAK = r"(?:[\x20\t]*+(?:\r?\n|(?:\\++[rn])++))"
+_GAP = r"(?:\s|\\++[rn])"
+#: A private key from its first line to its last. Without a last line it ends with the base64
+#: text: long words of it and the shorter rest, which otherwise must fill a line.
+PRIVATE_KEY = (
+    rf"-----BEGIN\x20{_KEY_NAME}(?:"
+    rf"[^-]*+(?:-(?!----)[^-]*+)*+-{{5,}}END\x20{_KEY_NAME}"
+    rf"|(?:{_GAP}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:{_GAP}*+{_BASE64}{{16,}}+)++(?:[\x20\t]++{_BASE64}++)?+)?+"
+    rf"(?:{_BREAK}++{_BASE64}++(?={_BREAK}|[\x20\t\"']*+\z))?+)"
+)
+
+#: Private key blocks, prefixed service tokens, signed web tokens.
 EXTRA_RULES = (
-    SecretRule("pem", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    SecretRule("pem", PRIVATE_KEY, version=2),
     SecretRule("prefixed", r"\b(gh[oprsu]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|glpat-[A-Za-z0-9_-]{20,})"),
     SecretRule("jwt", r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
