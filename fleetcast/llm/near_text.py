@@ -7,7 +7,9 @@ Equal registers of two texts then estimate the probability Jaccard similarity of
 weighted sets. Arrivals later than the time by which all registers are filled cannot
 matter, so generation stops there and a long text costs hardly more than a short one.
 
-Texts that agree on a whole band of registers are candidates. A band shared by thousands
+A second signature with all weights 1 estimates the similarity of the plain sets, by which
+near-copies are defined, so texts that repeat a passage a different number of times are
+found too. Texts that agree on a whole band of registers are candidates. A band shared by thousands
 of texts is not expanded into pairs: each member is first compared with one leader, and
 texts that are not yet in one group are compared further only if they share a rare
 shingle. Every comparison counts shared shingles exactly.
@@ -131,10 +133,16 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.unique(shingle_keys(*text_bytes(batch.column("text"))), return_counts=True)
         rows = (keys >> np.uint64(HASH_BITS)).astype(np.int64)
         shingles = keys & np.uint64(2**HASH_BITS - 1)
-        bands = band_keys(signatures(rows, shingles, 1 + np.log(counts), batch.num_rows)).view(np.int64)
+        weighted = band_keys(signatures(rows, shingles, 1 + np.log(counts), batch.num_rows))
+        # Without repeats both signatures are the same, and a text lists each band once.
+        repeats = np.bincount(rows, counts > 1, batch.num_rows)[rows] > 0
+        plain = band_keys(signatures(rows[repeats], shingles[repeats], np.ones(repeats.sum()), batch.num_rows))
+        has_repeats = np.bincount(rows[repeats], minlength=batch.num_rows) > 0
+        listed = np.concatenate([np.ones(weighted.shape, bool), (plain != weighted) & has_repeats[:, None]], axis=1)
+        bands = np.concatenate([weighted, plain], axis=1)[listed].view(np.int64)
         size = np.bincount(rows, minlength=batch.num_rows)
-        offsets = np.arange(0, bands.size + 1, bands.shape[1], dtype=np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.reshape(-1)))
+        offsets = np.concatenate([[0], np.cumsum(listed.sum(axis=1))]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands))
         yield pa.RecordBatch.from_arrays(
             [batch.column("id"), batch.column("copy"), pa.array(size, pa.int64()), lists], names=["id", "copy", "size", "bands"])
 

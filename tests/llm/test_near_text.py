@@ -44,6 +44,9 @@ def made_up_texts():
             texts.append(" ".join(text))
     for _ in range(30):  # unrelated texts that share a passage
         texts.append(" ".join(write(100) + passage + write(50)))
+    for _ in range(40):  # near-copies, one of which repeats a passage many times
+        body, footer = write(100), write(20)
+        texts += [" ".join(body + footer), " ".join(body[:92] + write(5) + footer * 50)]
     texts += [texts[0]] * 4 + ["one two three", "one two three", "one two four", "a b c d e", "a b c d e f"]
     texts += [None, None, "", " \n\t ", "été " * 300, "été " * 300, "word " * 50_000]
     return dict(enumerate(texts))
