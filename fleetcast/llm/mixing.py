@@ -9,17 +9,22 @@ source is less than one block away from its target (proportionate-fair schedulin
 rounds share one slot pattern, which makes the place of any document plain arithmetic on
 its rank within its source.
 
-Nothing is dropped. The schedule runs until the source with the most blocks per slot has
-been used once; scarcer sources start over, ``max_passes`` times at most, and then leave
-their slots empty.
+Sources that weigh less than one slot share the slots of a pool, which bounds the pattern
+and its broadcast by ``slots``. Within the pool, a source with share p has its k-th document
+due at (k + phase) / p, with a phase of its own between 0 and 1, and the pool's documents
+follow each other as they fall due.
 
-Ranks are computed inside (source, hash range) groups plus running totals of the group
-sizes, so a source with a third of all rows is spread over many tasks. Sources that weigh
-less than one slot are pooled, which bounds the pattern and its broadcast by ``slots``.
+Nothing is dropped. The schedule runs until every source has been used once; scarcer
+sources start over as often as their weight asks for. A ``max_passes`` limits that: the
+slots of a source that has reached it stay empty, and in the pool the others move up.
+
+Ranks are computed inside (source, hash range) groups, in the pool also inside ranges of
+due times, plus running totals of the group sizes, so a source with a third of all rows is
+spread over many tasks.
 
 Defined results: a null source counts as ''. Repeated rows are separate documents. An
-empty table gives an empty result. A column of ``docs`` named like an added one is
-replaced.
+empty table gives an empty result. Weights must be positive. A column of ``docs`` named
+like an added one is replaced.
 """
 
 from __future__ import annotations
@@ -30,8 +35,6 @@ from pyspark.sql import functions as F
 from fleetcast.llm.expressions import let
 from fleetcast.session import ensure_checkpoint_dir
 
-POOLED = "pooled sources"
-
 
 def tempered(rows: Column, power: float = 0.85) -> Column:
     """Default weight: source size to a power below 1, which lifts small sources."""
@@ -65,13 +68,15 @@ def slot_of(turn: Column, places: Column, slots: int) -> Column:
     return F.floor(turn / owned) * slots + F.get(places, (turn % owned).cast("int"))
 
 
-def round_plan(counts: DataFrame, weight: Column, slots: int, block_rows: int) -> DataFrame:
-    """At most ``slots`` + 1 rows: ``pool`` (a source, or the pooled ones), its ``rows``,
-    ``blocks`` and the ``places`` it owns in every round. ``counts`` has source and rows."""
-    weighed = counts.withColumn("weight", weight)
-    total = weighed.agg(F.sum("weight")).first()[0] or 1.0
-    pool = F.when(F.col("weight") * slots >= total, F.col("source")).otherwise(F.lit(POOLED))
-    pools = weighed.groupBy(pool.alias("pool")).agg(F.sum("rows").alias("rows"), F.sum("weight").alias("weight"))
+def round_plan(sources: DataFrame, total: float, slots: int, block_rows: int) -> DataFrame:
+    """At most ``slots`` + 1 rows: ``pool`` (a source, or null for the pooled ones), its
+    ``sources``, their ``weight``, the ``blocks`` until all of them have been used once and the
+    ``places`` it owns in every round. ``sources`` has source, rows, weight and pool."""
+    longest = F.max(F.col("rows") / F.col("weight")) * F.sum("weight")
+    pools = sources.groupBy("pool").agg(
+        F.count(F.lit(1)).alias("sources"), F.sum("weight").alias("weight"),
+        F.when(F.col("pool").isNull(), F.ceil(longest)).otherwise(F.sum("rows")).alias("rows"),
+    )
     # Whole slots by largest remainder; every pool owns at least one, taken from the largest.
     exact = F.col("weight") * slots / total
     by_rest = Window.partitionBy().orderBy(F.desc("rest"), "pool")
@@ -85,17 +90,28 @@ def round_plan(counts: DataFrame, weight: Column, slots: int, block_rows: int) -
         .withColumn("size_rank", F.row_number().over(Window.partitionBy().orderBy(F.desc("owned"), "pool")))
         .withColumn("owned", (F.col("owned") - F.when(F.col("size_rank") == 1, F.col("over")).otherwise(0)).cast("int"))
     )
-    listed = shared.agg(F.sort_array(F.collect_list(F.struct("pool", "rows", "owned"))).alias("pools"))
+    listed = shared.agg(F.sort_array(F.collect_list(F.struct("pool", "rows", "owned", "sources", "weight"))).alias("pools"))
     filled = listed.filter(F.size("pools") > 0).withColumn("order", slot_order(F.col("pools.owned"), slots))
     places = (
         filled.select("pools", F.posexplode("order").alias("slot", "i"))
         .groupBy("i").agg(F.sort_array(F.collect_list("slot")).alias("places"), F.first(F.get("pools", F.col("i"))).alias("p"))
     )
-    return places.select("p.pool", "p.rows", F.ceil(F.col("p.rows") / block_rows).alias("blocks"), "places")
+    return places.select("p.pool", "p.sources", "p.weight", F.ceil(F.col("p.rows") / block_rows).alias("blocks"), "places")
+
+
+def hash_share(*columns: Column) -> Column:
+    """A number from 0 to 1 drawn by hash."""
+    return F.xxhash64(*columns) / F.lit(2.0**64) + 0.5
+
+
+def running_totals(sizes: DataFrame, part: str, *group: str) -> DataFrame:
+    """``sizes`` with ``_before``, the sum of ``_n`` over the group's earlier parts."""
+    before = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
 
 
 def mix_sources(
-    docs: DataFrame, weight: Column | None = None, slots: int = 1000, block_rows: int = 16, max_passes: int = 4,
+    docs: DataFrame, weight: Column | None = None, slots: int = 1000, block_rows: int = 16, max_passes: int | None = None,
     source: str = "source", key: str = "doc_id",
 ) -> DataFrame:
     """``docs`` with ``pass`` (0 for the first use of a document) and ``position``, the
@@ -105,39 +121,89 @@ def mix_sources(
     ensure_checkpoint_dir(spark)
     name = F.coalesce(F.col(source), F.lit(""))
     counts = docs.groupBy(name.alias("source")).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
-    plan = round_plan(counts, tempered(F.col("rows")) if weight is None else weight, slots, block_rows)
+    weighed = counts.withColumn("weight", (tempered(F.col("rows")) if weight is None else weight).cast("double")).checkpoint()
+    known = weighed.agg(F.sum("weight").alias("weight"), F.sum("rows").alias("rows"),
+                        F.count_if(~F.coalesce(F.col("weight") > 0, F.lit(False))).alias("unweighted")).first()
+    if known["unweighted"]:
+        raise ValueError(f"{known['unweighted']} sources have no positive weight")
+    total, all_rows = known["weight"] or 1.0, known["rows"] or 1
+    sources = weighed.withColumn("pool", F.when(F.col("weight") * slots >= total, F.col("source")))
+    plan = round_plan(sources, total, slots, block_rows)
     plan = plan.withColumn("last_slot", slot_of(F.col("blocks") - 1, F.col("places"), slots)).checkpoint()  # a row per pool
-    end = F.lit(plan.agg(F.max("last_slot")).first()[0] or 0)
+    end = plan.agg(F.max("last_slot")).first()[0] or 0
 
-    # A document's pool, and its hash range within the pool; ranges hold few rows each.
+    # Hash ranges hold few rows each; only sources larger than one range have several.
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    all_rows = plan.agg(F.sum("rows")).first()[0] or 1
-    pools = F.broadcast(plan.select(F.col("pool").alias("_pool"), F.ceil(F.col("rows") * ranges / all_rows).alias("_ranges")))
-    named = F.broadcast(plan.select(F.col("pool").alias("_named")).filter(F.col("pool") != POOLED))
-
-    def placed(rows: DataFrame) -> DataFrame:
-        h = F.xxhash64(key)
-        with_pool = rows.join(named, name == F.col("_named"), "left").withColumn("_pool", F.coalesce("_named", F.lit(POOLED)))
-        part = F.floor((h / F.lit(2.0**64) + 0.5) * F.col("_ranges"))
-        return with_pool.drop("_named").join(pools, "_pool").withColumn("_h", h).withColumn("_part", part).drop("_ranges")
-
-    sizes = placed(docs.select(source, key)).groupBy("_pool", "_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_pool").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pool", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    ranked = (
-        placed(docs).withColumn("_rank", F.row_number().over(Window.partitionBy("_pool", "_part").orderBy("_h", key)))
-        .join(offsets, ["_pool", "_part"]).withColumn("_rank", F.col("_rank") - 1 + F.col("_before"))
-    )
-    details = F.broadcast(plan.select(F.col("pool").alias("_pool"), F.col("blocks").alias("_blocks"), F.col("places").alias("_places")))
-    block = F.floor(F.col("_rank") / block_rows)
-    in_all_rounds = F.size("_places") * (F.floor(end / slots) + 1)
-    last = F.least(in_all_rounds, F.col("_blocks") * max_passes) - 1
-    turn = F.col("_turn")
-    return (
-        ranked.join(details, "_pool")
-        .withColumn("_turn", F.explode(F.sequence(block, F.greatest(last, block), F.col("_blocks"))))
+    parts = F.ceil(F.col("rows") * ranges / all_rows)
+    large = F.broadcast(weighed.select(F.col("source").alias("_large"), parts.alias("_ranges")).filter("_ranges > 1"))
+    own = F.broadcast(plan.filter("pool is not null").select(
+        F.col("pool").alias("_own"), F.col("blocks").alias("_blocks"), F.col("places").alias("_places")))
+
+    def ranked(rows: DataFrame, details: DataFrame | None = None) -> DataFrame:
+        """``rows`` with ``_source`` and ``_rank``, the place of a document within its source,
+        and the ``details`` of that source."""
+        def placed(rows: DataFrame) -> DataFrame:
+            part = F.floor(hash_share(F.col(key)) * F.coalesce("_ranges", F.lit(1)))
+            with_ranges = rows.withColumn("_source", name).join(large, F.col("_source") == F.col("_large"), "left")
+            return with_ranges.withColumn("_part", part).drop("_large", "_ranges")
+
+        sizes = placed(rows.select(source, key)).groupBy("_source", "_part").agg(F.count(F.lit(1)).alias("_n"))
+        totals = running_totals(sizes, "_part", "_source")
+        if details is not None:  # joined here, a large source stays spread over its ranges
+            totals = totals.join(details, "_source")
+        order = Window.partitionBy("_source", "_part").orderBy(F.xxhash64(key), key)
+        return (
+            placed(rows).withColumn("_rank", F.row_number().over(order) - 1)
+            .join(totals, ["_source", "_part"])
+            .withColumn("_rank", F.col("_rank") + F.col("_before")).drop("_part", "_before")
+        )
+
+    def uses(first: Column, last: Column, step: Column) -> Column:
+        """One row for each use: ``first``, and every ``step`` further up to ``last``."""
+        limit = last if max_passes is None else F.least(last, step * max_passes - 1)
+        return F.explode(F.sequence(first, F.greatest(limit, first), step))
+
+    docs = docs.drop("pass", "position")
+    columns = [*(F.col(f"`{c}`") for c in docs.columns), "pass", "position"]
+    turn, block = F.col("_turn"), F.floor(F.col("_rank") / block_rows)
+    in_all_rounds = F.size("_places") * (end // slots + 1)
+    scheduled = (
+        ranked(docs.join(own.select("_own"), name == F.col("_own"), "left_semi")).join(own, F.col("_source") == F.col("_own"))
+        .withColumn("_turn", uses(block, in_all_rounds - 1, F.col("_blocks")))
         .withColumn("_slot", slot_of(turn, F.col("_places"), slots)).filter(F.col("_slot") <= end)
         .withColumn("pass", F.floor(turn / F.col("_blocks")).cast("int"))
-        .withColumn("position", F.col("_slot") * block_rows + F.col("_rank") % block_rows)
-        .drop("_pool", "_part", "_h", "_rank", "_before", "_blocks", "_places", "_turn", "_slot")
+        .withColumn("position", F.col("_slot") * block_rows + F.col("_rank") % block_rows).select(columns)
+    )
+    pool = plan.filter("pool is null").first()
+    if pool is None:
+        return scheduled
+
+    # Documents the pool emits until the end. Phases are random, so the number due by a time
+    # strays from that time by about the root of the number of sources.
+    blocks = len(pool["places"]) * (end // slots) + sum(p <= end % slots for p in pool["places"])
+    horizon = blocks * block_rows + 2.0 * pool["sources"] ** 0.5
+    shares = sources.filter("pool is null").select(
+        F.col("source").alias("_source"), F.col("rows").alias("_rows"), (F.col("weight") / pool["weight"]).alias("_share"),
+        hash_share(F.col("source"), F.lit("phase")).alias("_phase"))
+
+    def due(rows: DataFrame) -> DataFrame:
+        """Every use of the pooled documents in ``rows``, with its time and range of times."""
+        pooled = ranked(rows.join(own.select("_own"), name == F.col("_own"), "left_anti"), shares)
+        last = F.floor(horizon * F.col("_share") - F.col("_phase"))
+        return (
+            pooled.withColumn("_turn", uses(F.col("_rank"), last, F.col("_rows")))
+            .withColumn("_due", (turn + F.col("_phase")) / F.col("_share"))
+            .withColumn("_stretch", F.floor(F.col("_due") * ranges / horizon))
+        )
+
+    sizes = due(docs.select(source, key)).groupBy("_stretch").agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy("_stretch").orderBy("_due", "_source", "_turn")
+    place = F.col("_place") - 1 + F.col("_before")
+    return scheduled.unionByName(
+        due(docs).withColumn("_place", F.row_number().over(order))
+        .join(F.broadcast(running_totals(sizes, "_stretch")), "_stretch").withColumn("_place", place)
+        .withColumn("pass", F.floor(turn / F.col("_rows")).cast("int"))
+        .withColumn("_slot", slot_of(F.floor(F.col("_place") / block_rows), F.array(*map(F.lit, pool["places"])), slots))
+        .filter((F.col("_slot") <= end) | (F.col("pass") == 0))
+        .withColumn("position", F.col("_slot") * block_rows + F.col("_place") % block_rows).select(columns)
     )
