@@ -43,7 +43,8 @@ def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Quality of every document given its text, its source and its source's section."""
+    """Quality of every document given its text, its source and its language within the source.
+    The table has no URL, so source and language stand in for host and path."""
     docs = read_table(spark, tables, "documents")
     return site_quality.judge_by_site(docs, read_table(spark, tables, "labels"), host=F.col("source"), path=F.col("lang"))
 
