@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.llm import (
-    language, mixing, near_text, near_vectors, pieces, quality_rules, secret_scan, site_quality, token_store, url_filter,
+    language, mixing, near_text, near_vectors, packing, pieces, quality_rules, secret_scan, site_quality, token_store, url_filter,
 )
 from fleetcast.session import run_dir
 from fleetcast.sources.tables import read_table
@@ -99,6 +99,13 @@ def token_shards(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 1024 tokens."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    pieces = packing.pack_documents(docs, run_dir(spark, "packing"), tokenizer_path("byte_bpe_50k.json"), END_OF_DOCUMENT)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page's URL is allowed."""
     model = url_filter.fit_url_model(url_filter.labelled_urls(spark))

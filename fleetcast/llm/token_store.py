@@ -56,7 +56,8 @@ class PieceCache(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # a text's own "<|...|>" is ordinary text
+        # Marks such as "<|endoftext|>" have ids of their own, also inside a text.
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def encode(self, text: str) -> bytes:
@@ -73,7 +74,9 @@ class PieceCache(dict):
     def ids(self, text: str | None) -> bytes:
         if not text:
             return b""
-        return self.encode(text) if _BEYOND_LATIN(text) else b"".join(map(self.__getitem__, _PIECES(text)))
+        if _BEYOND_LATIN(text) or any(mark in text for mark in self.marks):
+            return self.encode(text)
+        return b"".join(map(self.__getitem__, _PIECES(text)))
 
 
 _CACHES: dict[str, PieceCache] = {}
