@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.functions.columns import outside_band, utc_hour, zero_if_missing
+from fleetcast.functions.columns import utc_hour, zero_if_missing
 from fleetcast.operators.history import channel_values
 from fleetcast.operators.series import prior_running_max, shift_target
 
@@ -98,26 +98,6 @@ def forecast_error_by_device(backtest: DataFrame) -> DataFrame:
     )
 
 
-def foresight(scored: DataFrame) -> DataFrame:
-    """One row about all forecasts that have a following value: count, error beside that of
-    assuming no change, departures from the safe band, those foreseen, and false alarms."""
-    paired = shift_target(scored.select("device_id", "seq", "total", "forecast"), ["device_id"], "total", 1)
-    rows = paired.where(F.col("forecast").isNotNull() & F.col("target").isNotNull())
-    root_mean_square = lambda error: F.sqrt(F.avg(error * error))
-    warned, left = outside_band(F.col("forecast")), outside_band(F.col("target"))
-    onset = left & ~outside_band(F.col("total"))
-    out = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        root_mean_square(F.col("forecast") - F.col("target")).alias("rmse"),
-        root_mean_square(F.col("total") - F.col("target")).alias("naive_rmse"),
-        F.count_if(onset).alias("n_onsets"),
-        F.count_if(onset & warned).alias("n_foreseen"),
-        F.count_if(warned & ~left).alias("n_false_alarms"),
-    )
-    skill = F.when(F.col("naive_rmse") != 0, 1 - F.col("rmse") / F.col("naive_rmse"))
-    return out.select("n", "rmse", "naive_rmse", skill.alias("skill"), "n_onsets", "n_foreseen", "n_false_alarms")
-
-
 def alert_causes(scored: DataFrame, rows: DataFrame, columns: list[str]) -> DataFrame:
     """Per episode and channel: the channel's mean in the episode (``level``), over the
     robot's rows without alert (``normal``), and the difference. ``rows`` holds the channel

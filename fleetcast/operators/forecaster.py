@@ -8,7 +8,8 @@ driver; sequences stay on the executors and are scored a whole Arrow batch at a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcast.functions.columns import nan_if_null, outside_band
+from fleetcast.functions.columns import SAFE_HIGH, SAFE_LOW, nan_if_null, outside_band
 from fleetcast.operators.rnn import AdamState, Forecaster, adam_step, forecast, loss_and_gradient, predict
 from fleetcast.operators.series import block_assign
 from fleetcast.session import ship_package
@@ -97,6 +98,30 @@ def load_saved(spark: SparkSession, path: str, model_name: str, step: int | None
     return forecaster_from_row(row)
 
 
+@dataclass(frozen=True)
+class SavedModel:
+    """Names a forecaster by the store it was saved to, its name and its step (the latest if
+    none is given)."""
+
+    store: str
+    name: str
+    step: int | None = None
+
+
+#: How jobs are told which forecaster to use: by its id in the table of checkpoints, by store,
+#: name and step, or by the forecaster itself.
+ModelChoice = int | SavedModel | Forecaster
+
+
+def find_model(checkpoints: DataFrame, choice: ModelChoice) -> Forecaster:
+    """The chosen forecaster's weights, on the driver."""
+    if isinstance(choice, Forecaster):
+        return choice
+    if isinstance(choice, SavedModel):
+        return load_saved(checkpoints.sparkSession, choice.store, choice.name, choice.step)
+    return load_forecaster(checkpoints, choice)
+
+
 def forecaster_record(model: Forecaster, saved_at=None) -> dict:
     """A checkpoint row for ``model``."""
     return {
@@ -289,6 +314,50 @@ def score_trailing_per_key(
     return scored.withColumn("alert", outside_band(F.col("forecast")))
 
 
+COMPARISON = "model_id long, n long, n_nan long, sse double, naive_sse double, n_onsets long, n_foreseen long, n_false_alarms long"
+
+
+def model_bundles(models: list[Forecaster]) -> Iterator[list[Forecaster]]:
+    """Models in bundles that may be shipped to every executor at once."""
+    bundle, weights = [], 0
+    for model in models:
+        size = len(check_shippable(model).flat())
+        if bundle and weights + size > MAX_BROADCAST_WEIGHTS:
+            yield bundle
+            bundle, weights = [], 0
+        bundle.append(model)
+        weights += size
+    if bundle:
+        yield bundle
+
+
+def compare_models(spark: SparkSession, series: DataFrame, models: list[Forecaster], block_rows: int = 8192) -> DataFrame:
+    """How well each of ``models`` forecasts a numbered series (device_id, seq, total and
+    ``target``, the value that followed): counts and summed squared errors, in one pass
+    over the series. A seq block is scored by all models in turn and gives one row for each."""
+    ship_package(spark)
+    length = max(int(m.length) for m in models)
+    shipped = spark.sparkContext.broadcast(models)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        outside = lambda v: np.isnan(v) | (v < SAFE_LOW) | (v > SAFE_HIGH)
+        for model in shipped.value:
+            scored = _score_block(rows, model, ["seq", "total", "target"], "total", "seq")
+            # A forecast that is NaN counts, a window that is not full does not.
+            ready = (scored["seq"] >= model.length).to_numpy() & scored["target"].notna().to_numpy()
+            forecasts, now, then = (scored[c].to_numpy(dtype=np.float64)[ready] for c in ("forecast", "total", "target"))
+            nan = np.isnan(forecasts)
+            onset, warned = outside(then) & ~outside(now), outside(forecasts)
+            found.append((model.model_id, len(now), nan.sum(), np.square(forecasts - then)[~nan].sum(), np.square(now - then).sum(),
+                          onset.sum(), (onset & warned).sum(), (warned & ~outside(then)).sum()))
+        return pd.DataFrame(found, columns=[c.split()[0] for c in COMPARISON.split(", ")])
+
+    assigned = block_assign(series, length, max(block_rows, length)).repartition("device_id", "_block")
+    parts = assigned.groupBy("device_id", "_block").applyInPandas(compare, COMPARISON)
+    return parts.groupBy("model_id").agg(*(F.sum(c).alias(c) for c in parts.columns[1:]))
+
+
 def path_ahead(spark: SparkSession, model: Forecaster, column, steps: int):
     """Array column of at least L values -> the next ``steps`` forecasts, each made from
     the last L values with the earlier forecasts appended."""
@@ -352,8 +421,8 @@ def fit(spark: SparkSession, sequences: DataFrame, model: Forecaster, epochs: in
 
     Returns the fitted model and a list of (epoch, sse, n): the loss measured with the
     weights right after epoch e's update, for each e in ``record_loss_after``. Those
-    values come from the next pass's gradient job; an extra pass measures the last
-    epoch when asked. Stops with an error if the loss is not finite."""
+    values come from the next pass's gradient job, that of the last epoch from an extra
+    pass. Stops with an error if a loss is not finite, the last one included."""
     wanted = set(int(e) for e in record_loss_after)
     theta = model.flat()
     state = AdamState(np.zeros_like(theta), np.zeros_like(theta))
@@ -367,9 +436,13 @@ def fit(spark: SparkSession, sequences: DataFrame, model: Forecaster, epochs: in
             history.append((epoch - 1, loss, n))
         theta = adam_step(theta, grad, state, rate, beta1, beta2, eps)
         current = current.with_flat(theta, step=model.step + epoch + 1)
-    if epochs - 1 in wanted:
+    if epochs:
+        # A last update can spoil the weights too, so its loss is measured in any case.
         loss, n, _ = gradient_pass(spark, sequences, current)
-        history.append((epochs - 1, loss, n))
+        if not np.isfinite(loss):
+            raise FloatingPointError("non-finite loss after the last epoch")
+        if epochs - 1 in wanted:
+            history.append((epochs - 1, loss, n))
     return current, history
 
 

@@ -217,23 +217,21 @@ def first_rows(
 ) -> DataFrame:
     """The first ``n`` rows of each key in (time, ties) order, ranked 1..n.
 
-    A local top-n inside (key, time bucket) groups keeps at most n candidates per bucket;
-    the final ranking then sees only those candidates, never a whole key."""
-    order = [F.col(time_col), *_cols(ties)]
-    bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    Rows are counted per time bucket first, and only the earliest buckets that together
+    hold ``n`` rows are ranked, so neither a long history nor a busy key costs more than
+    the count. ``df`` is read twice."""
+    keys, order = list(keys), [F.col(time_col), *_cols(ties)]
+    bucketed = df.withColumn("_bucket", F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long"))
+    counts = bucketed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    needed = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).where(F.col("_before") < n)
+    # A single bucket can still be large: ranked by itself, it keeps n rows.
     local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    candidates = (
-        df.withColumn("_bucket", bucket)
-        .repartition(*keys, "_bucket")
-        .withColumn("_r", F.row_number().over(local))
-        .where(F.col("_r") <= n)
-    )
+    first = bucketed.join(needed.select(*keys, "_bucket"), [*keys, "_bucket"]).repartition(*keys, "_bucket")
+    first = first.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= n)
     final = Window.partitionBy(*keys).orderBy(*order)
-    return (
-        candidates.withColumn(rank_col, F.row_number().over(final).cast("int"))
-        .where(F.col(rank_col) <= n)
-        .drop("_bucket", "_r")
-    )
+    ranked = first.withColumn(rank_col, F.row_number().over(final).cast("int")).where(F.col(rank_col) <= n)
+    return ranked.select(*df.columns, rank_col)
 
 
 def prior_running_max(

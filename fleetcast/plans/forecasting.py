@@ -16,7 +16,7 @@ from fleetcast.operators import forecaster as M
 from fleetcast.operators.history import model_rows, model_series, training_series
 from fleetcast.operators.rnn import Forecaster, initial_forecaster
 from fleetcast.operators.series import holdout_sequence as holdout
-from fleetcast.operators.series import sequence_batches, tail_values
+from fleetcast.operators.series import sequence_batches, shift_target, tail_values
 from fleetcast.operators.series import trailing_windows as windows
 from fleetcast.session import ensure_checkpoint_dir, run_dir
 from fleetcast.sources.tables import HISTORY_SNAPSHOTS, MODEL_CHECKPOINTS, read_table
@@ -26,8 +26,8 @@ TRAINING_MODEL = 103
 DEVICE_MODEL = "device-"  # name of a robot's own forecaster, followed by its id
 
 
-def _model(spark: SparkSession, base: str, model_id: int) -> Forecaster:
-    return M.load_forecaster(read_table(spark, base, MODEL_CHECKPOINTS), model_id)
+def _model(spark: SparkSession, base: str, choice: M.ModelChoice) -> Forecaster:
+    return M.find_model(read_table(spark, base, MODEL_CHECKPOINTS), choice)
 
 
 def _series(spark: SparkSession, base: str, model: Forecaster, once: bool = False) -> DataFrame:
@@ -41,80 +41,80 @@ def _series(spark: SparkSession, base: str, model: Forecaster, once: bool = Fals
     return series
 
 
-def score_history(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def score_history(spark: SparkSession, base: str, model: M.ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Every kept history row with its trailing-window forecast and alert."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     scored = M.score_trailing(spark, _series(spark, base, model), model, ["device_id"])
     return scored.select("device_id", "ts", "seq", "total", "warming_up", "forecast", "alert")
 
 
-def materialized_scores(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def materialized_scores(spark: SparkSession, base: str, model: M.ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Scored history written once to the shared checkpoint folder, for reports that read
     it in several branches (self-joins, running maxima): Spark would otherwise run the
     Python scoring once per branch."""
     ensure_checkpoint_dir(spark)
-    return score_history(spark, base, model_id).checkpoint(eager=True)
+    return score_history(spark, base, model).checkpoint(eager=True)
 
 
-def monitor_history(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def monitor_history(spark: SparkSession, base: str, model: M.ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Batch form of the stream monitor over the stored history: per robot total,
     trailing-window forecast and safe-band alert for every row."""
-    return score_history(spark, base, model_id)
+    return score_history(spark, base, model)
 
 
-def device_alert_summary(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def device_alert_summary(spark: SparkSession, base: str, model: M.ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Per robot alert counts, share, first alert and largest forecast."""
-    return A.device_alert_summary(score_history(spark, base, model_id))
+    return A.device_alert_summary(score_history(spark, base, model))
 
 
-def alert_episodes(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def alert_episodes(spark: SparkSession, base: str, model: M.ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Runs of consecutive alerting forecasts per robot."""
-    return A.alert_episodes(materialized_scores(spark, base, model_id))
+    return A.alert_episodes(materialized_scores(spark, base, model))
 
 
-def alert_rate_hourly(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def alert_rate_hourly(spark: SparkSession, base: str, model: M.ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Fleet-wide scored forecasts and alerts per hour."""
-    return A.alert_rate_hourly(score_history(spark, base, model_id))
+    return A.alert_rate_hourly(score_history(spark, base, model))
 
 
-def forecast_backtest(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def forecast_backtest(spark: SparkSession, base: str, model: M.ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Each one-step forecast with the value that followed."""
-    return A.forecast_backtest(materialized_scores(spark, base, model_id))
+    return A.forecast_backtest(materialized_scores(spark, base, model))
 
 
-def forecast_error_by_device(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def forecast_error_by_device(spark: SparkSession, base: str, model: M.ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Per robot accuracy of the one-step forecasts."""
-    return A.forecast_error_by_device(A.forecast_backtest(materialized_scores(spark, base, model_id)))
+    return A.forecast_error_by_device(A.forecast_backtest(materialized_scores(spark, base, model)))
 
 
-def training_sequences(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
+def training_sequences(spark: SparkSession, base: str, model: M.ModelChoice = TRAINING_MODEL) -> DataFrame:
     """Non-overlapping input and next-step target sequences per robot."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     return sequence_batches(_series(spark, base, model), ["device_id"], model.length, model.horizon)
 
 
-def holdout_sequence(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
+def holdout_sequence(spark: SparkSession, base: str, model: M.ModelChoice = TRAINING_MODEL) -> DataFrame:
     """Each robot's test sequence (last L targets and the inputs one step earlier)."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     return holdout(_series(spark, base, model, once=True), ["device_id"], model.length, model.horizon)
 
 
-def trailing_windows(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
+def trailing_windows(spark: SparkSession, base: str, model: M.ModelChoice = TRAINING_MODEL) -> DataFrame:
     """The window of the last L values ending at every point of each series."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     return windows(_series(spark, base, model), ["device_id"], model.length)
 
 
-def predict_sequence(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
+def predict_sequence(spark: SparkSession, base: str, model: M.ModelChoice = TRAINING_MODEL) -> DataFrame:
     """The saved forecaster's output at every step of every training sequence."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     seqs = sequence_batches(_series(spark, base, model), ["device_id"], model.length, model.horizon)
     return seqs.select("device_id", "batch_id", M.predict_column(spark, model, F.col("x")).alias("prediction"))
 
 
-def next_forecast_per_device(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
+def next_forecast_per_device(spark: SparkSession, base: str, model: M.ModelChoice = TRAINING_MODEL) -> DataFrame:
     """Forecast of each robot's next value from its latest window, with the alert flag."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     tail = tail_values(_series(spark, base, model, once=True), ["device_id"], model.length, extra=["ts"])
     fc = M.forecast_column(spark, model, F.col("values"))
     return tail.select("device_id", F.col("ts").alias("last_ts"), fc.alias("forecast")).withColumn(
@@ -126,10 +126,10 @@ def _squared_error(pred, actual):
     return F.aggregate(F.zip_with(pred, actual, lambda p, a: (p - a) * (p - a)), F.lit(0.0), lambda acc, e: acc + e)
 
 
-def forecast_loss(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
+def forecast_loss(spark: SparkSession, base: str, model: M.ModelChoice = TRAINING_MODEL) -> DataFrame:
     """Per robot summed and mean squared error of a saved forecaster over its training
     sequences."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     seqs = sequence_batches(_series(spark, base, model), ["device_id"], model.length, model.horizon)
     pred = seqs.select("device_id", "y", M.predict_column(spark, model, F.col("x")).alias("p"))
     per_seq = pred.select("device_id", _squared_error(F.col("p"), F.col("y")).alias("sse"))
@@ -143,9 +143,9 @@ def forecast_loss(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL
     )
 
 
-def forecast_vs_actual(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
+def forecast_vs_actual(spark: SparkSession, base: str, model: M.ModelChoice = TRAINING_MODEL) -> DataFrame:
     """Holdout targets and the forecaster's predictions, step by step."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     test = holdout(_series(spark, base, model, once=True), ["device_id"], model.length, model.horizon)
     pred = test.select("device_id", "y", M.predict_column(spark, model, F.col("x")).alias("p"))
     return pred.select("device_id", F.posexplode(F.arrays_zip("y", "p")).alias("k", "z")).select(
@@ -156,9 +156,9 @@ def forecast_vs_actual(spark: SparkSession, base: str, model_id: int = TRAINING_
     )
 
 
-def holdout_loss(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
+def holdout_loss(spark: SparkSession, base: str, model: M.ModelChoice = TRAINING_MODEL) -> DataFrame:
     """Per robot squared error on its holdout test sequence."""
-    pairs = forecast_vs_actual(spark, base, model_id)
+    pairs = forecast_vs_actual(spark, base, model)
     err = F.col("forecast") - F.col("actual")
     out = pairs.groupBy("device_id").agg(F.sum(err * err).alias("sse"), F.count(F.lit(1)).alias("n"))
     return out.withColumn("mse", F.col("sse") / F.col("n"))
@@ -173,25 +173,25 @@ def _cached_sequences(spark: SparkSession, base: str, model: Forecaster) -> Data
     return seqs.select("x", "y").checkpoint(eager=True)
 
 
-def loss_gradient(spark: SparkSession, base: str, model_id: int = TRAINING_MODEL) -> DataFrame:
+def loss_gradient(spark: SparkSession, base: str, model: M.ModelChoice = TRAINING_MODEL) -> DataFrame:
     """Gradient of the summed squared error over all training sequences, per weight."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     seqs = sequence_batches(_series(spark, base, model), ["device_id"], model.length, model.horizon)
     _, _, grad = M.gradient_pass(spark, seqs, model)
     return M.weights_frame(spark, model.with_flat(grad), value_col="grad")
 
 
 def fit_from_checkpoint(
-    spark: SparkSession, base: str, model_id: int = TRAINING_MODEL, epochs: int = 100, target: str | None = None
+    spark: SparkSession, base: str, model: M.ModelChoice = TRAINING_MODEL, epochs: int = 100, target: str | None = None
 ) -> DataFrame:
     """Continue training a saved forecaster with full-batch Adam and save the result as a
     new checkpoint (same name, a new id, step + epochs); returns the fitted weights."""
-    return M.weights_frame(spark, continue_fit(spark, base, model_id, epochs, target or run_dir(spark, "checkpoints")))
+    return M.weights_frame(spark, continue_fit(spark, base, model, epochs, target or run_dir(spark, "checkpoints")))
 
 
-def continue_fit(spark: SparkSession, base: str, model_id: int, epochs: int, store: str) -> Forecaster:
+def continue_fit(spark: SparkSession, base: str, model: M.ModelChoice, epochs: int, store: str) -> Forecaster:
     """Train a saved forecaster further on the whole history and save it under ``store``."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     fitted, _ = M.fit(spark, _cached_sequences(spark, base, model), model, epochs)
     fitted = replace(fitted, model_id=M.new_model_id())
     _save(spark, fitted, store)
@@ -199,10 +199,10 @@ def continue_fit(spark: SparkSession, base: str, model_id: int, epochs: int, sto
 
 
 def loss_history(
-    spark: SparkSession, base: str, model_id: int = TRAINING_MODEL, epochs: int = 100, every: int = 10
+    spark: SparkSession, base: str, model: M.ModelChoice = TRAINING_MODEL, epochs: int = 100, every: int = 10
 ) -> DataFrame:
     """Training loss every few epochs while continuing to fit a saved forecaster."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     _, hist = M.fit(spark, _cached_sequences(spark, base, model), model, epochs,
                     record_loss_after=range(0, epochs, every))
     rows = [(int(e), float(s), int(n), float(s) / n if n else None) for e, s, n in hist]
@@ -409,8 +409,16 @@ def per_device_forecasters(
     )
 
 
+def device_models(spark: SparkSession, store: str) -> DataFrame:
+    """Each robot's newest forecaster in ``store``."""
+    saved = M.load_checkpoints(spark, store).where(F.col("model_name").startswith(DEVICE_MODEL))
+    device = F.substr("model_name", F.lit(len(DEVICE_MODEL) + 1)).cast("long")
+    newest = F.max_by(F.struct(*saved.columns), F.struct("step", "saved_at"))
+    return saved.groupBy(device.alias("device_id")).agg(newest.alias("m")).select("device_id", "m.*")
+
+
 def per_device_forecaster_scores(
-    spark: SparkSession, base: str, model_id: int = TRAINING_MODEL, hidden: int = 100, epochs: int = 100,
+    spark: SparkSession, base: str, model: M.ModelChoice = TRAINING_MODEL, hidden: int = 100, epochs: int = 100,
     store: str | None = None,
 ) -> DataFrame:
     """Every history row scored by the robot's own forecaster beside the fleet model. With
@@ -418,15 +426,12 @@ def per_device_forecaster_scores(
     they are trained first."""
     if store is None:
         store = run_dir(spark, "per_device_forecasters")
-        length = int(_model(spark, base, model_id).length)
+        length = int(_model(spark, base, model).length)
         per_device_forecasters(spark, base, hidden, length, epochs, target=store)
-    saved = M.load_checkpoints(spark, store).where(F.col("model_name").startswith(DEVICE_MODEL))
-    device = F.substring_index("model_name", "-", -1).cast("long")
-    newest = F.max_by(F.struct(*saved.columns), F.struct("step", "saved_at"))
-    models = saved.groupBy(device.alias("device_id")).agg(newest.alias("m")).select("device_id", "m.*")
-    fleet = materialized_scores(spark, base, model_id).select(
+    models = device_models(spark, store)
+    fleet = materialized_scores(spark, base, model).select(
         "device_id", "ts", "seq", "total", "warming_up", F.col("forecast").alias("fleet_forecast"))
-    scored = M.score_trailing_per_key(spark, fleet, models, "device_id", int(_model(spark, base, model_id).length))
+    scored = M.score_trailing_per_key(spark, fleet, models, "device_id", int(_model(spark, base, model).length))
     # A forecast that is NaN crosses Python as null.
     fleet_forecast = F.when(~F.col("warming_up"), nan_if_null(F.col("fleet_forecast")))
     return scored.select(
@@ -435,10 +440,10 @@ def per_device_forecaster_scores(
     )
 
 
-def excursion_outlook(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL, steps: int = 100) -> DataFrame:
+def excursion_outlook(spark: SparkSession, base: str, model: M.ModelChoice = MONITOR_MODEL, steps: int = 100) -> DataFrame:
     """How soon each robot is expected to leave the safe band: the forecaster runs on its
     own forecasts, ``steps`` ahead of the robot's latest values."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     tail = tail_values(_series(spark, base, model, once=True), ["device_id"], model.length, extra=["ts"])
     ahead = tail.select(
         "device_id", F.col("ts").alias("last_ts"), F.element_at("values", -1).alias("last_total"),
@@ -450,19 +455,30 @@ def excursion_outlook(spark: SparkSession, base: str, model_id: int = MONITOR_MO
 
 def model_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     """Every saved forecaster scored on the whole history, beside the forecast that nothing
-    changes: error, skill, and how many departures from the safe band it foresaw."""
-    saved = read_table(spark, base, MODEL_CHECKPOINTS).select("model_id", "model_name", "step")
-    board = saved.limit(0).crossJoin(A.foresight(spark.createDataFrame([], "device_id long, seq long, total double, forecast double")))
-    for row in saved.collect():  # one scoring job for each saved model
-        scores = A.foresight(materialized_scores(spark, base, row["model_id"]))
-        board = board.unionByName(scores.select(*(F.lit(row[c]).cast(saved.schema[c].dataType).alias(c) for c in saved.columns), "*"))
-    return board
-
-
-def alert_causes(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+    changes: error, skill, and how many departures from the safe band it foresaw. Models
+    with the same channels and gate share one numbered series and are scored together."""
+    saved = read_table(spark, base, MODEL_CHECKPOINTS)
+    ensure_checkpoint_dir(spark)
+    scores = spark.createDataFrame([], M.COMPARISON)
+    for inputs in saved.select("channels", "gate").distinct().collect():
+        same = (F.col("channels") == F.array(*map(F.lit, inputs["channels"]))) & F.col("gate").eqNullSafe(F.lit(inputs["gate"]))
+        models = [M.forecaster_from_row(row) for row in saved.where(same).orderBy("model_id").collect()]
+        series = shift_target(_series(spark, base, models[0], once=True), ["device_id"]).checkpoint()
+        for bundle in M.model_bundles(models):
+            scores = scores.unionByName(M.compare_models(spark, series, bundle))
+    board = saved.select("model_id", "model_name", "step").join(scores, "model_id", "left")
+    root_mean = lambda total: F.when(F.col("n") > 0, F.sqrt(F.col(total) / F.col("n")))
+    board = board.withColumns({"rmse": F.when(F.col("n_nan") > 0, F.lit(float("nan"))).otherwise(root_mean("sse")), "naive_rmse": root_mean("naive_sse")})
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    skill = F.when(F.col("naive_rmse") != 0, 1 - F.col("rmse") / F.col("naive_rmse")).alias("skill")
+    return board.select("model_id", "model_name", "step", count("n"), "rmse", "naive_rmse", skill,
+                        count("n_onsets"), count("n_foreseen"), count("n_false_alarms"))
+
+
+def alert_causes(spark: SparkSession, base: str, model: M.ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Per alert episode and channel, how far the channel was from the robot's level
     outside alerts: the largest shifts name the sensors behind the alert."""
-    model = _model(spark, base, model_id)
+    model = _model(spark, base, model)
     ensure_checkpoint_dir(spark)
     # Numbered once, so that a row's forecast and its channels stay together.
     rows = model_rows(read_table(spark, base, HISTORY_SNAPSHOTS), model.channels, model.gate).checkpoint(eager=True)

@@ -6,35 +6,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetcast.functions.channels import CHANNELS, HISTORY_COLUMNS
 from fleetcast.functions.columns import active, quoted, row_total, utc_time
 from fleetcast.operators import readings as R
-from fleetcast.operators.forecaster import load_forecaster, score_trailing
+from fleetcast.operators.forecaster import ModelChoice, find_model, score_trailing
 from fleetcast.operators.series import sequence_index
-from fleetcast.session import run_dir
+from fleetcast.session import run_dir, ship_package
 from fleetcast.sources import xml as X
-from fleetcast.sources.tables import HISTORY_SNAPSHOTS, MODEL_CHECKPOINTS, TAG_READINGS, XML_DOCUMENTS, read_table
-from fleetcast.sources.topic import encode_snapshots, publish, read_topic
+from fleetcast.sources.tables import MODEL_CHECKPOINTS, TAG_READINGS, XML_DOCUMENTS, read_table, stream_table
+from fleetcast.sources.topic import encode_snapshots, published_messages
 
 
 def readings(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, TAG_READINGS).select(*R.READING_COLUMNS)
 
 
-def xml_scan(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def xml_scan(spark: SparkSession, base: str, target: str | None = None, tasks: int | None = None) -> DataFrame:
     """Landed XML documents to long-form reading records; documents that are not
-    well-formed are written to a quarantine list with their path."""
+    well-formed are written to a quarantine list with their path. Give ``tasks`` when few
+    parts hold many documents."""
     docs = read_table(spark, base, XML_DOCUMENTS)
     path = target or run_dir(spark, "xml_quarantine")
-    malformed = X.parse_documents(docs).where("malformed")
+    ship_package(spark)
+    malformed = X.spread(docs, tasks).where(~X.well_formed(F.col("content")))
     malformed.select("path", "device_id", F.lit("malformed").alias("reason")).write.parquet(path)
-    return X.xml_records(docs)
+    return X.xml_records(docs, tasks=tasks)
 
 
-def xml_quarantine_report(spark: SparkSession, base: str) -> DataFrame:
+def xml_quarantine_report(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
     """Per landed XML file: whether it can be ingested and, if not, why."""
-    return X.quarantine_report(read_table(spark, base, XML_DOCUMENTS))
+    return X.quarantine_report(read_table(spark, base, XML_DOCUMENTS), tasks=tasks)
 
 
 def dedupe_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -135,13 +138,13 @@ def pivot_all_tags(spark: SparkSession, base: str) -> DataFrame:
     return R.pivot_all_tags(readings(spark, base))
 
 
-def score_readings_batch(spark: SparkSession, base: str, model_id: int = 102, target: str | None = None) -> DataFrame:
+def score_readings_batch(spark: SparkSession, base: str, model: ModelChoice = 102, target: str | None = None) -> DataFrame:
     """Raw tag readings to per-robot forecasts and alerts in one batch job.
 
     Snapshots are built from the readings with rejected files left out (and written to
     a quarantine table with the reason), totalled over the model's channels, numbered
     per robot by time then file, scored over trailing windows and written as a table."""
-    model = load_forecaster(read_table(spark, base, MODEL_CHECKPOINTS), model_id)
+    model = find_model(read_table(spark, base, MODEL_CHECKPOINTS), model)
     path = target or run_dir(spark, "score_readings_batch")
     built = R.build_snapshots(readings(spark, base), CHANNELS, with_rejected=True).persist()
     try:
@@ -187,50 +190,63 @@ def xml_readings(docs: DataFrame) -> DataFrame:
     return records.join(robots, on="filename").select(*R.READING_COLUMNS)
 
 
-def ingest_to_topic(spark: SparkSession, base: str, target: str | None = None, fmt: str = "parquet",
-                    options: dict | None = None) -> DataFrame:
-    """Producer side of the topic: landed XML files to published snapshot messages.
+def start_publishing(docs: DataFrame, topic: str, fmt: str = "parquet", options: dict | None = None, checkpoint: str | None = None,
+                     tasks: int | None = None, listed_again: bool = False, trigger: dict | None = None) -> StreamingQuery:
+    """Publish the snapshots of a stream of XML documents (path, device_id, modified_at,
+    content), keyed by robot, as flat JSON objects of file name, timestamp text and the 28
+    channels. Files that must be rejected publish nothing.
+
+    With ``fmt="parquet"``, ``topic`` is a folder of message files. The stream's checkpoint
+    there knows the documents that have been published, and the folder's own log the message
+    files that count, so after a stop or a failure each message is there exactly once. A
+    message's ``place`` says when it was published and where in its robot's files it belongs.
+    With ``fmt="kafka"``, give a ``checkpoint`` folder; a repeated attempt sends its messages
+    again, and file name and timestamp in the message tell repeats.
+
+    A document is one file, so its snapshots are built inside its own row and nothing is
+    shuffled. If the landing table can list a file again, ``listed_again`` publishes each
+    path and modification time once, for which documents are dealt out by path."""
+    if listed_again:
+        docs = docs.dropDuplicates(["path", "modified_at"])
+    snapshots = X.document_snapshots(docs, CHANNELS, tasks=tasks, keep=["modified_at"])
+    # The time of the micro-batch, which a repeated attempt keeps.
+    place = F.struct(F.current_timestamp().alias("published_at"), "modified_at", "filename", "TimeStamp")
+    messages = encode_snapshots(snapshots.withColumn("place", place), keep=["place"])
+    if fmt == "kafka":
+        writer = messages.select("key", "value").writeStream.format("kafka").option("topic", topic).options(**(options or {}))
+    else:
+        writer = messages.writeStream.format("parquet").option("path", topic)
+    writer = writer.option("checkpointLocation", checkpoint or f"{topic}/_checkpoint")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_rejecting(docs: DataFrame, target: str, tasks: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Append the documents that cannot be ingested to the list under ``target``, with the reason."""
+    # Settled before it is filtered: the filter would otherwise repeat the checks for each record.
+    report = X.evaluate_once(X.quarantine_report(docs, tasks=tasks)).where("rejected")
+    writer = report.writeStream.format("parquet").option("path", target).option("checkpointLocation", f"{target}/_checkpoint")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
-    Each document is parsed and turned into its snapshots inside its own row (a
-    document is one file, so the pivot needs no shuffle and the whole job is map-only);
-    malformed documents and files that must be rejected are left out, missing channels
-    are 0.0, and each snapshot is published keyed by robot as a flat JSON object of file
-    name, timestamp text and the 28 channels, in time order within its file. Returns the
-    published messages."""
+
+def ingest_to_topic(spark: SparkSession, base: str, target: str | None = None, tasks: int | None = None) -> DataFrame:
+    """Producer side of the topic: landed XML files to published snapshot messages. Run again
+    with the same ``target``, it publishes what has landed since. Returns all messages."""
     path = target or run_dir(spark, "topic")
-    snaps = X.document_snapshots(read_table(spark, base, XML_DOCUMENTS), CHANNELS)
-    publish(encode_snapshots(snaps), path, fmt=fmt, options=options)
-    if fmt == "kafka":
-        return read_topic(spark, path, fmt="kafka", options=options).select("key", "value")
-    return spark.read.parquet(path).select("key", "value")
+    start_publishing(stream_table(spark, base, XML_DOCUMENTS), path, tasks=tasks).awaitTermination()
+    return published_messages(spark, path).select("key", "value")
 
 
-def start_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str, fmt: str = "parquet",
-                 options: dict | None = None, max_files: int | None = None, trigger: dict | None = None):
-    """Ingest XML files as they land: each micro-batch reads whole new files, builds each
-    file's snapshots inside its row and publishes them; the robot is read from a
+def landed_files(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """XML files as they land in a folder, as a stream; the robot is read from a
     ``device_id=<id>`` folder in the path."""
     reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", "*.xml")
     reader = reader.option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    files = reader.text(landing).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
-    robot = F.regexp_extract(F.col("path"), r"device_id=([0-9]+)", 1).cast("long")
-    docs = files.withColumn("device_id", robot)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        out = encode_snapshots(X.document_snapshots(batch, CHANNELS))
-        if fmt == "kafka":
-            publish(out, target, fmt="kafka", options=options)
-        else:
-            out.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-
-    return (
-        docs.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    path = F.col("_metadata.file_path")
+    robot = F.regexp_extract(path, r"device_id=(-?[0-9]+)", 1).cast("long")
+    return reader.text(landing).select(
+        path.alias("path"), robot.alias("device_id"), F.col("_metadata.file_modification_time").alias("modified_at"), F.col("value").alias("content"))
 
 
 def build_snapshots(spark: SparkSession, base: str) -> DataFrame:

@@ -9,59 +9,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetcast.functions.channels import CHANNELS
 from fleetcast.functions.columns import row_total
-from fleetcast.operators.forecaster import load_forecaster
+from fleetcast.operators.forecaster import ModelChoice, find_model
+from fleetcast.operators.rnn import Forecaster
+from fleetcast.plans.ingest import start_publishing, start_rejecting
 from fleetcast.plans.stream_jobs import MONITOR_MODEL, run_stored_monitor, start_monitor, stored_topic_stream
-from fleetcast.session import ensure_checkpoint_dir, run_dir
-from fleetcast.sources import xml as X
-from fleetcast.sources.tables import MODEL_CHECKPOINTS, XML_DOCUMENTS, read_table
-from fleetcast.sources.topic import TOPIC_SCHEMA, decode_messages, encode_snapshots, publish_in_order, quarantined, stream_topic
-from fleetcast.streaming.sinks import NOTICE_TIME, read_appended, write_batch
+from fleetcast.session import run_dir
+from fleetcast.sources.tables import MODEL_CHECKPOINTS, XML_DOCUMENTS, read_table, stream_table
+from fleetcast.sources.topic import decode_messages, published_messages, quarantined
+from fleetcast.streaming.sinks import decode_notifications, read_appended, write_batch
 
-NOTICE_SCHEMA = "device_id long, seq long, kind string, offset long, ts timestamp, total double, forecast double"
 TREND_SCHEMA = "device_id long, minute timestamp, n long, mean_total double, min_total double, max_total double, _batch long"
 
 
 def read_notifications(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The alert topic's messages, decoded."""
-    sent = read_appended(spark, f"{out_dir}/notifications")
-    options = {"timestampFormat": NOTICE_TIME, "allowNonNumericNumbers": "true"}
-    return sent.select(F.from_json("value", NOTICE_SCHEMA, options).alias("m")).select("m.*")
+    """The messages of the alert topic under ``out_dir``, decoded."""
+    return decode_notifications(read_appended(spark, f"{out_dir}/notifications"))
 
 
-def alert_notifications(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def alert_notifications(spark: SparkSession, base: str, model: ModelChoice = MONITOR_MODEL) -> DataFrame:
     """One message when a robot's forecast leaves the safe band and one when it returns."""
-    out_dir, _ = run_stored_monitor(spark, base, model_id, notify=True)
+    out_dir, _ = run_stored_monitor(spark, base, model, notify=True)
     return read_notifications(spark, out_dir)
 
 
-def publish_landed_files(docs: DataFrame, topic: str, quarantine: str) -> None:
-    """Publish the snapshots of landed XML documents as they came (file by file, by time
-    within a file); rejected files go to ``quarantine`` with the reason."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    # Both are settled before they are filtered or joined: a condition pushed into the XML
-    # parse would repeat it for every record.
-    X.quarantine_report(docs).checkpoint().where("rejected").write.mode("append").parquet(quarantine)
-    landed = docs.select(F.col("path").alias("filename"), "modified_at")
-    encoded = encode_snapshots(X.document_snapshots(docs, CHANNELS), keep=["filename", "TimeStamp"]).checkpoint()
-    publish_in_order(encoded.join(landed, "filename"), topic, "modified_at", ["filename", "TimeStamp"])
-
-
-def monitor_published(spark: SparkSession, topic: str, out_dir: str, model) -> DataFrame:
-    """Monitor what has been published to ``topic`` since the last call with ``out_dir``;
-    returns all rows so far with the file each came from."""
-    start_monitor(spark, stream_topic(spark, topic, fmt="parquet"), out_dir, model).awaitTermination()
-    origin = spark.read.schema(TOPIC_SCHEMA).parquet(topic)
-    origin = origin.select("partition", "offset", F.get_json_object("value", "$.filename").alias("filename"))
-    return read_appended(spark, f"{out_dir}/scored").join(origin, ["partition", "offset"]).select(
-        "device_id", "filename", "ts", "seq", "total", "warming_up", "forecast", "alert")
-
-
-def landed_files_to_alerts(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
-    """Landed XML files published to a topic, and the topic monitored."""
-    folder = run_dir(spark, "landed-files")
-    publish_landed_files(read_table(spark, base, XML_DOCUMENTS), f"{folder}/topic", f"{folder}/rejected")
-    model = load_forecaster(read_table(spark, base, MODEL_CHECKPOINTS), model_id)
-    return monitor_published(spark, f"{folder}/topic", f"{folder}/monitor", model)
+def monitor_published(spark: SparkSession, topic: str, out_dir: str, model: Forecaster) -> DataFrame:
+    """Monitor what has been published to the folder ``topic`` since the last call with
+    ``out_dir``; returns all rows so far with the file each came from."""
+    start_monitor(spark, published_messages(spark, topic, stream=True), out_dir, model).awaitTermination()
+    return read_appended(spark, f"{out_dir}/scored").select(
+        "device_id", F.col("place.filename").alias("filename"), "ts", "seq", "total", "warming_up", "forecast", "alert")
+
+
+def landed_files_to_alerts(
+    spark: SparkSession, base: str, model: ModelChoice = MONITOR_MODEL, folder: str | None = None, tasks: int | None = None
+) -> DataFrame:
+    """Landed XML files published to a topic, and the topic monitored. Run again with the same
+    ``folder``, it goes on with the files that have landed since."""
+    folder = folder or run_dir(spark, "landed-files")
+    docs = stream_table(spark, base, XML_DOCUMENTS)
+    running = [start_publishing(docs, f"{folder}/topic", tasks=tasks), start_rejecting(docs, f"{folder}/rejected", tasks=tasks)]
+    for query in running:
+        query.awaitTermination()
+    return monitor_published(spark, f"{folder}/topic", f"{folder}/monitor", find_model(read_table(spark, base, MODEL_CHECKPOINTS), model))
 
 
 def start_minute_trend(spark: SparkSession, source: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:

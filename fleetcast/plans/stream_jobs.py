@@ -14,22 +14,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetcast.functions.channels import CHANNELS
 from fleetcast.functions.columns import row_total, truncated_long
-from fleetcast.operators.forecaster import check_shippable, load_forecaster, load_saved
+from fleetcast.operators.forecaster import ModelChoice, SavedModel, check_shippable, find_model
 from fleetcast.operators.rnn import Forecaster
 from fleetcast.plans.forecasting import TRAINING_MODEL, continue_fit
 from fleetcast.session import run_dir
-from fleetcast.sources.tables import MODEL_CHECKPOINTS, SENSOR_MESSAGES, read_table
-from fleetcast.sources.topic import decode_messages, stream_topic
+from fleetcast.sources.tables import MODEL_CHECKPOINTS, SENSOR_MESSAGES, read_table, stream_table
+from fleetcast.sources.topic import TOPIC_SCHEMA, decode_messages
 from fleetcast.streaming.monitor import totals_stream
-from fleetcast.streaming.sinks import monitor_sink, read_appended, read_latest_version, write_batch
+from fleetcast.streaming.sinks import AlertTopic, monitor_sink, read_appended, read_board, read_state, write_batch
 
 MONITOR_MODEL = 102
 LOG_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def stored_topic_stream(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
-    """The stored topic table read as a stream (file source over the tables folder)."""
-    return stream_topic(spark, base, fmt="parquet", glob=f"{SENSOR_MESSAGES}.parquet", max_per_trigger=max_files)
+    """The stored topic table read as a stream."""
+    return stream_table(spark, base, SENSOR_MESSAGES, max_files).select(*TOPIC_SCHEMA.fieldNames())
 
 
 def start_monitor(
@@ -43,7 +43,7 @@ def start_monitor(
     emit_windows: bool = False,
     trigger: dict | None = None,
     board: bool = True,
-    notify: bool = False,
+    notify: bool | AlertTopic = False,
 ) -> StreamingQuery:
     """Start the monitor over a streaming topic frame. Scored rows, alerts, the status
     board, the per-robot state and the messages of the alert topic go under ``out_dir``;
@@ -106,19 +106,18 @@ def start_snapshot_log(
 def run_stored_monitor(
     spark: SparkSession,
     base: str,
-    model_id: int | None = MONITOR_MODEL,
+    model: ModelChoice | None = MONITOR_MODEL,
     length: int | None = None,
     emit_windows: bool = False,
     with_log: bool = False,
     out_dir: str | None = None,
     board: bool = False,
-    notify: bool = False,
-    model: Forecaster | None = None,
+    notify: bool | AlertTopic = False,
 ) -> tuple[str, int]:
-    """Run the monitor over the stored topic until caught up; returns (folder, L). Scores
-    with ``model``, or else with the stored model ``model_id``."""
-    if model is None and model_id is not None:
-        model = load_forecaster(read_table(spark, base, MODEL_CHECKPOINTS), model_id)
+    """Run the monitor over the stored topic until caught up; returns (folder, L). Without a
+    model nothing is forecast, and ``length`` is needed."""
+    if model is not None:
+        model = find_model(read_table(spark, base, MODEL_CHECKPOINTS), model)
     out_dir = out_dir or run_dir(spark, "monitor")
     queries = [
         start_monitor(
@@ -139,44 +138,43 @@ def _scored(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def monitor_topic(
-    spark: SparkSession, base: str, model_id: int = MONITOR_MODEL, model: Forecaster | None = None, with_log: bool = True
+    spark: SparkSession, base: str, model: ModelChoice = MONITOR_MODEL, with_log: bool = True
 ) -> DataFrame:
-    """Consume the topic as a stream; per robot total, next-total forecast and alert. A
-    forecaster from any store can be given as ``model``."""
-    out_dir, _ = run_stored_monitor(spark, base, model_id, with_log=with_log, model=model)
+    """Consume the topic as a stream; per robot total, next-total forecast and alert."""
+    out_dir, _ = run_stored_monitor(spark, base, model, with_log=with_log)
     return _scored(spark, out_dir).select(
         "device_id", "offset", "ts", "seq", "total", "warming_up", "forecast", "alert"
     )
 
 
 def retrain_and_monitor(
-    spark: SparkSession, base: str, model_id: int = TRAINING_MODEL, epochs: int = 100, store: str | None = None
+    spark: SparkSession, base: str, model: ModelChoice = TRAINING_MODEL, epochs: int = 100, store: str | None = None
 ) -> DataFrame:
     """Train a stored forecaster further on the whole history, save it, and monitor the topic
     with what was saved. A loss that is not finite stops the job before anything is saved."""
     store = store or run_dir(spark, "checkpoints")
-    fitted = continue_fit(spark, base, model_id, epochs, store)
-    return monitor_topic(spark, base, model=load_saved(spark, store, fitted.model_name, fitted.step))
+    fitted = continue_fit(spark, base, model, epochs, store)
+    return monitor_topic(spark, base, SavedModel(store, fitted.model_name, fitted.step))
 
 
-def alert_feed(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def alert_feed(spark: SparkSession, base: str, model: ModelChoice = MONITOR_MODEL) -> DataFrame:
     """The append-only alert feed written by the stream monitor."""
-    out_dir, _ = run_stored_monitor(spark, base, model_id)
+    out_dir, _ = run_stored_monitor(spark, base, model)
     return read_appended(spark, f"{out_dir}/alerts").select("device_id", "offset", "ts", "seq", "total", "forecast")
 
 
-def device_status_board(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def device_status_board(spark: SparkSession, base: str, model: ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Latest monitored row per robot, upserted every micro-batch."""
-    out_dir, _ = run_stored_monitor(spark, base, model_id, board=True)
-    return read_latest_version(spark, f"{out_dir}/board").select(
+    out_dir, _ = run_stored_monitor(spark, base, model, board=True)
+    return read_board(spark, out_dir).select(
         "device_id", "seq", "offset", "ts", "total", "warming_up", "forecast", "alert"
     )
 
 
-def stream_alert_counts(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def stream_alert_counts(spark: SparkSession, base: str, model: ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Running per-robot message, scored and alert counts kept by the monitor state."""
-    out_dir, length = run_stored_monitor(spark, base, model_id)
-    state = read_latest_version(spark, f"{out_dir}/state")
+    out_dir, length = run_stored_monitor(spark, base, model)
+    state = read_state(spark, out_dir)
     return state.select(
         "device_id",
         F.col("seq").alias("n_messages"),
@@ -189,7 +187,7 @@ def stream_alert_counts(spark: SparkSession, base: str, model_id: int = MONITOR_
 def stream_device_state(spark: SparkSession, base: str, length: int = 100) -> DataFrame:
     """Per-robot monitor state after the whole stream: count, last offset, last totals."""
     out_dir, _ = run_stored_monitor(spark, base, None, length=length)
-    return read_latest_version(spark, f"{out_dir}/state").select("device_id", "seq", "last_offset", "buffer")
+    return read_state(spark, out_dir).select("device_id", "seq", "last_offset", "buffer")
 
 
 def stream_sequence(spark: SparkSession, base: str) -> DataFrame:
@@ -212,9 +210,9 @@ def stream_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return late.select("device_id", "offset", "ts", "prior_max_ts", lateness.alias("lateness_s"))
 
 
-def forecast_points(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def forecast_points(spark: SparkSession, base: str, model: ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Chart points per monitored message: (seq, total) and (seq + 1, forecast) as integers."""
-    rows = monitor_topic(spark, base, model_id, with_log=False)
+    rows = monitor_topic(spark, base, model, with_log=False)
     y2 = F.when(F.col("warming_up"), F.lit(0).cast("long")).otherwise(truncated_long(F.col("forecast")))
     return rows.select(
         "device_id",
@@ -226,15 +224,15 @@ def forecast_points(spark: SparkSession, base: str, model_id: int = MONITOR_MODE
     )
 
 
-def status_messages(spark: SparkSession, base: str, model_id: int = MONITOR_MODEL) -> DataFrame:
+def status_messages(spark: SparkSession, base: str, model: ModelChoice = MONITOR_MODEL) -> DataFrame:
     """Human-readable metric, prediction and alert text per monitored message."""
-    rows = monitor_topic(spark, base, model_id, with_log=False)
+    rows = monitor_topic(spark, base, model, with_log=False)
     metric = F.format_string("Reading %d: channels add up to %s", F.col("seq"), F.col("total").cast("string"))
     prediction = F.when(
         ~F.col("warming_up"), F.format_string("Expected next: %s", F.col("forecast").cast("string"))
     )
     verdict = F.when(F.col("warming_up"), F.lit(None)).when(
-        F.col("alert"), F.lit("Alert: the expected value exceeds the limits of the safe band")
+        F.col("alert"), F.lit("Alert: the expected value is not inside the safe band")
     ).otherwise(F.lit("Normal: the expected value stays inside the safe band"))
     return rows.select(
         "device_id", "offset", "seq", metric.alias("metric_text"), prediction.alias("prediction_text"),
@@ -242,22 +240,18 @@ def status_messages(spark: SparkSession, base: str, model_id: int = MONITOR_MODE
     )
 
 
-def topic_replay(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the whole topic as a stream into a table, stopping and restarting once;
-    the file sink and checkpoint keep every message exactly once."""
-    out_dir = out_dir or run_dir(spark, "topic_replay")
-    cols = ["partition", "offset", "key", "value", "arrival_ts"]
-    for _ in range(2):
-        q = (
-            stored_topic_stream(spark, base)
-            .select(*cols)
-            .writeStream.format("parquet")
-            .option("path", f"{out_dir}/messages")
-            .option("checkpointLocation", f"{out_dir}/_checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/messages").select(*cols)
-
-
+def replay_topic(spark: SparkSession, source: DataFrame, out_dir: str, stop_after: int | None = None) -> DataFrame:
+    """Copy a stream of messages into a table under ``out_dir``; returns all copied so far.
+    With ``stop_after``, the copy is stopped once that many micro-batches are done, whatever
+    it is doing then. The next call goes on from there: the checkpoint and the log of the
+    table's files keep every message exactly once."""
+    columns = ["partition", "offset", "key", "value", "arrival_ts"]
+    copy = source.select(*columns).writeStream.format("parquet").option("path", f"{out_dir}/messages")
+    copy = copy.option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
+    if stop_after is None:
+        copy.awaitTermination()
+    else:
+        while copy.isActive and len({p["batchId"] for p in copy.recentProgress if p["numInputRows"]}) < stop_after:
+            copy.awaitTermination(0.02)
+        copy.stop()
+    return spark.read.parquet(f"{out_dir}/messages").select(*columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import HISTORY_COLUMNS
 from fleetcast.operators import messages as MS
-from fleetcast.operators.forecaster import load_forecaster, score_trailing
+from fleetcast.operators.forecaster import ModelChoice, find_model, score_trailing
 from fleetcast.operators.series import sequence_index
 from fleetcast.session import run_dir
 from fleetcast.sources.tables import HISTORY_SNAPSHOTS, MODEL_CHECKPOINTS, SENSOR_MESSAGES, read_table
@@ -76,12 +76,12 @@ def encode_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-def monitor_topic_batch(spark: SparkSession, base: str, model_id: int = 102, offset_range: int = 100_000) -> DataFrame:
+def monitor_topic_batch(spark: SparkSession, base: str, model: ModelChoice = 102, offset_range: int = 100_000) -> DataFrame:
     """Batch form of the stream monitor over the stored topic, for backfills: each
     robot's usable messages numbered in offset order, totalled over the model's channels
     and scored over trailing windows. Numbering ranks inside (robot, offset range) groups
     and scoring runs over seq blocks, so a busy robot is spread over many tasks."""
-    model = load_forecaster(read_table(spark, base, MODEL_CHECKPOINTS), model_id)
+    model = find_model(read_table(spark, base, MODEL_CHECKPOINTS), model)
     totals = totals_stream(messages(spark, base), model.channels, model.gate)
     bucket = F.floor(F.col("offset") / F.lit(offset_range)).cast("long")
     numbered = sequence_index(totals, ["device_id"], "offset", bucket=bucket)

@@ -19,3 +19,12 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one stored table. Parquet scans prune columns and push filters down."""
     return spark.read.parquet(table_path(base, name))
+
+
+def stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A stored table as a stream of the files it is made of and of those still to come."""
+    reader = spark.readStream.schema(read_table(spark, base, name).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    # Streams take folders or patterns; this pattern fits a table in one file as well as a folder.
+    return reader.parquet(table_path(base, name)[:-1] + "[t]")

@@ -12,11 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from fleetcast.functions.channels import CHANNELS
 from fleetcast.functions.columns import utc_time
-from fleetcast.operators.series import sequence_index
 
 TOPIC = "sensor_record"
 TOPIC_SCHEMA = T.StructType(
@@ -30,42 +28,48 @@ TOPIC_SCHEMA = T.StructType(
         T.StructField("arrival_ts", T.TimestampType()),
     ]
 )
-_CORRUPT = "_corrupt"
+# A message published from a file: when, and where in its robot's files it belongs.
+PLACE = T.StructType(
+    [
+        T.StructField("published_at", T.TimestampType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("filename", T.StringType()),
+        T.StructField("TimeStamp", T.StringType()),
+    ]
+)
+PUBLISHED_SCHEMA = T.StructType(
+    [T.StructField("key", T.StringType()), T.StructField("value", T.StringType()), T.StructField("place", PLACE)]
+)
 
 
 def message_schema(channels=tuple(CHANNELS)) -> T.StructType:
     """Declared schema of the JSON payload: file name, timestamp text, one double per
     channel (field names are the full channel names)."""
     fields = [T.StructField("filename", T.StringType()), T.StructField("TimeStamp", T.StringType())]
-    fields += [T.StructField(c, T.DoubleType()) for c in channels]
-    return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
+    return T.StructType(fields + [T.StructField(c, T.DoubleType()) for c in channels])
 
 
 def decode_messages(messages: DataFrame, channels=tuple(CHANNELS)) -> DataFrame:
     """Add ``device_id``, ``msg`` (the decoded payload struct), ``ts`` and ``reason``
-    (null for usable messages, else 'no key', 'bad json' or 'bad time')."""
+    (null for usable messages, else 'no key', 'bad json' or 'bad time').
+
+    The payload is read as one field of a larger object with another field behind it. That
+    one is only found if the payload is a single whole value, so text after it is noticed.
+    A channel whose value is no number is null."""
     device = F.when(F.col("key").rlike(r"^[+-]?[0-9]+$"), F.col("key").try_cast("long"))
-    parsed = F.from_json(
-        F.col("value"),
-        message_schema(channels),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"},
-    )
-    text = F.trim(F.col("value"))
-    decoded = messages.withColumn("device_id", device).withColumn("msg", parsed)
-    json_ok = (
-        F.col("value").isNotNull()
-        & text.startswith("{")
-        & text.endswith("}")
-        & F.col("msg").isNotNull()
-        & F.col(f"msg.{_CORRUPT}").isNull()
-    )
+    whole = T.StructType([T.StructField("payload", message_schema(channels)), T.StructField("end", T.IntegerType())])
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    framed = F.concat(F.lit('{"payload":'), F.col("value"), F.lit(',"end":1}'))
+    decoded = messages.withColumn("device_id", device).withColumn("_whole", F.from_json(framed, whole, options))
+    json_ok = F.coalesce(F.col("_whole.end") == 1, F.lit(False)) & F.col("_whole.payload").isNotNull()
     ts = utc_time(F.col("msg.TimeStamp"))
     reason = (
         F.when(F.col("device_id").isNull(), F.lit("no key"))
-        .when(~json_ok, F.lit("bad json"))
+        .when(~F.col("_json_ok"), F.lit("bad json"))
         .when(ts.isNull(), F.lit("bad time"))
     )
-    return decoded.withColumn("ts", F.when(json_ok, ts)).withColumn("reason", reason)
+    decoded = decoded.withColumn("_json_ok", json_ok).withColumn("msg", F.col("_whole.payload"))
+    return decoded.withColumn("ts", F.when(F.col("_json_ok"), ts)).withColumn("reason", reason).drop("_whole", "_json_ok")
 
 
 def good_messages(messages: DataFrame, channels=tuple(CHANNELS)) -> DataFrame:
@@ -158,30 +162,12 @@ def encode_snapshots(
     return snapshots.select(F.col(key).cast("string").alias("key"), F.to_json(payload).alias("value"), *keep)
 
 
-def publish(messages: DataFrame, target: str, fmt: str = "kafka", options: dict | None = None) -> None:
-    """Write (key, value) messages to the topic: ``fmt='kafka'`` takes the topic name as
-    ``target`` and bootstrap servers in ``options``; ``fmt='parquet'`` appends message
-    files to the ``target`` folder (the file transport the stream reader consumes)."""
-    if fmt == "kafka":
-        messages.select("key", "value").write.format("kafka").option("topic", target).options(**(options or {})).save()
-        return
-    messages.select("key", "value").write.mode("append").parquet(target)
-
-
-def publish_in_order(messages: DataFrame, target: str, time_col: str, ties: Sequence[str] = (), partitions: int = 12) -> None:
-    """Append (key, value) messages to the ``target`` folder with what a broker would add: the
-    partition, chosen by key, and offsets in (time, ties) order that follow those already
-    there. The stream reader and the monitor take such a folder as a topic. The messages are
-    read twice, so checkpoint them first if they are costly to compute."""
-    spark = messages.sparkSession
-    placed = messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-    numbered = sequence_index(placed, ["partition"], time_col, ties, seq_col="offset")
-    try:
-        there = spark.read.schema(TOPIC_SCHEMA).parquet(target)
-    except AnalysisException:  # nothing published yet
-        there = spark.createDataFrame([], TOPIC_SCHEMA)
-    last = there.groupBy("partition").agg(F.max("offset").alias("_last"))
-    numbered.join(F.broadcast(last), "partition", "left").select(
-        F.lit(TOPIC).alias("topic"), "partition", (F.col("offset") + F.coalesce("_last", F.lit(0))).alias("offset"),
-        "key", "value", F.current_timestamp().alias("arrival_ts"),
-    ).write.mode("append").parquet(target)
+def published_messages(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """Messages published as files, as a batch or a stream. The list of files that the
+    publishing stream keeps beside them is followed, so what a broken-off attempt left
+    behind is not read."""
+    reader = spark.readStream if stream else spark.read
+    found = reader.schema(PUBLISHED_SCHEMA).parquet(folder)
+    return found.select(
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"), "key", "value",
+        F.col("place.published_at").alias("arrival_ts"), "place")

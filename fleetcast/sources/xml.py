@@ -8,54 +8,57 @@ yielding the records before the damage. Attributes and other elements are ignore
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from xml.etree import ElementTree
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcast.functions.columns import DECIMAL_PATTERN, trimmed
+from fleetcast.session import ship_package
 
 READING_FIELDS = ["TimeStamp", "TagName", "TagValue"]
-ROOT_END = "</Readings>"
-CORRUPT = "_corrupt_record"
+READ_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "true"}
 
 
-def document_schema(row_tag: str = "Reading", corrupt: bool = False) -> T.StructType:
+def document_schema(row_tag: str = "Reading") -> T.StructType:
     record = T.StructType([T.StructField(f, T.StringType()) for f in READING_FIELDS])
-    fields = [T.StructField(row_tag, T.ArrayType(record))]
-    if corrupt:
-        fields.append(T.StructField(CORRUPT, T.StringType()))
-    return T.StructType(fields)
+    return T.StructType([T.StructField(row_tag, T.ArrayType(record))])
 
 
-def parse_documents(docs: DataFrame, content: str = "content", row_tag: str = "Reading") -> DataFrame:
-    """Add ``records`` (array of reading structs, null when malformed) and ``malformed``.
-
-    A document that fails to parse yields no records at all, so only documents whose
-    records come back null (malformed, or simply without records) are parsed a second
-    time with the corrupt-record column, which is several times slower."""
-    options = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "true"}
-    parsed = F.from_xml(F.col(content), document_schema(row_tag), options)
-    checked = F.from_xml(
-        F.col(content), document_schema(row_tag, corrupt=True), {**options, "columnNameOfCorruptRecord": CORRUPT}
-    )
-    records = F.col("_doc")[row_tag]
-    malformed = F.col(content).isNull() | goes_on_after_root(F.col(content)) | (
-        records.isNull() & (checked.isNull() | checked[CORRUPT].isNotNull())
-    )
-    return docs.withColumn("_doc", parsed).select(
-        "*",
-        F.when(~malformed, F.coalesce(records, F.array())).alias("records"),
-        malformed.alias("malformed"),
-    ).drop("_doc")
+def parses(document: str | None) -> bool:
+    """Whether a text is one well-formed XML document. Nothing is kept of it."""
+    if document is None:
+        return False
+    parser = ElementTree.XMLParser(target=object())
+    try:
+        parser.feed(document)
+        parser.close()
+    except (ElementTree.ParseError, ValueError):
+        return False
+    return True
+
 
+def well_formed(content: Column) -> Column:
+    """Whether documents are well-formed XML, from first to last character. The reader that
+    extracts the records passes over what follows the root and what it skips, so it can
+    not tell."""
 
-def goes_on_after_root(content: Column) -> Column:
-    """Whether anything but white space, comments and processing instructions follows the
-    root's end tag, where the parser stops reading."""
-    end = F.instr(content, ROOT_END)
-    rest = F.substr(content, end + len(ROOT_END))
-    rest = F.regexp_replace(rest, r"(?s)<!--.*?-->|<\?.*?\?>", "")
-    return F.coalesce((end > 0) & rest.rlike(r"\S"), F.lit(False))
+    @F.pandas_udf(T.BooleanType())
+    def check(documents: pd.Series) -> pd.Series:
+        return documents.map(parses).astype(bool)
+
+    return check(content)
+
+
+def parse_documents(docs: DataFrame, content: str = "content", row_tag: str = "Reading") -> DataFrame:
+    """Add ``records`` (array of reading structs, null when malformed) and ``malformed``."""
+    ship_package(docs.sparkSession)
+    records = F.from_xml(F.col(content), document_schema(row_tag), READ_OPTIONS)[row_tag]
+    checked = docs.withColumn("malformed", ~well_formed(F.col(content)))
+    return checked.select(*docs.columns, F.when(~F.col("malformed"), F.coalesce(records, F.array())).alias("records"), "malformed")
 
 
 def read_xml_files(spark: SparkSession, path: str, glob: str = "*.xml") -> DataFrame:
@@ -69,12 +72,14 @@ def read_xml_files(spark: SparkSession, path: str, glob: str = "*.xml") -> DataF
     )
 
 
-def xml_records(docs: DataFrame, path: str = "path", content: str = "content", row_tag: str = "Reading") -> DataFrame:
+def xml_records(
+    docs: DataFrame, path: str = "path", content: str = "content", row_tag: str = "Reading", tasks: int | None = None
+) -> DataFrame:
     """Long-form reading records of the well-formed documents, ``filename`` = path.
     Repeated records appear as often as they occur; malformed documents give none."""
-    parsed = F.from_xml(F.col(content), document_schema(row_tag), {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "true"})
-    # A document that fails to parse yields a null record list, so it explodes to no rows.
-    whole = spread(docs).filter(~goes_on_after_root(F.col(content)))
+    ship_package(docs.sparkSession)
+    parsed = F.from_xml(F.col(content), document_schema(row_tag), READ_OPTIONS)
+    whole = spread(docs, tasks).filter(well_formed(F.col(content)))
     return whole.select(F.col(path).alias("filename"), F.explode(parsed[row_tag]).alias("r")).select(
         "filename", *[F.col("r")[f].alias(f) for f in READING_FIELDS]
     )
@@ -84,17 +89,13 @@ def _keyed_records(records: Column) -> Column:
     return F.filter(records, lambda r: r["TimeStamp"].isNotNull() & r["TagName"].isNotNull())
 
 
-def spread(docs: DataFrame) -> DataFrame:
-    """Parsing is CPU-heavy per document: when the input arrives in fewer partitions than
-    the cluster has cores (a few large files), spread the documents over the cores. A
-    large input already has many partitions and is left as it is."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
+def spread(docs: DataFrame, tasks: int | None) -> DataFrame:
+    """Deal documents out to ``tasks`` tasks before they are parsed, which pays for a few
+    large files in one part. Without a number they are parsed where they are read."""
+    return docs.repartition(tasks) if tasks else docs
 
 
-def quarantine_report(docs: DataFrame, path: str = "path", row_tag: str = "Reading") -> DataFrame:
+def quarantine_report(docs: DataFrame, path: str = "path", row_tag: str = "Reading", tasks: int | None = None) -> DataFrame:
     """Per document: records, and whether and why it is rejected. 'malformed' when not
     well-formed; else 'unreadable' when a trimmed, non-empty TagValue is not a decimal
     number; else 'conflict' when one TimeStamp and TagName carries two distinct records.
@@ -102,7 +103,7 @@ def quarantine_report(docs: DataFrame, path: str = "path", row_tag: str = "Readi
 
     All checks run inside the document's own row with array functions, no shuffle: the
     keyed records are sorted, so two distinct records of one cell sit side by side."""
-    parsed = parse_documents(spread(docs), "content", row_tag)
+    parsed = parse_documents(spread(docs, tasks), "content", row_tag)
     keyed = F.array_sort(_keyed_records(F.col("records")))
     unreadable = F.exists(
         keyed,
@@ -138,7 +139,7 @@ def quarantine_report(docs: DataFrame, path: str = "path", row_tag: str = "Readi
     )
 
 
-def _evaluate_once(df: DataFrame) -> DataFrame:
+def evaluate_once(df: DataFrame) -> DataFrame:
     """Pass each row through a one-element explode. Array functions below index the
     arrays computed here many times per row; the generator keeps the optimiser from
     copying the expressions that compute them into those lambdas."""
@@ -146,20 +147,23 @@ def _evaluate_once(df: DataFrame) -> DataFrame:
     return df.select(F.explode(F.array(F.struct(*cols))).alias("_row")).select("_row.*")
 
 
-def document_snapshots(docs: DataFrame, channels, path: str = "path", row_tag: str = "Reading") -> DataFrame:
+def document_snapshots(
+    docs: DataFrame, channels, path: str = "path", row_tag: str = "Reading", tasks: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Snapshots of each well-formed, accepted document, built inside the document's own
     row: one row per timestamp with one double column per channel (missing 0.0).
 
     A document is one file, so its records never need a shuffle: the keyed records are
     sorted, repeats dropped, the file rejected when a value is unreadable or a
     timestamp and tag carry two texts, and the sorted records split at each new
-    timestamp into snapshots. Columns: device_id, filename, TimeStamp, channels."""
+    timestamp into snapshots. Columns: device_id, filename, TimeStamp, channels, and the
+    document's columns ``keep``."""
     from fleetcast.functions.columns import decimal_value
 
-    parsed = _evaluate_once(parse_documents(spread(docs).select(path, "device_id", "content"), "content", row_tag))
+    parsed = evaluate_once(parse_documents(spread(docs, tasks).select(path, "device_id", "content", *keep), "content", row_tag))
     parsed = parsed.where(~F.col("malformed"))
     keyed = F.array_sort(_keyed_records(F.col("records")))
-    step1 = _evaluate_once(parsed.select(F.col(path).alias("filename"), "device_id", keyed.alias("_sorted")))
+    step1 = evaluate_once(parsed.select(F.col(path).alias("filename"), "device_id", *keep, keyed.alias("_sorted")))
     s = F.col("_sorted")
     def repeats(r, prev):
         return (
@@ -169,7 +173,7 @@ def document_snapshots(docs: DataFrame, channels, path: str = "path", row_tag: s
         )
 
     distinct = F.filter(s, lambda r, i: (i == 0) | ~repeats(r, F.try_element_at(s, i)))
-    step2 = _evaluate_once(step1.select("filename", "device_id", distinct.alias("_recs")))
+    step2 = evaluate_once(step1.select("filename", "device_id", *keep, distinct.alias("_recs")))
     d = F.col("_recs")
     n = F.size(d)
     unreadable = F.exists(
@@ -190,8 +194,8 @@ def document_snapshots(docs: DataFrame, channels, path: str = "path", row_tag: s
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
         lambda i: (i == 1) | (F.try_element_at(d, i)["TimeStamp"] != F.try_element_at(d, i - 1)["TimeStamp"]),
     )
-    accepted = _evaluate_once(
-        step2.where((n > 0) & ~unreadable & ~same_cell).select("filename", "device_id", "_recs", starts.alias("_starts"))
+    accepted = evaluate_once(
+        step2.where((n > 0) & ~unreadable & ~same_cell).select("filename", "device_id", *keep, "_recs", starts.alias("_starts"))
     )
     st = F.col("_starts")
 
@@ -203,10 +207,11 @@ def document_snapshots(docs: DataFrame, channels, path: str = "path", row_tag: s
         )
         return F.struct(F.try_element_at(F.col("_recs"), start)["TimeStamp"].alias("TimeStamp"), values.alias("v"))
 
-    snaps = accepted.select("filename", "device_id", F.explode(F.transform(st, snapshot)).alias("s"))
+    snaps = accepted.select("filename", "device_id", *keep, F.explode(F.transform(st, snapshot)).alias("s"))
     return snaps.select(
         "device_id",
         "filename",
         F.col("s.TimeStamp").alias("TimeStamp"),
         *[F.coalesce(F.try_element_at(F.col("s.v"), F.lit(c)), F.lit(0.0)).alias(c) for c in channels],
+        *keep,
     )

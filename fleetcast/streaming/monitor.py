@@ -3,11 +3,11 @@ before.
 
 Each robot's usable messages are numbered in offset order across micro-batches. What has to
 be remembered of a robot is one row: its counter, its last L totals, the largest event time
-and its alerts so far. Those rows form a table with one version per micro-batch, so a retried
-or restarted batch starts from the same version again.
+and its alerts so far. Those rows form a table (:mod:`fleetcast.streaming.robot_table`) of which a
+retried or restarted batch sees the same state again.
 
-Messages are numbered inside (robot, offset range) groups, and only the small table of ranges
-is ordered per robot. A busy robot, or the whole backlog of one on the first run, is therefore
+Messages are numbered inside (robot, offset range) or (robot, file) groups, and only the small
+table of those is ordered per robot. A busy robot, or the whole backlog of one on the first run, is therefore
 spread over many tasks.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS
 from fleetcast.functions.columns import active, quoted, row_total
-from fleetcast.sources.topic import decode_messages
+from fleetcast.sources.topic import PLACE, decode_messages
 
 STATE_SCHEMA = (
     "device_id long, seq long, last_offset long, buffer array<double>, max_ts timestamp, alert boolean, "
@@ -32,22 +32,31 @@ OFFSET_RANGE = 100_000
 def totals_stream(
     messages: DataFrame, channels: Sequence[str] = tuple(CHANNELS), gate: str | None = None
 ) -> DataFrame:
-    """Usable messages as (device_id, partition, offset, ts, total); with a gate, messages
-    whose gate value is exactly 0 are dropped. Works on batch and streaming frames. The
-    payload's channel columns are dropped here, before any Python step, because their
+    """Usable messages as (device_id, partition, offset, place, ts, total); with a gate,
+    messages whose gate value is exactly 0 are dropped. Works on batch and streaming frames.
+    The payload's channel columns are dropped here, before any Python step, because their
     names hold dots."""
+    if "place" not in messages.columns:
+        messages = messages.withColumn("place", F.lit(None).cast(PLACE))
     d = decode_messages(messages).where(F.col("reason").isNull())
-    msg = d.select("device_id", "partition", "offset", "ts", "msg.*")
+    msg = d.select("device_id", "partition", "offset", "place", "ts", "msg.*")
     if gate:
         msg = msg.where(active(quoted(gate)))
-    return msg.select("device_id", "partition", "offset", "ts", row_total(channels).alias("total"))
+    return msg.select("device_id", "partition", "offset", "place", "ts", row_total(channels).alias("total"))
 
 
 def number_messages(totals: DataFrame, state: DataFrame, offset_range: int = OFFSET_RANGE) -> DataFrame:
     """Add ``seq``, continuing each robot's counter in ``state``, and ``prior_max_ts``, the
-    largest event time among the robot's earlier messages (null for its first)."""
-    ranged = totals.withColumn("_range", F.floor(F.col("offset") / F.lit(offset_range)).cast("long"))
-    inside = Window.partitionBy("device_id", "_range").orderBy("offset")
+    largest event time among the robot's earlier messages (null for its first).
+
+    A broker's messages follow their offsets, those published from files their ``place``:
+    by time of publishing, then file by file."""
+    place = lambda name, kind, none: F.coalesce(F.col(f"place.{name}").cast(kind), F.lit(none)).alias(name)
+    part = F.struct(
+        place("published_at", "double", 0.0), place("modified_at", "double", 0.0), place("filename", "string", ""),
+        F.coalesce(F.floor(F.col("offset") / F.lit(offset_range)), F.lit(0)).cast("long").alias("offsets"))
+    ranged = totals.withColumn("_range", part)
+    inside = Window.partitionBy("device_id", "_range").orderBy("place.TimeStamp", "offset")
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
     # Asked for explicitly, so that input already partitioned by robot is split up too.
     local = ranged.repartition("device_id", "_range").select(

@@ -4,26 +4,32 @@ batch that is retried after a failure replaces its own output instead of adding
 * ``scored``: every monitored message (append-only table, one folder per batch)
 * ``alerts``: the alerting messages (append-only feed)
 * ``notifications``: messages for an alert topic, when asked
-* ``board``: latest row per robot, upserted (a new full version per batch)
-* ``state``: what the next micro-batch must know of each robot, upserted the same way
+* ``board``: latest row per robot, upserted
+* ``state``: what the next micro-batch must know of each robot, upserted
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleetcast.operators.forecaster import score_trailing
 from fleetcast.operators.series import trailing_windows
+from fleetcast.streaming.robot_table import RobotTable
 from fleetcast.streaming.monitor import STATE_SCHEMA, alert_changes, next_state, number_messages, with_carried_totals
 
+BOARD_SCHEMA = (
+    "device_id long, seq long, offset long, ts timestamp, total double, warming_up boolean, forecast double, alert boolean"
+)
 BOARD_COLUMNS = ["device_id", "seq", "offset", "ts", "total", "warming_up", "forecast", "alert"]
-MESSAGE_COLUMNS = ["device_id", "partition", "offset", "ts", "seq", "total", "warming_up", "forecast", "alert",
+MESSAGE_COLUMNS = ["device_id", "partition", "offset", "place", "ts", "seq", "total", "warming_up", "forecast", "alert",
                    "prior_max_ts", "window"]
 NOTICE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-#: Versions of an upserted table that stay readable while newer ones are written.
-KEPT_VERSIONS = 10
+NOTICE_SCHEMA = "device_id long, seq long, kind string, offset long, ts timestamp, total double, forecast double"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> None:
@@ -31,29 +37,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", o
     df.write.mode("overwrite").format(fmt).options(**(options or {})).save(f"{path}/batch_id={batch_id}")
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def read_latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of an upserted table (below ``before`` if given)."""
-    versions = [v for v in _versions(spark, path) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{path}/version={versions[-1]}")
-
-
 def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Per key, the row with the largest ``order``: a grouped ``max_by`` whose partial
     aggregation runs map-side, so a busy key never gathers in one task."""
@@ -62,19 +45,11 @@ def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     return rows.groupBy(key).agg(best.alias("_row")).select(key, *[F.col("_row")[c].alias(c) for c in others])
 
 
-def upsert_latest(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, key: str, order: str) -> None:
-    """Merge ``rows`` into the table at ``path`` keeping, per key, the row with the largest
-    ``order``; the result becomes version ``batch_id``. Re-running a batch rebuilds the
-    same version from the version before it."""
-    incoming = latest_per_key(rows, key, order)
-    previous = read_latest_version(spark, path, before=batch_id)
-    merged = incoming if previous is None else previous.select(*incoming.columns).unionByName(incoming)
-    latest_per_key(merged, key, order).write.mode("overwrite").parquet(f"{path}/version={batch_id}")
-
-
-def remove_version(spark: SparkSession, path: str, version: int) -> None:
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version={version}")
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+def upsert_latest(table: RobotTable, rows: DataFrame, parts: Iterable[int], batch_id: int, order: str) -> None:
+    """Merge ``rows`` into ``table``, keeping each robot's row with the largest ``order``.
+    ``parts`` are those that the robots belong to."""
+    previous = table.read(BOARD_SCHEMA, parts, before=batch_id)
+    table.write(latest_per_key(previous.unionByName(latest_per_key(rows, "device_id", order)), "device_id", order), parts, batch_id)
 
 
 def score_series(spark: SparkSession, series: DataFrame, model, length: int, windows: bool = False) -> DataFrame:
@@ -96,24 +71,48 @@ def score_series(spark: SparkSession, series: DataFrame, model, length: int, win
 
 
 def notifications(changes: DataFrame) -> DataFrame:
-    """Alert changes as keyed JSON messages."""
+    """Alert changes as JSON messages keyed by robot. A robot's ``seq`` names a change, so
+    consumers recognise a repeated message by key and ``seq``."""
     body = F.to_json(F.struct("device_id", "seq", "kind", "offset", "ts", "total", "forecast"), {"timestampFormat": NOTICE_TIME})
     return changes.select(F.col("device_id").cast("string").alias("key"), body.alias("value"), "seq")
 
 
+def decode_notifications(messages: DataFrame) -> DataFrame:
+    """The alert topic's (key, value) messages, each change once however often it was sent."""
+    options = {"timestampFormat": NOTICE_TIME, "allowNonNumericNumbers": "true"}
+    decoded = messages.select(F.from_json(F.col("value").cast("string"), NOTICE_SCHEMA, options).alias("m")).select("m.*")
+    return decoded.dropDuplicates(["device_id", "seq"])
+
+
+@dataclass(frozen=True)
+class AlertTopic:
+    """A topic outside the monitor's own folder that is told of alert changes: by default a
+    Kafka topic, with its bootstrap servers in ``options``.
+
+    A micro-batch that is repeated after a failure sends its messages again, since a broker
+    cannot take them back; :func:`decode_notifications` drops the repeats."""
+
+    topic: str
+    options: dict = field(default_factory=dict)
+    format: str = "kafka"
+
+    def send(self, messages: DataFrame) -> None:
+        where = {"topic": self.topic} if self.format == "kafka" else {"path": self.topic}
+        messages.select("key", "value").write.format(self.format).mode("append").options(**where, **self.options).save()
+
+
 def monitor_sink(spark: SparkSession, out_dir: str, model=None, length: int | None = None, board: bool = True,
-                 windows: bool = False, notify: bool = False):
+                 windows: bool = False, notify: bool | AlertTopic = False):
     """foreachBatch function: number and score the micro-batch's totals, write the scored
     messages and the alerts, and keep the per-robot state and, when asked, the status board
-    and the alert topic. Of its own versions of state and board it keeps the newest few."""
+    and the alert topic, which lies under ``out_dir`` unless another is given."""
     length = int(model.length) if model is not None else int(length)
-    written: list[int] = []
+    states, boards = RobotTable(spark, f"{out_dir}/state"), RobotTable(spark, f"{out_dir}/board")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        state = read_latest_version(spark, f"{out_dir}/state", before=batch_id)
-        if state is None:
-            state = spark.createDataFrame([], STATE_SCHEMA)
         batch = batch.persist()
+        parts = states.touched(batch, batch_id)
+        state = states.read(STATE_SCHEMA, parts, before=batch_id)
         series = with_carried_totals(number_messages(batch, state), state).persist()
         scored = score_series(spark, series, model, length, windows).persist()
         msgs = scored.where("is_message")
@@ -124,22 +123,30 @@ def monitor_sink(spark: SparkSession, out_dir: str, model=None, length: int | No
             write_batch(alerts, f"{out_dir}/alerts", batch_id)
             if notify:
                 due = notifications(alert_changes(msgs, state)).repartition("key").sortWithinPartitions("key", "seq")
-                write_batch(due.select("key", "value"), f"{out_dir}/notifications", batch_id)
+                if isinstance(notify, AlertTopic):
+                    notify.send(due)
+                else:
+                    write_batch(due.select("key", "value"), f"{out_dir}/notifications", batch_id)
             if board:
-                upsert_latest(spark, msgs.select(*BOARD_COLUMNS), f"{out_dir}/board", batch_id, "device_id", "seq")
-            next_state(scored, state, length).write.mode("overwrite").parquet(f"{out_dir}/state/version={batch_id}")
+                upsert_latest(boards, msgs.select(*BOARD_COLUMNS), boards.touched(batch, batch_id), batch_id, "seq")
+            states.write(next_state(scored, state, length), parts, batch_id)
         finally:
             for kept in (scored, series, batch):
                 kept.unpersist()
-        written.append(batch_id)
-        if len(written) > KEPT_VERSIONS:
-            old = written.pop(0)
-            for table in ("state", "board") if board else ("state",):
-                remove_version(spark, f"{out_dir}/{table}", old)
 
     return sink
 
 
+def read_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What the monitor under ``out_dir`` remembers of each robot."""
+    return RobotTable(spark, f"{out_dir}/state").read(STATE_SCHEMA)
+
+
+def read_board(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each robot's latest monitored message."""
+    return RobotTable(spark, f"{out_dir}/board").read(BOARD_SCHEMA)
+
+
 def read_appended(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All micro-batch folders of an append-only sink, without the batch id column."""
     try:

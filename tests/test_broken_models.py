@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fleetcast.functions.columns import decimal_value, utc_time
 from fleetcast.operators import forecaster
 from fleetcast.operators.rnn import initial_forecaster
-from fleetcast.sources.xml import goes_on_after_root
 
 
 @pytest.fixture()
@@ -46,8 +45,11 @@ def test_unusual_texts(spark):
     row = spark.range(1).select(
         decimal_value(F.lit("\t-8.5\r\n")).alias("tabbed"), utc_time(F.lit("12:30:00")).alias("no_date"),
         utc_time(F.lit("2025-03-04 12:30:00")).alias("dated"),
-        *(goes_on_after_root(F.lit(f"<Readings></Readings>{end}")).alias(f"e{i}")
-          for i, end in enumerate(("\n <!-- end --><?done?>", "text", "<Readings></Readings>"))),
     ).first()
     assert row.tabbed == -8.5 and row.no_date is None and row.dated is not None
-    assert (row.e0, row.e1, row.e2) == (False, True, True)
+
+
+def test_training_stops_if_the_last_update_spoils_the_weights(spark):
+    sequences = spark.createDataFrame([([1.0, 2.0, 3.0], [2.0, 3.0, 4.0])], "x array<double>, y array<double>")
+    with pytest.raises(FloatingPointError):
+        forecaster.fit(spark, sequences, initial_forecaster(2, 3, seed=1), epochs=1, rate=1e200)

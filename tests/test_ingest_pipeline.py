@@ -56,11 +56,11 @@ def test_ingest_files_as_they_land(spark, scratch):
     doc = "<Readings><Reading><TimeStamp>2025-03-03T06:00:0{s}.000</TimeStamp><TagName>{t}</TagName><TagValue>{v}</TagValue></Reading></Readings>"
     with open(os.path.join(landing, "a.xml"), "w") as f:
         f.write(doc.format(s=1, t=CHANNELS[0], v="1.5"))
-    out, ck = os.path.join(scratch, "topic"), os.path.join(scratch, "ck")
-    ingest.start_ingest(spark, os.path.join(scratch, "landing"), out, ck).awaitTermination()
+    out = os.path.join(scratch, "topic")
+    ingest.start_publishing(ingest.landed_files(spark, os.path.join(scratch, "landing")), out).awaitTermination()
     with open(os.path.join(landing, "b.xml"), "w") as f:
         f.write(doc.format(s=2, t=CHANNELS[1], v="2.5"))
-    ingest.start_ingest(spark, os.path.join(scratch, "landing"), out, ck).awaitTermination()
+    ingest.start_publishing(ingest.landed_files(spark, os.path.join(scratch, "landing")), out).awaitTermination()
     msgs = sorted((r.key, json.loads(r.value)["TimeStamp"], json.loads(r.value)[CHANNELS[0]], json.loads(r.value)[CHANNELS[1]])
                   for r in spark.read.parquet(out).collect())
     assert msgs == [("7", "2025-03-03T06:00:01.000", 1.5, 0.0), ("7", "2025-03-03T06:00:02.000", 0.0, 2.5)]

@@ -12,8 +12,10 @@ import pytest
 from fleetcast.functions.channels import CHANNELS
 from fleetcast.operators.forecaster import load_forecaster
 from fleetcast.operators.rnn import Forecaster
-from fleetcast.plans import live_reports, stream_jobs
-from fleetcast.sources.topic import TOPIC_SCHEMA, stream_topic
+from fleetcast.plans import ingest, live_reports, stream_jobs
+from fleetcast.sources.tables import stream_table
+from fleetcast.sources.topic import TOPIC_SCHEMA, published_messages, stream_topic
+from fleetcast.streaming import sinks
 from tests import brute_force as ref
 
 
@@ -77,19 +79,64 @@ def test_minute_trend(spark, data_root, tables):
         assert got[k].mean_total == pytest.approx(sum(totals) / len(totals))
 
 
-def test_files_published_twice_over_are_numbered_on(spark, data_root, scratch):
+def _ordered(rows, modified):
+    """Whether every robot's rows follow the files' modification times, names and times."""
+    order = defaultdict(list)
+    for key in sorted(rows):
+        order[key[0]].append((modified[rows[key].filename], rows[key].filename, rows[key].ts))
+    return all(found == sorted(found) for found in order.values())
+
+
+def test_files_are_published_once_and_monitored_in_order(spark, data_root, scratch):
     base = f"{data_root}/sf0.001"
-    model = load_forecaster(spark.read.parquet(f"{base}/model_checkpoints.parquet"), 102)
     docs = spark.read.parquet(f"{base}/xml_documents.parquet")
-    whole = {(r.device_id, r.seq): r for r in live_reports.landed_files_to_alerts(spark, base).collect()}
-    middle = docs.selectExpr("percentile_approx(modified_at, 0.5)").first()[0]
-    for part in (docs.where(docs.modified_at <= middle), docs.where(docs.modified_at > middle)):
-        live_reports.publish_landed_files(part, f"{scratch}/topic", f"{scratch}/rejected")
-        halves = live_reports.monitor_published(spark, f"{scratch}/topic", f"{scratch}/monitor", model)
-    halves = {(r.device_id, r.seq): r for r in halves.collect()}
-    assert halves == whole
     modified = {r.path: r.modified_at for r in docs.select("path", "modified_at").collect()}
-    order = defaultdict(list)
-    for key in sorted(whole):
-        order[key[0]].append((modified[whole[key].filename], whole[key].filename, whole[key].ts))
-    assert whole and all(rows == sorted(rows) for rows in order.values())
+    keyed = lambda df: {(r.device_id, r.seq): r for r in df.collect()}
+    whole = keyed(live_reports.landed_files_to_alerts(spark, base))
+    assert whole and _ordered(whole, modified)
+
+    # The same files landing in two parts, with a run after each and one too many.
+    tables = f"{scratch}/tables"
+    spark.read.parquet(f"{base}/model_checkpoints.parquet").write.parquet(f"{tables}/model_checkpoints.parquet")
+    middle = docs.selectExpr("percentile_approx(modified_at, 0.5)").first()[0]
+    sizes = []
+    for part in (docs.where(docs.modified_at <= middle), docs.where(docs.modified_at > middle), docs.limit(0)):
+        part.coalesce(1).write.mode("append").parquet(f"{tables}/xml_documents.parquet")
+        halves = keyed(live_reports.landed_files_to_alerts(spark, tables, folder=f"{scratch}/run"))
+        sizes.append(len(halves))
+    assert halves == whole and 0 < sizes[0] < sizes[1] == sizes[2]
+
+
+def test_ingested_messages_can_be_monitored(spark, data_root, scratch):
+    base = f"{data_root}/sf0.001"
+    counts = [ingest.ingest_to_topic(spark, base, scratch + "/topic").count() for _ in range(2)]
+    assert counts[0] == counts[1] > 0
+    model = load_forecaster(spark.read.parquet(f"{base}/model_checkpoints.parquet"), 102)
+    rows = live_reports.monitor_published(spark, scratch + "/topic", scratch + "/monitor", model)
+    assert rows.count() == counts[0]
+
+
+def test_a_file_listed_again_is_published_once(spark, data_root, scratch):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/xml_documents.parquet")
+    counts = []
+    for _ in range(2):
+        docs.write.mode("append").parquet(scratch + "/xml_documents.parquet")
+        landed = stream_table(spark, scratch, "xml_documents")
+        ingest.start_publishing(landed, scratch + "/topic", listed_again=True).awaitTermination()
+        counts.append(published_messages(spark, scratch + "/topic").count())
+    assert counts[0] == counts[1] > 0
+
+
+def test_alert_topic_elsewhere_may_repeat_messages(spark, scratch):
+    # Made-up changes; files stand in for a topic that cannot take messages back.
+    changes = spark.createDataFrame(
+        [(7, 5, "raised", 9, datetime(2025, 3, 3, 7), 1.0, float("nan")), (7, 8, "cleared", 12, datetime(2025, 3, 3, 8), 2.0, 3.0)],
+        sinks.NOTICE_SCHEMA)
+    topic = sinks.AlertTopic(scratch + "/alerts", format="parquet")
+    for _ in range(2):
+        topic.send(sinks.notifications(changes))
+    sent = spark.read.parquet(scratch + "/alerts")
+    assert sent.count() == 4 and {r.key for r in sent.collect()} == {"7"}
+    got = sinks.decode_notifications(sent).orderBy("seq").collect()
+    assert [(r.seq, r.kind, r.ts) for r in got] == [(5, "raised", datetime(2025, 3, 3, 7)), (8, "cleared", datetime(2025, 3, 3, 8))]
+    assert got[0].forecast != got[0].forecast

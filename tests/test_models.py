@@ -1,6 +1,8 @@
 """Forecaster arithmetic and the Spark model jobs against plain NumPy and Python computations."""
 
 import math
+from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -8,7 +10,7 @@ import pytest
 
 from fleetcast.operators import forecaster as M
 from fleetcast.operators.rnn import AdamState, Forecaster, adam_step, loss_and_gradient, predict
-from fleetcast.plans import forecasting
+from fleetcast.plans import forecasting, ingest, topic_reports
 from tests import brute_force as ref
 from tests.frames import duckdb_rows
 
@@ -183,3 +185,28 @@ def test_continued_fit_is_saved_as_a_new_checkpoint(spark, data_root, scratch):
     assert set(ids) == {101, 102}
     assert len({*ids.values(), 101, 102, 103, 104, 105}) == 7  # unlike each other and the stored models
     assert M.load_forecaster(saved, ids[102]).step == 102
+
+
+def test_batch_jobs_take_a_model_from_any_store(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    stored = M.load_forecaster(spark.read.parquet(f"{base}/model_checkpoints.parquet"), 102)
+    changed = replace(stored, b_out=stored.b_out + 1.0, model_name="changed", model_id=M.new_model_id())
+    for step in (3, 9):
+        record = M.forecaster_record(replace(changed, step=step, b_out=changed.b_out + 9 - step), datetime(2025, 3, 3))
+        M.save_checkpoints(spark.createDataFrame([record], M.CHECKPOINT_SCHEMA), scratch + "/store")
+    choice = M.SavedModel(scratch + "/store", "changed")
+    jobs = [forecasting.monitor_history, ingest.score_readings_batch, topic_reports.monitor_topic_batch]
+    for job in jobs:
+        rows = lambda model: {(r.device_id, r.seq): r.forecast for r in job(spark, base, model).where("not warming_up").collect()}
+        before, after, earlier = rows(102), rows(choice), rows(replace(choice, step=3))
+        assert before and before.keys() == after.keys()
+        assert all(after[k] == pytest.approx(v + 1) and earlier[k] == pytest.approx(v + 7) for k, v in before.items())
+
+
+def test_own_forecasters_of_robots_with_negative_ids(spark, scratch):
+    # A made-up store: the forecaster of robot -5 expects 5, that of robot 5 expects 9.
+    one = Forecaster(w_in=np.zeros(1), w_rec=np.zeros((1, 1)), b=np.zeros(1), w_out=np.zeros(1), b_out=5.0, length=2)
+    records = [M.forecaster_record(replace(one, b_out=out, model_id=i, model_name=f"device-{i}", step=1), datetime(2025, 3, 3)) for i, out in ((-5, 5.0), (5, 9.0))]
+    M.save_checkpoints(spark.createDataFrame(records, M.CHECKPOINT_SCHEMA), scratch + "/own", folders=("step",))
+    models = forecasting.device_models(spark, scratch + "/own")
+    assert {r.device_id: r.b_out for r in models.collect()} == {-5: 5.0, 5: 9.0}

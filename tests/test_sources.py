@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions.channels import CHANNELS, COLUMN_OF
 from fleetcast.plans import ingest, topic_reports
 from fleetcast.sources import xml as X
+from fleetcast.sources.topic import decode_messages
 from tests import brute_force as ref
 from tests.frames import canonical_rows
 
@@ -178,3 +179,42 @@ def test_decimal_values_and_strict_mode(spark):
     assert got == [1.5, 2.0, -1000.0, None, None, None, None, None, None, None]
     with pytest.raises(Exception):
         cast_values(df, strict=True).collect()
+
+
+# Made-up message payloads: what counts as one JSON object, and which first channel it has.
+PAYLOADS = [
+    ('{"a": 1}', True), ('{"a": 1} {"a": 2}', False), ('{"a": 1}}', False), ('{"a": 1},{"a": 2}', False), ('{"a": 1}],[{"a": 1}', False),
+    ('{"a": "text"}', True), ('{"a": true}', True), ('{"a": {"b": 1}}', True), ('{"a": NaN}', True), (' {"a": null}\n', True), ("{}", True),
+    ("{'a': 1}", False), ('{"a": 1', False), ("", False), ("[1]", False), ('[{"a": 1}]', False), ('"text"', False), ("5", False),
+    ("null", False), ('{"a": 1} x', False), ('{"a": 1}//x', False), (None, False), ("\x00\x01", False),
+]
+
+
+def test_payload_must_be_one_object(spark):
+    time = '"TimeStamp": "2025-03-03T06:00:00"'
+    rows = [(i, "7", v and v.replace('"a"', f'{time}, "{CHANNELS[0]}"', 1), ok) for i, (v, ok) in enumerate(PAYLOADS)]
+    found = decode_messages(spark.createDataFrame(rows, "i int, key string, value string, ok boolean")).orderBy("i").collect()
+    assert [(r.value, r.reason != "bad json") for r in found] == [(r.value, r.ok) for r in found]
+    values = [r.msg[CHANNELS[0]] for r in found if r.ok]
+    assert values[:4] == [1.0, None, None, None] and math.isnan(values[4]) and values[5:] == [None, None]
+
+
+READING = "<Reading><TimeStamp>t</TimeStamp><TagName>a</TagName><TagValue>1</TagValue></Reading>"
+DOCUMENTS = [  # made-up documents
+    f"<Readings><!-- </Readings> -->{READING}</Readings>", f"<Readings>{READING}</Readings >junk", f"<Readings>{READING}</Readings >\n",
+    f"<Readings><Heartbeat>&unknown;</Heartbeat>{READING}</Readings>", f"<Readings>{READING}</Readings><!-- end --><?done?>",
+    f"<Readings>{READING}</Readings><Readings/>", f"<Readings><Heartbeat a=1/>{READING}</Readings>", f"<Readings>{READING}", "", "junk", None,
+    f"<Readings><Other><b></Other></b>{READING}</Readings>", f"<?xml version='1.0' encoding='UTF-8'?><Readings>{READING}</Readings>", "<Readings/>",
+    f"<Readings>&lt;&#233;{READING}</Readings>", f"<Readings>\x01{READING}</Readings>", f"<Readings><![CDATA[</Readings>]]>{READING}</Readings>",
+]
+
+
+def test_well_formed_as_element_tree_says(spark):
+    docs = spark.createDataFrame([(str(i), 1, d) for i, d in enumerate(DOCUMENTS)], "path string, device_id long, content string")
+    expected = {str(i): None if d is None else ref.xml_document(d) for i, d in enumerate(DOCUMENTS)}
+    report = {r.path: (r.n_records, r.reason == "malformed") for r in X.quarantine_report(docs).collect()}
+    assert report == {path: (len(records or []), records is None) for path, records in expected.items()}
+    rows = Counter(r.filename for r in X.xml_records(docs).collect())
+    assert rows == Counter({path: len(records) for path, records in expected.items() if records})
+    published = {r.filename for r in X.document_snapshots(docs, ["a"]).collect()}
+    assert published == set(rows)

@@ -13,7 +13,8 @@ import pytest
 from fleetcast.functions.channels import CHANNELS
 from fleetcast.plans import stream_jobs, topic_reports
 from fleetcast.sources.topic import TOPIC_SCHEMA, stream_topic
-from fleetcast.streaming.sinks import read_appended, read_latest_version
+from fleetcast.streaming.sinks import read_appended, read_state
+from fleetcast.streaming.robot_table import RobotTable
 from tests import brute_force as ref
 
 
@@ -97,11 +98,14 @@ def test_board_counts_feed_and_points(spark, data_root, tables):
         assert points[(e.device_id, e.seq)] == (e.seq, int(e.total), e.seq + 1, y2)
 
 
-def test_topic_replay_keeps_every_message_once(spark, data_root):
-    base = f"{data_root}/sf0.01"
-    got = sorted((r.partition, r.offset) for r in stream_jobs.topic_replay(spark, base).collect())
-    table = pd.read_parquet(f"{base}/sensor_messages.parquet")
-    assert got == sorted(zip(table.partition, table.offset))
+def test_stopped_replay_keeps_every_message_once(spark, data_root, scratch):
+    table = spark.read.parquet(f"{data_root}/sf0.01/sensor_messages.parquet")
+    table.repartition(5).write.parquet(scratch + "/topic")
+    source = stream_topic(spark, scratch + "/topic", fmt="parquet", max_per_trigger=1)
+    copied = [stream_jobs.replay_topic(spark, source, scratch + "/copy", stop_after).count() for stop_after in (1, 2, None)]
+    assert 0 < copied[0] < copied[1] <= copied[2] == table.count()
+    got = stream_jobs.replay_topic(spark, source, scratch + "/copy")
+    assert got.exceptAll(table.select(*got.columns)).isEmpty()
 
 
 def _messages(device, start_offset, values, late_ts=None):
@@ -142,7 +146,7 @@ def test_stream_restart_keeps_numbering_and_windows(spark, scratch):
     assert [r.seq for r in scored] == [1, 2, 3, 4]
     # The state resets for every window: forecasts of [4, 8, -4] and [8, -4, 2].
     assert [r.forecast for r in scored] == [None, None, -0.5, pytest.approx(2.0)]
-    state = read_latest_version(spark, out + "/state").collect()[0]
+    state = read_state(spark, out).collect()[0]
     assert state.seq == 4 and list(state.buffer) == [8.0, -4.0, 2.0]
     assert read_appended(spark, out + "/alerts").count() == 0
     # Large totals drive the forecast out of the band; a restart with nothing new must
@@ -152,7 +156,7 @@ def test_stream_restart_keeps_numbering_and_windows(spark, scratch):
     run()
     alerts = sorted((r.seq, r.forecast) for r in read_appended(spark, out + "/alerts").collect())
     assert [a[0] for a in alerts] == [5, 6] and all(a[1] > 450 for a in alerts)
-    counts = read_latest_version(spark, out + "/state").collect()[0]
+    counts = read_state(spark, out).collect()[0]
     assert (counts.seq, counts.n_alerts) == (6, 2)
 
 
@@ -179,3 +183,24 @@ def test_progress_reports_message_counts(spark, data_root, scratch):
     metrics = list(by_batch.values())
     assert sum(m["usable"] for m in metrics) == usable
     assert sum(m["quarantined"] for m in metrics) == len(table) - usable
+
+
+def test_a_batch_rewrites_only_the_parts_it_touches(spark, scratch):
+    schema = "device_id long, seq long"
+    table = RobotTable(spark, scratch + "/t", parts=8)
+    rows = lambda ids, seq: spark.createDataFrame([(i, seq) for i in ids], schema)
+    put = lambda new, batch: table.write(new, table.touched(new, batch), batch)
+    put(rows(range(100), 0), 0)
+    one = rows([5], 1)
+    [part] = table.touched(one, 1)
+    rest = table.read(schema, [part], before=1).where("device_id <> 5").checkpoint()
+    table.write(rest.union(one), [part], 1)
+    assert [b for b in table.index().values()].count(1) == 1
+    # A repeated batch sees the table as it was before it.
+    assert {r.seq for r in table.read(schema, before=1).collect()} == {0}
+    now = RobotTable(spark, scratch + "/t").read(schema).collect()  # made with another number of parts
+    assert {r.device_id: r.seq for r in now} == {i: int(i == 5) for i in range(100)}
+    for batch in range(2, 15):  # the first versions are removed on the way
+        table.write(rest.union(rows([5], batch)).checkpoint(), [part], batch)
+    assert not os.path.exists(f"{scratch}/t/rows/batch=2/part={part}") and os.path.exists(f"{scratch}/t/rows/batch=0/part={(part + 1) % 8}")
+    assert table.read(schema).where("device_id = 5").first().seq == 14
