@@ -42,15 +42,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put documents in the order of the mix; those of scarce sources appear more than once."""
+    """Put documents in the order of the mix, and keep their ``position`` in it; those of scarce
+    sources appear more than once."""
     mixed = mixing.mix_sources(docs)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select(docs.columns)
+    return mixed.repartitionByRange("position").sortWithinPartitions("position").select(*docs.columns, "position")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sampled piece ids of every document in the mix."""
-    encoded = pieces.encode_pieces(docs, tokenizer_path("piece_bpe_32k.model"))
-    return encoded.select("doc_id", "source", "piece_ids")
+    """Sampled piece ids of every document, in the order of the mix. Files are read back in any
+    order, so the documents are sorted again."""
+    ordered = docs.repartitionByRange("position").sortWithinPartitions("position")
+    encoded = pieces.encode_pieces(ordered, tokenizer_path("piece_bpe_32k.model"))
+    return encoded.select("position", "doc_id", "source", "piece_ids")
 
 
 STAGES = [
