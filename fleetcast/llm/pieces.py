@@ -12,7 +12,8 @@ Python worker has not met before, the backward pass over all words, both in NumP
 
 Defined results: null text is encoded as empty text. Characters that the vocabulary lacks,
 line breaks and the word-start mark itself become byte pieces. Pieces do not cross spaces
-or line breaks, nor the cuts of words longer than 32 characters.
+or line breaks. A text without spaces is one word, whatever its length. Repeated rows with
+equal keys get equal pieces. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -36,8 +37,12 @@ PORTION_BYTES = 1 << 20
 #: Byte b of a character without a piece is written as the private character BYTES + b.
 BYTES = 0xF0000
 LINE_END = chr(BYTES + 10)
-_UNITS = re.compile(f" ?[^ {LINE_END}]{{1,32}}|[ {LINE_END}]").findall
+_UNITS = re.compile(f" ?[^ {LINE_END}]+|[ {LINE_END}]").findall
+#: What a Python worker remembers at most of the words it has met.
 MOST_WORDS = 250_000
+MOST_EDGES = 10_000_000
+#: Chances are counted in whole units of this size, so sums of them do not depend on their order.
+CHANCE_UNIT = 2.0**-40
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -144,23 +149,31 @@ class PieceSampler:
         origin, end, entry = origin[order], end[order], entry[order]
         begin = np.cumsum(sizes + 1) - sizes - 1
         place = end - np.repeat(begin, sizes + 1)[end]
-        reach = np.zeros(len(codes) + len(words))
-        reach[begin] = 1
+        # The probability of reaching a node is a number near 1 times a power of two, which is
+        # exact, so long words neither vanish nor overflow.
+        reach, power = np.zeros(len(codes) + len(words)), np.full(len(codes) + len(words), -(2**30))
+        reach[begin], power[begin] = 1, 0
         p = self.weight[entry]
-        by_place = np.argsort(place.astype(np.uint8), kind="stable")
-        for edges in np.split(by_place, np.cumsum(np.bincount(place))[:-1]):
-            p[edges] *= reach[origin[edges]]
-            np.add.at(reach, end[edges], p[edges])
+        by_place = np.argsort(place, kind="stable")
+        for edges in np.split(by_place, np.cumsum(np.bincount(place))[:-1])[1:]:
+            to, back = end[edges], origin[edges]
+            np.maximum.at(power, to, power[back])
+            p[edges] *= np.ldexp(reach[back], np.maximum(power[back] - power[to], -2000))
+            np.add.at(reach, to, p[edges])
+            nodes = to[np.diff(to, prepend=-1) > 0]
+            p[edges] /= reach[to]
+            reach[nodes], shift = np.frexp(reach[nodes])
+            power[nodes] += shift
         first = np.searchsorted(end, np.arange(len(reach) + 1))
-        total = np.concatenate([[0], np.cumsum(p / reach[end])])
-        chance = total[1:] - total[first[end]]
+        total = np.concatenate([[0], np.cumsum(np.rint(p / CHANCE_UNIT).astype(np.int64))])
+        chance = (total[1:] - total[first[end]]) * CHANCE_UNIT
         chance[first[1:][np.diff(first) > 0] - 1] = 2  # the last edge takes what rounding leaves
         return {"first": first.astype(np.int32), "chance": chance.astype(np.float32), "origin": origin.astype(np.int32),
                 "piece": self.piece[entry], "last": (begin + sizes).astype(np.int32)}
 
     def sample(self, texts: list[str | None], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All piece ids end to end, and the offsets between texts."""
-        if len(self.words) > MOST_WORDS:
+        if len(self.words) > MOST_WORDS or len(self.net["piece"]) > MOST_EDGES:
             self.forget()
         numbers, sizes = [], np.zeros(len(texts), np.int64)
         for k, text in enumerate(texts):
