@@ -60,11 +60,14 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, one), ",")
 
 
-def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
-    """Credentials in every document, found once per distinct text."""
+def document_secrets(spark: SparkSession, tables: str, ledger: str | None = None, known: bool = False) -> DataFrame:
+    """Credentials in every document, found once per distinct text. The ledger of scanned texts
+    is written to the folder ``ledger``; if it is ``known`` from an earlier run, only texts
+    and rules that it lacks are scanned and added."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    ledger = run_dir(spark, "secret-ledger")
-    secret_scan.scan_unseen(docs).write.parquet(ledger)
+    ledger = ledger or run_dir(spark, "secret-ledger")
+    earlier = spark.read.parquet(ledger) if known else None
+    secret_scan.scan_unseen(docs, earlier).write.mode("append").parquet(ledger)
     found = secret_scan.findings(docs, spark.read.parquet(ledger)).select("doc_id", "secret_spans")
     of_kind = lambda kind: F.size(F.filter("secret_spans", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("secret_spans", lambda s: s["rank"] < len(secret_scan.BASE_RULES))

@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetcast.session import run_dir
+
 from fleetcast.llm.expressions import let
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
@@ -111,17 +113,22 @@ def scan_unseen(
     docs: DataFrame, ledger: DataFrame | None = None, rules: tuple[SecretRule, ...] = RULES, text: str = "text"
 ) -> DataFrame:
     """New ledger rows (``content``, ``rules``, ``spans``) for every content and rule that
-    ``ledger`` lacks. The caller appends them to the stored ledger."""
+    ``ledger`` lacks. The caller appends them to the stored ledger. With a ledger, contents
+    are compared by address first; while the new ones are few, no text moves but theirs."""
     body = F.coalesce(F.col(text), F.lit(""))
-    contents = docs.select(body.alias("body"), content_address(F.col(text)).alias("content")).dropDuplicates(["content"])
+    contents = docs.select(body.alias("body"), content_address(F.col(text)).alias("content"))
     wanted = F.array(*(F.lit(r.id) for r in rules))
     if ledger is None:
-        todo = contents.withColumn("todo", wanted)
+        todo = contents.dropDuplicates(["content"]).withColumn("todo", wanted)
     else:
         seen = ledger.groupBy("content").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
         none = F.array().cast("array<string>")
-        todo = (contents.join(seen, "content", "left")
-                .withColumn("todo", F.array_except(wanted, F.coalesce("seen", none))).filter(F.size("todo") > 0))
+        unseen = (contents.select("content").distinct().join(seen, "content", "left")
+                  .select("content", F.array_except(wanted, F.coalesce("seen", none)).alias("todo")).filter(F.size("todo") > 0))
+        # Written first, so that its size is known when the texts are looked up.
+        folder = run_dir(docs.sparkSession, "unseen-contents")
+        unseen.write.parquet(folder)
+        todo = contents.join(docs.sparkSession.read.parquet(folder), "content").dropDuplicates(["content"])
     spans = F.concat(*(
         F.when(F.array_contains("todo", r.id), r.spans(F.col("body"), rank))
         .otherwise(F.array().cast(f"array<{SPAN}>")) for rank, r in enumerate(rules)
@@ -132,7 +139,7 @@ def scan_unseen(
 def findings(
     docs: DataFrame, ledger: DataFrame, rules: tuple[SecretRule, ...] = RULES, text: str = "text"
 ) -> DataFrame:
-    """``docs`` with ``secret_spans``: what the current ``rules`` found in each text, by
+    """``docs`` with ``secret_spans`` (added or replaced): what the current ``rules`` found in each text, by
     start and then rule order."""
     current = F.array(*(F.lit(r.id) for r in rules))
     found = (
@@ -143,7 +150,7 @@ def findings(
         .withColumnRenamed("content", "found_content")
     )
     # As a column of its own, the address spares callers who drop the text its shuffle.
-    addressed = docs.withColumn("_content", content_address(F.col(text)))
+    addressed = docs.drop("secret_spans").withColumn("_content", content_address(F.col(text)))
     joined = addressed.join(found, F.col("_content") == F.col("found_content"), "left").drop("_content", "found_content")
     return joined.withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(f"array<{SPAN}>")))
 

@@ -6,7 +6,8 @@ run as DataFrame and Spark ML operations; pages are judged row by row without a
 so a host that owns a third of all pages costs no more than any other.
 
 Defined results: a null URL, or one without ``://``, has an empty host and path, fits no
-rule and is judged by the model on no features, which means by its intercept alone.
+rule and is judged by the model on no features, which means by its intercept alone. Repeated
+pages are judged each on its own. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -44,77 +45,118 @@ SITE_RULES = (
     SiteRule("allow", "org/fr/"),
 )
 
-#: Made-up URLs of unwanted sites (gambling, pills, loans, link farms, trackers).
+#: Made-up URLs of unwanted sites: gambling, pirated files, fake log-in pages, miracle cures,
+#: quick money, explicit content, bulk links and forced downloads.
 UNWANTED_URLS = """
-https://www.casino-royal.example.com/play/bonus
-https://best-casino.example.org/slots
-http://online-poker.example.net/free-chips
-http://win-big.example.com/jackpot
-https://lotto-win.example.org/en/claim
-https://sports-bets.example.com/odds
-http://free-bets.example.net/signup
-https://free-spins.example.org/casino
-http://cheap-meds.example.com/buy
-https://pills-online.example.org/order
-https://diet-pills.example.net/offer
-http://cheap-watches.example.com/replica
-http://cheap-loans.example.org/apply
-https://fast-cash.example.com/loans
-https://spam-mail.example.net/list
-http://link-farm.example.com/12
-https://seo-farm.example.org/en/7
-https://ads-server.example.com/click
-http://ads.example.org/banner/3
-https://click-track.example.net/pixel
-https://track-user.example.com/t/9
-http://adult-cams.example.net/live
-https://adult-films.example.org/en/5
-http://www.adult-chat.example.com/en/31
-http://free-downloads.example.com/crack
-https://m.hot-singles.example.org/chat
+https://www.roulette-palace.example/tables/live
+https://bingo-jackpots.example/register
+http://slotmachines24.example/spin/88
+https://poker-bonus-codes.example/en/deposit
+https://blackjack-online.example/real-money
+http://sportsbook-odds.example/match/1204
+https://lottery-syndicate.example/claim-prize
+https://torrent-movies-hd.example/download/7731
+http://warez-keygen.example/serial/photo-editor
+https://watch-series-streams.example/season-3/episode-9
+http://mp3-ripper-downloads.example/top100
+https://cracked-apps.example/apk/premium-unlocked
+https://account-verify-login.example/secure/signin.php
+http://bank-update-password.example/confirm?id=881
+https://parcel-redelivery-fee.example/pay/now
+http://support-refund-center.example/wallet/restore
+https://crypto-doubler.example/invest/today
+http://payday-cash-advance.example/apply/instant
+https://no-credit-check-loans.example/offer
+https://work-from-home-riches.example/secret-system
+http://forex-signals-vip.example/join
+https://weight-loss-miracle.example/buy/bottle
+http://viagra-without-prescription.example/order
+https://hair-regrowth-secret.example/discount
+http://replica-handbags-outlet.example/sale/70-off
+https://designer-watches-replica.example/shop
+https://xxx-webcams.example/models/online
+http://hot-singles-nearby.example/chat/now
+https://erotic-videos-tube.example/category/12
+http://escort-directory.example/city/44
+https://nude-celebrities-leaked.example/gallery
+http://backlinks-bulk-seller.example/package/5000
+https://seo-guest-posts.example/buy-links
+http://article-spinner.example/auto/9912
+https://popunder-traffic.example/click?z=13
+http://banner-exchange-network.example/redirect/55
+https://cleaner-pro-update.example/setup.exe
+http://codec-required-player.example/install/now
+https://browser-toolbar-bonus.example/get
+http://survey-rewards-giftcard.example/step/2
 """.split()
 
-#: Made-up URLs of ordinary sites.
+#: Made-up URLs of ordinary sites, from public bodies to hobbies.
 ORDINARY_URLS = """
-https://www.city-library.example.org/en/opening-hours
-https://library.example.com/catalogue/412
-https://news.example.com/en/2024/politics
-http://www.daily-herald.example.org/de/sport/88
-https://blog.gardening.example.net/en/tomatoes
-https://blog.travels.example.com/fr/61
-http://blog.kitchen.example.org/es/recetas
-https://docs.software.example.com/en/install.html
-https://wiki.example.org/en/History
-https://www.university.example.org/research/physics
-http://physics.example.net/en/lectures/4
-https://museum.example.com/fr/collection
-https://www.weather.example.net/en/today
-https://m.timetable.example.com/de/stations
-https://forum.woodwork.example.org/en/thread/190
-https://school.example.net/en/terms
-http://www.hospital.example.org/en/visitors
-https://shop.bookstore.example.com/en/item/33
-https://m.radio.example.net/es/programas
-https://theatre.example.org/fr/saison
-http://www.rowing-club.example.com/en/results
-https://photos.example.net/de/berge
-https://www.council.example.org/en/minutes/2
-https://thesis.example.com/en/archive
-http://then-and-now.example.net/en/115
-https://the-other-side.example.com/en/640
-https://stationers.example.org/en/29
-https://www.interior.example.com/en/301
-https://blog.tides.example.net/en/573
-https://m.orchard.example.org/en/846
-https://heather.example.com/es/207
-https://threads.example.net/fr/418
-https://www.ration.example.org/de/92
-https://blog.nation.example.com/en/955
-https://rivers.example.net/en/734.html
-https://m.thistle.example.com/en/68
+https://www.city-council.example/services/waste-collection
+https://public-library.example/catalogue/record/4411
+http://museum-of-glass.example/visit/opening-hours
+https://www.university-press.example/journals/botany
+https://marine-biology.example/research/coral-reefs
+http://physics-department.example/lectures/optics.html
+https://primary-school.example/parents/term-dates
+https://www.evening-gazette.example/politics/2023/06/budget
+http://radio-four-corners.example/programmes/archive
+https://weather-service.example/forecast/north-coast
+https://www.railway-timetables.example/stations/harbour
+http://regional-hospital.example/departments/cardiology
+https://family-doctor.example/advice/fever
+https://pharmacy-guild.example/members/guidelines
+https://www.open-source-editor.example/docs/install
+http://python-cookbook.example/recipes/sorting
+https://database-handbook.example/chapter/7/indexes
+https://forum.woodworking.example/thread/dovetail-joints
+http://www.bicycle-repair.example/guides/brakes
+https://vegetable-garden.example/blog/2022/tomatoes
+https://sourdough-diary.example/posts/rye-bread
+http://grandmas-kitchen.example/recipes/lentil-soup
+https://www.mountain-huts.example/routes/ridge-walk
+https://birdwatchers.example/species/kingfisher
+http://chess-club.example/tournaments/results
+https://amateur-astronomy.example/observations/jupiter
+https://www.chamber-orchestra.example/concerts/spring
+http://independent-cinema.example/programme/monday
+https://poetry-review.example/issues/41/contents
+https://local-history.example/maps/1890
+http://www.law-reports.example/cases/appeal/212
+https://patent-office.example/search/help
+https://election-results.example/districts/9
+http://fire-brigade.example/safety/smoke-alarms
+https://www.furniture-maker.example/products/oak-table
+https://second-hand-books.example/item/99120
+http://shoe-repair.example/prices
+https://hotel-lakeview.example/rooms/double
+https://www.language-school.example/courses/italian
+http://encyclopedia.example/wiki/Photosynthesis
 """.split()
 
 
+#: Everyday words, each the host of one more ordinary URL. Most of the web is ordinary, and so is
+#: most of the table, which makes the model allow hosts that it knows nothing about.
+ORDINARY_HOSTS = """
+accounting airport anthropology apartment architecture athletics autumn bakery basketball beekeeping biography bridge
+brother butcher calendar camera carpenter cathedral ceramics charity chemistry children climbing clothing coffee
+committee community computer conference construction country cricket culture dancing dentist dictionary dinner
+economics education electrician embroidery engineering environment exhibition family farmhouse festival fishing
+flowers football forestry fountain friendship geography geology glacier government grammar harvest heritage hiking
+holiday horses insurance island journalism kindergarten kitchen landscape lighthouse literature market mathematics
+meadow medicine memorial mineral monastery mountain mythology neighbour newspaper northern nursery observatory
+orchestra painting parliament philosophy photography pottery printing recycling restaurant river sailing science
+sculpture seaside stationery statistics surgery swimming tailor teacher telescope theatre translation transport
+veterinary village vineyard volunteer walking weather wedding wildlife winter yoga
+bibliotheque boulangerie jardin musique bahnhof wanderung werkstatt gemeinde ayuntamiento escuela montaña noticias
+""".split()
+
+
+#: Probability from which a URL is blocked. In five-fold cross-validation on the table above it
+#: blocks 5 in 100 ordinary URLs and 42 in 100 unwanted ones; hosts in different folds share few words.
+THRESHOLD = 0.01
+
+
 def split_url(url: Column) -> tuple[Column, Column]:
     """(host, path): the host follows the first ``://`` and has A-Z lower-cased; the path
     ends before a query or fragment."""
@@ -141,12 +183,13 @@ def with_features(urls: DataFrame, sizes: tuple[int, ...] = (3, 4, 5)) -> DataFr
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The built-in training table: ``url`` and ``label`` (1 for unwanted)."""
+    hosts = [f"https://{'www.' * (i % 2)}{host}.example/{page}" for i, (host, page) in enumerate(zip(ORDINARY_HOSTS, ORDINARY_HOSTS[1:]))]
     rows = [F.struct(F.lit(u).alias("url"), F.lit(y).alias("label"))
-            for y, urls in ((1.0, UNWANTED_URLS), (0.0, ORDINARY_URLS)) for u in urls]
+            for y, urls in ((1.0, UNWANTED_URLS), (0.0, ORDINARY_URLS + hosts)) for u in urls]
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def fit_url_model(labelled: DataFrame, buckets: int = 1 << 14, penalty: float = 0.02) -> PipelineModel:
+def fit_url_model(labelled: DataFrame, buckets: int = 1 << 18, penalty: float = 0.02) -> PipelineModel:
     """Fit on ``url`` and ``label``; the table is small by purpose (hand-labelled)."""
     host, path = split_url(F.col("url"))
     rows = with_features(labelled.select("label", host.alias("host"), path.alias("path")))
@@ -158,7 +201,7 @@ def fit_url_model(labelled: DataFrame, buckets: int = 1 << 14, penalty: float =
 
 
 def judge_urls(
-    pages: DataFrame, model: PipelineModel, rules: tuple[SiteRule, ...] = SITE_RULES, threshold: float = 0.5,
+    pages: DataFrame, model: PipelineModel, rules: tuple[SiteRule, ...] = SITE_RULES, threshold: float = THRESHOLD,
     key: str = "page_id", url: str = "url",
 ) -> DataFrame:
     """One row per page: key, ``host``, ``path``, the longest fitting ``rule`` (null if
