@@ -52,19 +52,22 @@ class PieceCache(dict):
     piece, so a text's ids are those of its pieces."""
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         # Marks such as "<|endoftext|>" have ids of their own, also inside a text.
         self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # How the vocabulary spells each character, byte by byte.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.merges, self.spelling = self.tokenizer.model, {ord(c): spell(c)[0][0] for c in _LATIN}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
+        ids = np.array([t.id for t in self.merges.tokenize(piece.translate(self.spelling))], self.dtype).tobytes()
         if len(self) >= MOST_CACHED:
             self.clear()
         if len(piece) <= 64:
