@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetcast.llm import near_text
@@ -52,7 +53,9 @@ def made_up_texts():
     return dict(enumerate(texts))
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("common", [near_text.COMMON, 1])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, common):
+    monkeypatch.setattr(near_text, "COMMON", common)
     texts = made_up_texts()
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: r for r in near_text.near_copies(docs).collect()}
@@ -72,6 +75,19 @@ def test_a_large_group_of_changed_copies_is_one_group(spark):
     assert {r.group_id for r in found.collect()} == {0}
 
 
+def test_long_texts_are_read_in_slices(monkeypatch):
+    texts = pa.array([t for t in made_up_texts().values() if len(t or "") < 5000])
+    rows = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts, texts], names=["id", "copy", "text"])
+    keys = near_text.shingle_keys(*near_text.text_bytes(texts))
+    whole = pa.Table.from_batches(near_text.sign([rows])).to_pylist()
+    # Slices shorter than a word, and of a few words.
+    for length in (3, 50):
+        monkeypatch.setattr(near_text, "SLICE", length)
+        assert np.array_equal(near_text.shingle_keys(*near_text.text_bytes(texts)), keys)
+    monkeypatch.setattr(near_text, "SLICE", 900)
+    assert pa.Table.from_batches(near_text.sign([rows])).to_pylist() == whole
+
+
 def test_columns_with_clashing_names(spark):
     docs = spark.createDataFrame([(7, "a b c d e f", "x", 1), (8, "a b c d e f", "y", 2)], "doc_id long, text string, id string, size int")
     assert {(r.doc_id, r.group_id) for r in near_text.near_copies(docs).collect()} == {(7, 7), (8, 7)}
@@ -89,8 +105,8 @@ def test_signatures_estimate_weighted_similarity():
     agree = []
     for salt in range(30):
         shift = np.uint64(salt * 1_000_003)
-        one = near_text.signatures(np.zeros(350, np.int64), a + shift, np.ones(350), 1)
-        two = near_text.signatures(np.zeros(350, np.int64), b + shift, np.ones(350), 1)
+        one = near_text.signatures(lambda: [(np.zeros(350, np.int64), a + shift, np.ones(350))], 1)
+        two = near_text.signatures(lambda: [(np.zeros(350, np.int64), b + shift, np.ones(350))], 1)
         agree.append((one == two).mean())
     assert np.mean(agree) == pytest.approx(300 / 400, abs=0.03)
 
