@@ -28,11 +28,24 @@ from pyspark.sql import functions as F
 from fleetcast.llm.components import linked_groups
 from fleetcast.session import run_dir, ship_package
 
-TABLES = 8
-HASHES = 3
 BLOCK = 256
 
 
+def hashing_for(rows: int, size: int) -> tuple[int, int]:
+    """Tables, and hashes that name a bucket together, for so many vectors of a length.
+    There are more buckets than vectors, so unrelated vectors rarely meet however large the
+    table is. More hashes part more links: of pairs with a cosine of 0.98, 8 tables join all of
+    1,000 with up to 6 hashes and 98 % with 10, and 16 tables join 99.9 % with 10."""
+    values = 2 * padded_length(size)
+    hashes = max(3, 1 + math.ceil(math.log(max(rows, 2), values)))
+    hashes = min(hashes, int(60 / math.log2(values)))
+    return (8 if hashes <= 6 else 16), hashes
+
+
+def padded_length(size: int) -> int:
+    return 1 << max(1, (size - 1).bit_length())
+
+
 def hadamard(x: np.ndarray) -> np.ndarray:
     """Fast Walsh-Hadamard transform of the rows; their length is a power of two."""
     n, width = x.shape
@@ -44,11 +57,11 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / math.sqrt(width)
 
 
-def buckets_of(vectors: np.ndarray, tables: int = TABLES, hashes: int = HASHES) -> np.ndarray:
+def buckets_of(vectors: np.ndarray, tables: int, hashes: int) -> np.ndarray:
     """(n, tables * (1 + hashes)) bucket numbers: per table the vector's own bucket and
     those with one hash replaced by its runner-up."""
     n, size = vectors.shape
-    width = 1 << max(1, (size - 1).bit_length())
+    width = padded_length(size)
     padded = np.zeros((n, width))
     padded[:, :size] = vectors
     rng, found = np.random.default_rng(size), []
@@ -78,16 +91,20 @@ def matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, label, vector) rows to the same with ``buckets``."""
-    for batch in batches:
-        sizes = batch.column("vector").value_lengths().to_numpy(zero_copy_only=False)
-        for size in np.unique(sizes):
-            part = batch.filter(pa.array(sizes == size))
-            codes = buckets_of(matrix(part.column("vector")))
-            offsets = pa.array(np.arange(0, codes.size + 1, codes.shape[1], dtype=np.int32))
-            lists = pa.ListArray.from_arrays(offsets, pa.array(codes.reshape(-1)))
-            yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "buckets"])
+def hashed(rows: int):
+    """For a table of so many rows: (id, label, vector) rows to the same with ``buckets``."""
+
+    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("vector").value_lengths().to_numpy(zero_copy_only=False)
+            for size in np.unique(sizes):
+                part = batch.filter(pa.array(sizes == size))
+                codes = buckets_of(matrix(part.column("vector")), *hashing_for(rows, int(size)))
+                offsets = pa.array(np.arange(0, codes.size + 1, codes.shape[1], dtype=np.int32))
+                lists = pa.ListArray.from_arrays(offsets, pa.array(codes.reshape(-1)))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=[*part.schema.names, "buckets"])
+
+    return add_buckets
 
 
 def cosine(a: Column, b: Column) -> Column:
@@ -154,7 +171,7 @@ def near_vectors(
     usable = F.col(label).isNotNull() & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0)
     valid = rows.filter(usable).select(F.col(key).alias("id"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     schema = f"id long, label {valid.schema['label'].dataType.simpleString()}, vector {valid.schema['vector'].dataType.simpleString()}, buckets array<long>"
-    valid.mapInArrow(hashed, schema).write.parquet(f"{folder}/hashed")
+    valid.mapInArrow(hashed(rows.count()), schema).write.parquet(f"{folder}/hashed")
     known = spark.read.parquet(f"{folder}/hashed")
 
     bucket = ["label", "width", "bucket"]

@@ -58,3 +58,17 @@ def test_hadamard_keeps_lengths_and_mixes():
     x = np.eye(8)
     y = near_vectors.hadamard(x)
     assert np.allclose(np.abs(y), 8**-0.5) and np.allclose(y @ y.T, x)
+
+
+def test_larger_tables_have_more_buckets_and_still_join_linked_pairs():
+    rng = np.random.default_rng(4)
+    for size in (8, 64):
+        a, b = rng.normal(size=(2, 500, size))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b /= np.linalg.norm(b, axis=1, keepdims=True)
+        for rows in (0, 10**5, 10**9):
+            tables, hashes = near_vectors.hashing_for(rows, size)
+            assert (2 * near_vectors.padded_length(size)) ** hashes > rows
+            one, two = (near_vectors.buckets_of(x, tables, hashes) for x in (a, 0.98 * a + (1 - 0.98**2) ** 0.5 * b))
+            assert (one[:, :, None] == two[:, None, :]).any(axis=(1, 2)).mean() > 0.98
