@@ -32,6 +32,8 @@ UNKNOWN = "und"
 #: seen, 0.9 % of those it named rightly scored lower, and 66 % of those it named wrongly.
 LEAST_SCORE = 0.6
 WINDOW = 256
+#: Bytes read at a time, a whole number of windows.
+SLICE = 4096 * WINDOW
 
 
 @dataclass
@@ -155,14 +157,18 @@ def identify_language(docs: DataFrame, model: ByteConvNet | None, text: str = "t
     ship_package(docs.sparkSession)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, (text,), 1 << 20):
+        for batch in bounded(batches, (text,), SLICE):
             data, offsets = text_bytes(batch.column(text))
             total = np.zeros((batch.num_rows, len(model.languages)))
-            # About 64 windows at a time keep the filter responses in the CPU's cache.
-            windows, owner = cut_windows(data, offsets)
-            for at in range(0, len(owner), 64):
-                np.add.at(total, owner[at : at + 64], model.probabilities(windows[at : at + 64]))
-            n = np.bincount(owner, minlength=batch.num_rows)
+            n = np.zeros(batch.num_rows, np.int64)
+            # Only a text that stands alone is longer than a slice.
+            for start in range(0, len(data), SLICE):
+                part = data[start : start + SLICE]
+                windows, owner = cut_windows(part, np.clip(offsets - start, 0, len(part)))
+                n += np.bincount(owner, minlength=batch.num_rows)
+                # About 64 windows at a time keep the filter responses in the CPU's cache.
+                for at in range(0, len(owner), 64):
+                    np.add.at(total, owner[at : at + 64], model.probabilities(windows[at : at + 64]))
             score = total / np.maximum(n, 1)[:, None]
             best = score.argmax(axis=1)
             names = pa.array([model.languages[i] for i in best], pa.string())
