@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcast.functions.columns import SAFE_HIGH, SAFE_LOW, nan_if_null, outside_band
-from fleetcast.operators.rnn import AdamState, Forecaster, adam_step, forecast, loss_and_gradient, predict
+from fleetcast.operators.rnn import AdamState, Forecaster, adam_step, forecast, initial_forecaster, loss_and_gradient, predict
 from fleetcast.operators.series import block_assign
-from fleetcast.session import ship_package
+from fleetcast.session import ensure_checkpoint_dir, ship_package
 
 _DOUBLES = T.ArrayType(T.DoubleType())
 CHECKPOINT_SCHEMA = T.StructType(
@@ -459,6 +459,10 @@ def _sum_by_key(partials: DataFrame, key: str) -> DataFrame:
     return summed.select(key, F.col("_sum")[0].alias("loss"), F.slice("_sum", 2, F.size("_sum") - 1).alias("grad"))
 
 
+#: A key with up to this many training sequences is fitted inside one task.
+WHOLE_FIT_SEQUENCES = 4096
+
+
 def fit_per_key(
     spark: SparkSession,
     sequences: DataFrame,
@@ -471,32 +475,74 @@ def fit_per_key(
     beta2: float = 0.999,
     eps: float = 1e-8,
     bundle: int = 256,
+    whole: int = WHOLE_FIT_SEQUENCES,
 ) -> DataFrame:
     """Fit one forecaster per key (shape and settings of ``template``) on that key's
     sequences (as :func:`sequence_batches` gives them), with full-batch Adam, all keys at
     once.
 
-    Each epoch is one Spark job: bundles of up to ``bundle`` sequences join their key's
-    current weights, every task sums the gradients of the bundles it holds per key, the
-    partial vectors of a key are added with map-side combining, and the Adam update runs as
-    array expressions. A key with many sequences is spread over many tasks; only the small
-    weight table is rewritten (and checkpointed) each epoch. Returns per key: ``theta``
-    (flat weights), ``n_sequences``, ``sse_start`` and ``sse_end``.
+    A key with up to ``whole`` sequences goes through all its epochs in one task, so its
+    weights, which are larger than most keys' values, are written once. The sequences of a
+    larger key are spread over many tasks, with one Spark job per epoch. ``sequences`` is
+    read several times. Returns per key: ``theta`` (flat weights), ``n_sequences``,
+    ``sse_start`` and ``sse_end``.
     """
     ship_package(spark)
-    from fleetcast.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
-    size = len(template.flat())
-    hidden, length = template.hidden, template.length
+    length = template.length
+    sizes = sequences.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_sequences"))
+    small, large = sizes.where(F.col("n_sequences") <= whole), sizes.where(F.col("n_sequences") > whole)
+
+    def _fit(rows: pd.DataFrame) -> pd.DataFrame:
+        k = rows[key].iloc[0]
+        rows = rows.sort_values("batch_id", kind="stable")
+        x, y = (np.concatenate(list(rows[c])).reshape(-1, length) for c in ("x", "y"))
+        theta = _start_weights(template, seed, k)
+        state, first = AdamState(np.zeros_like(theta), np.zeros_like(theta)), None
+        for _ in range(epochs):
+            loss, grad = loss_and_gradient(template.with_flat(theta), x, y)
+            first = loss if first is None else first
+            theta = adam_step(theta, grad, state, rate, beta1, beta2, eps)
+        last, _ = loss_and_gradient(template.with_flat(theta), x, y)
+        return pd.DataFrame({key: [k], "n_sequences": [len(x)], "theta": [theta], "sse_start": [first], "sse_end": [last]})
+
+    schema = T.StructType([
+        sequences.schema[key], T.StructField("n_sequences", T.LongType()), T.StructField("theta", _DOUBLES),
+        T.StructField("sse_start", T.DoubleType()), T.StructField("sse_end", T.DoubleType())])
+    # A fit takes far longer than its few values suggest, so the keys are dealt out by number.
+    tasks = min(max(small.count(), 1), 1000)
+    fitted = sequences.join(small.select(key), key, "left_semi").repartition(tasks, key).groupBy(key).applyInPandas(_fit, schema)
+    fitted = fitted.withColumns({"theta": F.transform("theta", nan_if_null), "sse_end": nan_if_null(F.col("sse_end"))})
+    if epochs:
+        fitted = fitted.withColumn("sse_start", nan_if_null(F.col("sse_start")))
+    if not large.isEmpty():
+        rest = sequences.join(large.select(key), key, "left_semi")
+        fitted = fitted.unionByName(_fit_spread(rest, key, template, epochs, seed, rate, beta1, beta2, eps, bundle))
+    # Written once, so callers that save and report it do not repeat the fits.
+    return fitted.checkpoint(eager=True)
+
+
+def _start_weights(template: Forecaster, seed: int, key) -> np.ndarray:
+    """A key's own starting weights."""
+    own = int(seed) * 1_000_003 + int(key) % 1_000_003
+    return initial_forecaster(template.hidden, template.length, seed=own).flat()
+
+
+def _fit_spread(
+    sequences: DataFrame, key: str, template: Forecaster, epochs: int, seed: int, rate: float, beta1: float, beta2: float,
+    eps: float, bundle: int,
+) -> DataFrame:
+    """:func:`fit_per_key` for keys with many sequences.
+
+    Each epoch is one Spark job: bundles of up to ``bundle`` sequences join their key's
+    current weights, every task sums the gradients of the bundles it holds per key, the
+    partial vectors of a key are added with map-side combining, and the Adam update runs as
+    array expressions. Only the weight table is rewritten (and checkpointed) each epoch."""
+    size, length = len(template.flat()), template.length
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def _initial(keys: pd.Series) -> pd.Series:
-        from fleetcast.operators.rnn import initial_forecaster
-
-        return pd.Series(
-            [initial_forecaster(hidden, length, seed=int(seed) * 1_000_003 + int(k) % 1_000_003).flat() for k in keys]
-        )
+        return pd.Series([_start_weights(template, seed, k) for k in keys])
 
     def _partials(batches):
         for pdf in batches:
@@ -544,6 +590,4 @@ def fit_per_key(
         w = w.withColumn("sse_start", F.coalesce(F.col("sse_start"), F.col("loss")))
         weights = w.select(key, "n_sequences", "theta", "m", "v", "sse_start").checkpoint(eager=True)
     final = gradients(weights).select(key, F.col("loss").alias("sse_end"))
-    result = weights.join(final, on=key).select(key, "n_sequences", "theta", "sse_start", "sse_end")
-    # Written once, so callers that save and report it do not repeat the last pass.
-    return result.checkpoint(eager=True)
+    return weights.join(final, on=key).select(key, "n_sequences", "theta", "sse_start", "sse_end")

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from fleetcast.operators import forecaster as M
-from fleetcast.operators.rnn import AdamState, Forecaster, adam_step, loss_and_gradient, predict
+from fleetcast.operators.rnn import AdamState, Forecaster, adam_step, initial_forecaster, loss_and_gradient, predict
 from fleetcast.plans import forecasting, ingest, topic_reports
 from tests import brute_force as ref
 from tests.frames import duckdb_rows
@@ -141,8 +141,6 @@ def test_model_round_trip(spark, data_root, scratch):
 
 
 def test_per_key_fit_matches_numpy(spark):
-    from fleetcast.operators.rnn import initial_forecaster
-
     rng = np.random.default_rng(11)
     # Made-up sequences for the test: key 1 has many sequences, key 2 one.
     rows = [(1, rng.normal(size=4).tolist(), rng.normal(size=4).tolist()) for _ in range(9)]
@@ -166,6 +164,35 @@ def test_per_key_fit_matches_numpy(spark):
         assert got[key].sse_end == pytest.approx(loss_and_gradient(start.with_flat(theta), x, y)[0], rel=1e-9)
 
 
+def test_keys_fitted_whole_or_spread_get_the_same_weights(spark):
+    rng = np.random.default_rng(12)
+    # Made-up sequences for the test: key 1 has nine, keys 2 and 3 two each.
+    rows = [(k, i, rng.normal(size=4).tolist(), rng.normal(size=4).tolist()) for k, n in ((1, 9), (2, 2), (3, 2)) for i in range(n)]
+    seqs = spark.createDataFrame(rows, "device_id long, batch_id long, x array<double>, y array<double>")
+    fits = [{r.device_id: r for r in M.fit_per_key(spark, seqs, "device_id", initial_forecaster(3, 4), 3, whole=n).collect()} for n in (0, 4, 9)]
+    for fit in fits[1:]:
+        assert set(fit) == set(fits[0]) == {1, 2, 3}
+        for k, r in fit.items():
+            assert r.n_sequences == fits[0][k].n_sequences
+            assert list(r.theta) == pytest.approx(list(fits[0][k].theta), rel=1e-7, abs=1e-12)
+            assert (r.sse_start, r.sse_end) == pytest.approx((fits[0][k].sse_start, fits[0][k].sse_end), rel=1e-9)
+
+
+def test_small_fits_write_their_weights_once(spark):
+    # Made-up sequences for the test.
+    seqs = spark.range(6).selectExpr("id AS device_id", "0L AS batch_id", "array(1D, 2D, id) AS x", "array(2D, id, 1D) AS y")
+
+    def written(epochs):
+        store = spark._jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+        size = lambda: store.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(store).getLength()
+        before = size()
+        M.fit_per_key(spark, seqs, "device_id", initial_forecaster(20, 3), epochs)
+        return size() - before
+
+    written(1)
+    assert written(6) < 2 * written(1)
+
+
 def test_chunked_gradient_equals_whole_batch():
     rng = np.random.default_rng(8)
     m = two_unit()
