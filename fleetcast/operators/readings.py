@@ -122,47 +122,25 @@ def _judged(readings: DataFrame) -> DataFrame:
     return judged.withColumn("_unreadable", ~F.col("_missing") & F.col("_value").isNull())
 
 
-def _cells(readings: DataFrame) -> DataFrame:
-    """One row per cell (file, timestamp, tag) from distinct records: rows, distinct texts
-    (null counting as one), missing and unreadable record counts and the cell's value."""
-    text = trimmed(F.col("TagValue"))
-    missing = F.col("TagValue").isNull() | (text == "")
-    records = (
-        by_snapshot(readings)
-        .groupBy(*READING_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("_value", decimal_value(F.col("TagValue")))
-        .withColumn("_missing", missing)
-    )
-    # The text is parsed once per distinct record: unreadable means present but no value.
-    unreadable = ~F.col("_missing") & F.col("_value").isNull()
-    return records.groupBy("device_id", "filename", "TimeStamp", "TagName").agg(
-        F.sum("n").alias("n"),
-        F.count(F.lit(1)).alias("texts"),
-        F.sum(F.when(F.col("_missing"), F.col("n")).otherwise(0)).alias("missing"),
-        F.sum(F.when(unreadable, F.col("n")).otherwise(0)).alias("unreadable"),
-        F.max("_value").alias("value"),
-    )
-
-
 def quality_report(readings: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Per file: rows, exact repeats, null keys, extra tags, missing values, unreadable
     values and conflicting cells, and whether the file is rejected (any unreadable
     value or conflict).
 
-    Distinct records and cells are computed within the (filename, TimeStamp)
-    partitioning; the per-file sums are then combined map-side."""
+    Repeats and conflicts are found within the (filename, TimeStamp) partitioning; the
+    per-file counts are then combined map-side."""
     keyed = F.col("TimeStamp").isNotNull() & F.col("TagName").isNotNull()
-    n = F.col("n")
-    per_file = _cells(readings).groupBy("filename").agg(
+    count = lambda condition: F.count(F.when(condition, 1))
+    per_file = _judged(readings).groupBy("filename").agg(
         F.max("device_id").alias("device_id"),
-        F.sum(n).alias("n_rows"),
-        F.sum(n - F.col("texts")).alias("n_repeats"),
-        F.sum(F.when(~keyed, n).otherwise(0)).alias("n_null_keys"),
-        F.sum(F.when(keyed & ~F.col("TagName").isin(list(channels)), n).otherwise(0)).alias("n_extra_tags"),
-        F.sum(F.when(keyed, F.col("missing")).otherwise(0)).alias("n_missing"),
-        F.sum(F.when(keyed, F.col("unreadable")).otherwise(0)).alias("n_unreadable"),
-        F.count(F.when(keyed & (F.col("texts") > 1), 1)).alias("n_conflicts"),
+        F.count(F.lit(1)).alias("n_rows"),
+        count(F.col("_copy") > 1).alias("n_repeats"),
+        count(~keyed).alias("n_null_keys"),
+        count(keyed & ~F.col("TagName").isin(list(channels))).alias("n_extra_tags"),
+        count(keyed & F.col("_missing")).alias("n_missing"),
+        count(keyed & F.col("_unreadable")).alias("n_unreadable"),
+        # A cell conflicts once, at the first copy of its second text.
+        count(keyed & (F.col("_text") == 2) & (F.col("_copy") == 1)).alias("n_conflicts"),
     )
     return per_file.select(
         "filename",
