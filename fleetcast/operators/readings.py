@@ -47,9 +47,13 @@ def _keyed(readings: DataFrame) -> DataFrame:
 
 def pivot_conflicts(readings: DataFrame) -> DataFrame:
     """Cells (file, timestamp, tag) holding two or more distinct texts, null counting as
-    a text, with the sorted non-null texts. Distinct records and cells are aggregated
-    inside one (filename, TimeStamp) partitioning."""
-    records = by_snapshot(_keyed(readings)).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    a text, with the sorted non-null texts. Few cells do, so these are picked out first, by
+    the first and last record of each sorted cell, and only they are collected."""
+    record = F.struct("device_id", "TagValue")
+    cell = Window.partitionBy("filename", "TimeStamp", "TagName").orderBy("device_id", "TagValue")
+    whole = cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = by_snapshot(_keyed(readings)).withColumns({"_first": F.first(record).over(whole), "_last": F.last(record).over(whole)})
+    records = ends.where(F.col("_first") != F.col("_last")).select(*READING_COLUMNS).distinct()
     cells = records.groupBy("filename", "TimeStamp", "TagName").agg(
         F.max("device_id").alias("device_id"),
         F.count(F.lit(1)).alias("n_texts"),
