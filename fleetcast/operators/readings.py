@@ -30,8 +30,11 @@ def dealt(readings: DataFrame, *columns: str) -> DataFrame:
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """Distinct records compared as raw text (null equals null), with their count ``n``.
-    The file is part of the identity, so one record in two files stays twice."""
-    return readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    The file is part of the identity, so one record in two files stays twice.
+
+    Nearly all records are distinct, so counting them before the shuffle would only keep
+    them in memory."""
+    return dealt(readings, *READING_COLUMNS).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
 
 def cast_values(readings: DataFrame, strict: bool = False, out: str = "value") -> DataFrame:
