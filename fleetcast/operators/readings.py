@@ -219,5 +219,5 @@ def rejected_files(readings: DataFrame) -> DataFrame:
 def pivot_all_tags(readings: DataFrame) -> DataFrame:
     """Wide rows with one column per tag name found in the data (the tag set is discovered
     by a first pass), values read leniently; cells with two readings keep the largest."""
-    keyed = cast_values(_keyed(readings))
+    keyed = cast_values(by_snapshot(_keyed(readings)))
     return keyed.groupBy("device_id", "filename", "TimeStamp").pivot("TagName").agg(F.max("value"))
