@@ -6,7 +6,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from fleetcast.functions.channels import CHANNELS, HISTORY_COLUMNS
 from fleetcast.operators import readings as R
@@ -97,12 +96,12 @@ def test_pivot_rules_on_small_cases(spark):
 
 def test_a_partition_holds_a_bounded_number_of_readings(spark, monkeypatch):
     monkeypatch.setattr(R, "PARTITION_ROWS", 50)
-    # Made-up readings for the test: 500 snapshots of two tags.
+    # Made-up readings for the test: two files of 250 snapshots with two tags.
     df = spark.range(1000).selectExpr(
-        "'f' AS filename", "1L AS device_id", "CAST(id DIV 2 AS string) AS TimeStamp",
+        "CAST(id DIV 500 AS string) AS filename", "id DIV 500 AS device_id", "CAST(id DIV 2 AS string) AS TimeStamp",
         "CAST(id % 2 AS string) AS TagName", "CAST(id AS string) AS TagValue")
     for dealt in (R.by_snapshot(df), R.dedupe_readings(df), R.pivot_all_tags(df)):
-        sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id().alias("part")).count().collect()]
+        sizes = dealt.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
         assert len(sizes) > 10 and max(sizes) < 150
 
 
@@ -138,6 +137,8 @@ def test_approximate_reports_within_bounds(spark, data_root, tables):
 
 
 def test_idle_gate_and_totals(spark):
+    from pyspark.sql import functions as F
+
     from fleetcast.functions.columns import active, row_total
 
     df = spark.createDataFrame([(0.0,), (1.0,), (-1.0,), (None,), (float("nan"),)], "speed double")
