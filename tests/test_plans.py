@@ -53,3 +53,8 @@ def test_xml_snapshots_need_no_shuffle(spark, data_root):
     wide = docs.repartition(spark.sparkContext.defaultParallelism * 2).checkpoint(eager=True)
     plan = _plan(document_snapshots(wide, CHANNELS))
     assert "Exchange" not in plan
+
+
+def test_readings_are_shuffled_once_for_snapshots(spark, data_root):
+    plan = _plan(ingest.build_snapshots(spark, f"{data_root}/sf0.01"))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
