@@ -148,11 +148,12 @@ def new_model_id() -> int:
 
 
 def save_checkpoints(
-    checkpoints: DataFrame, path: str, mode: str = "append", folders: Sequence[str] = ("model_name", "step")
+    checkpoints: DataFrame, path: str, mode: str = "append", folders: Sequence[str] = ("model_name", "step"), notes: Sequence[str] = ()
 ) -> None:
     """Write checkpoint rows, by default in one folder per model name and step. A store with
-    one model per robot has too many names for that: give ``folders=("step",)``."""
-    checkpoints.select(*CHECKPOINT_SCHEMA.fieldNames()).write.mode(mode).partitionBy(*folders).parquet(path)
+    one model per robot has too many names for that: give ``folders=("step",)``. ``notes``
+    names further columns to keep beside the weights."""
+    checkpoints.select(*CHECKPOINT_SCHEMA.fieldNames(), *notes).write.mode(mode).partitionBy(*folders).parquet(path)
 
 
 def load_checkpoints(spark: SparkSession, path: str, model_name: str | None = None, step: int | None = None,
@@ -170,6 +171,16 @@ def load_checkpoints(spark: SparkSession, path: str, model_name: str | None = No
     return df.select(*CHECKPOINT_SCHEMA.fieldNames())
 
 
+#: Rows of a lookup table that may be sent to every executor.
+MAX_LOOKUP_ROWS = 100_000
+
+
+def lookup(rows: DataFrame) -> DataFrame:
+    """A table of keys to join with weights. Up to :data:`MAX_LOOKUP_ROWS` rows it is
+    broadcast, so that the far larger weights are not shuffled for the join."""
+    return F.broadcast(rows) if rows.count() <= MAX_LOOKUP_ROWS else rows
+
+
 def _stack(arrays: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(a, dtype=np.float64) for a in arrays]) if len(arrays) else np.zeros((0, 0))
 
@@ -294,13 +305,13 @@ def score_trailing_per_key(
     its own model: ``models`` holds ``key`` and the checkpoint columns, one row per key,
     all with window ``length``. Both are null and false for keys without a model.
 
-    A model travels once per seq block, not once per row. ``series`` is read twice (its
-    blocks are listed first)."""
+    A model travels once per seq block, not once per row. ``series`` is read several times
+    (its blocks are listed first)."""
     ship_package(spark)
     names = series.columns
     assigned = block_assign(series, length, max(block_rows, length), seq_col)
     blocks = assigned.select(F.col(key).alias("_key"), F.col("_block").alias("_part")).distinct()
-    blocks = blocks.join(models.withColumnRenamed(key, "_key"), "_key")
+    blocks = models.withColumnRenamed(key, "_key").join(lookup(blocks), "_key")
     out_schema = T.StructType(list(series.schema.fields) + [
         T.StructField("forecast", T.DoubleType()), T.StructField("_scored", T.BooleanType())])
 
@@ -476,6 +487,7 @@ def fit_per_key(
     eps: float = 1e-8,
     bundle: int = 256,
     whole: int = WHOLE_FIT_SEQUENCES,
+    keep: bool = True,
 ) -> DataFrame:
     """Fit one forecaster per key (shape and settings of ``template``) on that key's
     sequences (as :func:`sequence_batches` gives them), with full-batch Adam, all keys at
@@ -485,7 +497,8 @@ def fit_per_key(
     weights, which are larger than most keys' values, are written once. The sequences of a
     larger key are spread over many tasks, with one Spark job per epoch. ``sequences`` is
     read several times. Returns per key: ``theta`` (flat weights), ``n_sequences``,
-    ``sse_start`` and ``sse_end``.
+    ``sse_start`` and ``sse_end``. The result is checkpointed, so that it can be used several
+    times; with ``keep=False`` it is not, and every use repeats the fits: save it first.
     """
     ship_package(spark)
     ensure_checkpoint_dir(spark)
@@ -518,8 +531,7 @@ def fit_per_key(
     if not large.isEmpty():
         rest = sequences.join(large.select(key), key, "left_semi")
         fitted = fitted.unionByName(_fit_spread(rest, key, template, epochs, seed, rate, beta1, beta2, eps, bundle))
-    # Written once, so callers that save and report it do not repeat the fits.
-    return fitted.checkpoint(eager=True)
+    return fitted.checkpoint(eager=True) if keep else fitted
 
 
 def _start_weights(template: Forecaster, seed: int, key) -> np.ndarray:

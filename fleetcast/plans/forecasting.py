@@ -377,12 +377,13 @@ def per_device_forecasters(
     seqs = sequence_batches(training_series(history), ["device_id"], length, 1).checkpoint(eager=True)
     channels = tuple(CHANNEL_OF[c] for c in TRAINING_COLUMNS)
     template = initial_forecaster(hidden, length, seed=seed, channels=channels, gate=CHANNEL_OF[SPEED_COLUMN])
-    fitted = M.fit_per_key(spark, seqs, "device_id", template, epochs, seed=seed)
+    fitted = M.fit_per_key(spark, seqs, "device_id", template, epochs, seed=seed, keep=False)
     h = hidden
     theta = F.col("theta")
+    model_id = F.shiftrightunsigned(F.xxhash64(F.lit(M.new_model_id()), "device_id"), 1)
     models = fitted.select(
         "device_id",
-        F.shiftrightunsigned(F.xxhash64(F.lit(M.new_model_id()), "device_id"), 1).alias("model_id"),
+        model_id.alias("model_id"),
         F.concat(F.lit(DEVICE_MODEL), F.col("device_id").cast("string")).alias("model_name"),
         F.lit(epochs).cast("int").alias("step"),
         F.lit(h).cast("int").alias("hidden"),
@@ -401,8 +402,10 @@ def per_device_forecasters(
         "sse_end",
     )
     path = target or run_dir(spark, "per_device_forecasters")
-    M.save_checkpoints(models, path, folders=("step",))
-    summary = models.select("device_id", "model_name", "step", "n_sequences", "sse_start", "sse_end")
+    # Weights are larger than most robots' history, so they are written once, with what is reported.
+    M.save_checkpoints(models, path, folders=("step",), notes=["device_id", "n_sequences", "sse_start", "sse_end"])
+    saved = spark.read.schema(models.schema).option("basePath", path).parquet(path).where(F.col("model_id") == model_id)
+    summary = saved.select("device_id", "model_name", "step", "n_sequences", "sse_start", "sse_end")
     summary.write.parquet(path + "/_summary")
     return spark.read.parquet(path + "/_summary").withColumn(
         "mse_end", F.col("sse_end") / (F.col("n_sequences") * F.lit(length))
@@ -413,8 +416,10 @@ def device_models(spark: SparkSession, store: str) -> DataFrame:
     """Each robot's newest forecaster in ``store``."""
     saved = M.load_checkpoints(spark, store).where(F.col("model_name").startswith(DEVICE_MODEL))
     device = F.substr("model_name", F.lit(len(DEVICE_MODEL) + 1)).cast("long")
-    newest = F.max_by(F.struct(*saved.columns), F.struct("step", "saved_at"))
-    return saved.groupBy(device.alias("device_id")).agg(newest.alias("m")).select("device_id", "m.*")
+    # Only the places of the newest rows are gathered, not their weights.
+    placed = saved.withColumns({"device_id": device, "_place": F.struct("_metadata.file_path", "_metadata.row_index")})
+    newest = placed.groupBy("device_id").agg(F.max_by("_place", F.struct("step", "saved_at")).alias("_place"))
+    return placed.join(M.lookup(newest), ["device_id", "_place"]).select("device_id", *saved.columns)
 
 
 def per_device_forecaster_scores(

@@ -237,3 +237,15 @@ def test_own_forecasters_of_robots_with_negative_ids(spark, scratch):
     M.save_checkpoints(spark.createDataFrame(records, M.CHECKPOINT_SCHEMA), scratch + "/own", folders=("step",))
     models = forecasting.device_models(spark, scratch + "/own")
     assert {r.device_id: r.b_out for r in models.collect()} == {-5: 5.0, 5: 9.0}
+
+
+def test_own_forecasters_are_written_once_and_read_in_place(spark, data_root, scratch):
+    def size(path):
+        path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+    before = size(spark.sparkContext.getCheckpointDir())
+    forecasting.per_device_forecasters(spark, f"{data_root}/sf0.01", epochs=1, target=scratch + "/own")
+    assert size(spark.sparkContext.getCheckpointDir()) - before < size(scratch + "/own") / 2
+    models = forecasting.device_models(spark, scratch + "/own")
+    assert models.count() > 0 and "SortMergeJoin" not in models._jdf.queryExecution().executedPlan().toString()
